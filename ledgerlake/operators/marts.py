@@ -113,5 +113,5 @@ def mart_distributor_summary(sales: DataFrame) -> DataFrame:
         F.count("transaction_id").alias("total_transactions"),
         exact_sum("revenue_ngn").alias("total_revenue"),
         exact_sum("gross_profit_ngn").alias("total_profit"),
-        F.avg("revenue_ngn").cast("double").alias("average_revenue"),
+        F.try_divide(F.sum("revenue_ngn").cast("double"), F.count("revenue_ngn")).alias("average_revenue"),
     )

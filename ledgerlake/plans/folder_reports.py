@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import marts, reports, staging
+from ledgerlake.operators import marts, quality, reports, staging
+from ledgerlake.schemas import RAW_SCHEMAS
 from ledgerlake.sources.tables import SheetFolder
 
 
@@ -162,3 +163,65 @@ def salesperson_monthly_actuals(spark: SparkSession, folder: str) -> DataFrame:
 def target_actual_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     f = _f(spark, folder)
     return reports.target_actual_reconciliation(f.targets(), f.transactions())
+
+
+# data tests and data-quality reports
+def check_transaction_id_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_transaction_id_not_null(_f(spark, folder).transactions())
+
+
+def check_distributor_id_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_distributor_id_not_null(_f(spark, folder).transactions())
+
+
+def check_distributor_relationship(spark: SparkSession, folder: str) -> DataFrame:
+    f = _f(spark, folder)
+    return quality.check_distributor_relationship(f.transactions(), f.distributors())
+
+
+def check_product_id_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_product_id_unique(_f(spark, folder).products())
+
+
+def check_product_id_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_product_id_not_null(_f(spark, folder).products())
+
+
+def check_suite(spark: SparkSession, folder: str) -> DataFrame:
+    f = _f(spark, folder)
+    return quality.check_suite(f.transactions(), f.products(), f.distributors())
+
+
+def amount_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.amount_consistency_check(_f(spark, folder).transactions())
+
+
+def duplicate_transaction_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_transaction_report(_f(spark, folder).raw("transactions"))
+
+
+def distributor_conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.distributor_conflicting_duplicates(_f(spark, folder).raw("distributors"))
+
+
+def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    f = _f(spark, folder)
+    return quality.orphan_key_report(f.transactions(), f.products(), f.distributors(), f.salespersons())
+
+
+def status_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.status_value_profile(_f(spark, folder).raw("transactions"), "transaction_status")
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    f = _f(spark, folder)
+    return quality.null_profile({name: f.raw(name) for name in RAW_SCHEMAS})
+
+
+def calendar_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    f = _f(spark, folder)
+    return quality.calendar_coverage_gaps(f.transactions(), f.calendar())
+
+
+def namesake_products(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.namesake_products(_f(spark, folder).products())
