@@ -9,3 +9,12 @@ transformation, so Catalyst plans the joins, aggregations and scans.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python workers (workbook decoding, for example)
+# are shipped with the task by value, so executors do not need the package
+# installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

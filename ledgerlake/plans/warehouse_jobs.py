@@ -7,6 +7,8 @@ folder, and returns what it reads back from storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,3 +116,19 @@ def run_transform(spark: SparkSession, folder: str) -> DataFrame:
     for name, sheet in sheets_from_folder(spark, folder).items():
         load.load_create(warehouse, name, sheet)
     return pipeline.run_transform(spark, Warehouse(spark, warehouse.root), fail_on_check=False)
+
+
+def jdbc_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write staged products to an in-process Derby database and read them back in four partitions.
+
+    Derby runs inside the Spark JVM (``jdbc:derby:memory:``), so no server or
+    port is involved; any JDBC URL with a driver on the classpath works the
+    same way.
+    """
+    from ledgerlake.operators.staging import stg_products
+    from ledgerlake.sources.jdbc import round_trip
+
+    url = f"jdbc:derby:memory:ledgerlake_{uuid.uuid4().hex[:12]};create=true"
+    products = stg_products(read_sheet(spark, folder, "products"))
+    back = round_trip(products, url, "STG_PRODUCTS", "pack_size", 4, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in products.schema.fields])
