@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import marts, quality, reports, staging
+from ledgerlake.operators import approx, marts, models, quality, reports, staging
 from ledgerlake.schemas import RAW_SCHEMAS
 from ledgerlake.sources.tables import SheetFolder
 
@@ -225,3 +225,33 @@ def calendar_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def namesake_products(spark: SparkSession, folder: str) -> DataFrame:
     return quality.namesake_products(_f(spark, folder).products())
+
+
+# approximate aggregates and models
+def approx_distinct_distributors_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_distributors_per_month(_f(spark, folder).transactions())
+
+
+def approx_revenue_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_revenue_quantiles_by_category(_f(spark, folder).sales())
+
+
+def approx_heavy_hitter_distributors(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_heavy_hitter_distributors(_f(spark, folder).transactions())
+
+
+def distributor_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    f = _f(spark, folder)
+    return models.distributor_kmeans_segments(f.transactions(), f.distributors())
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.monthly_revenue_forecast(_f(spark, folder).sales())
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_demand_forecast(_f(spark, folder).sales())
+
+
+def return_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.return_risk_classifier(_f(spark, folder).sales())
