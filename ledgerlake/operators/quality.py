@@ -192,8 +192,8 @@ def orphan_key_report(
     orphans = per_key.join(
         known, (F.col("key_name") == F.col("d_name")) & (F.col("key_value") == F.col("d_value")), "left_anti"
     )
-    names = transactions.sparkSession.createDataFrame(
-        [("product_id",), ("distributor_id",), ("salesperson_id",)], "key_name string"
+    names = transactions.sparkSession.range(1).select(
+        F.explode(F.array(F.lit("product_id"), F.lit("distributor_id"), F.lit("salesperson_id"))).alias("key_name")
     )
     counted = orphans.groupBy("key_name").agg(
         F.sum("rows").cast("long").alias("orphan_rows"),
