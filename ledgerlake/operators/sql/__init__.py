@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, written for DuckDB over the raw sheet tables.
+"""Expected-result SQL for the reports, written for DuckDB over the raw sheet tables.
 
 Each ``<name>.sql`` file states in plain SQL what one report returns.  The
 staging models are shared as common table expressions, so a file reads the
@@ -14,11 +14,11 @@ _HERE = Path(__file__).parent
 
 
 def available() -> list[str]:
-    """Names of the reports that have reference SQL."""
+    """Names of the reports that have expected-result SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """A complete DuckDB statement for report ``name`` over the raw sheet tables."""
     staging = (_HERE / "_staging.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")

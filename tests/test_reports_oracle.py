@@ -1,10 +1,10 @@
-"""Every report with reference SQL matches DuckDB over the same sheets."""
+"""Every report with expected-result SQL matches DuckDB over the same sheets."""
 
 from __future__ import annotations
 
 import pytest
 
-from ledgerlake.operators import sql as reference
+from ledgerlake.operators import sql as report_sql
 from ledgerlake.plans import folder_reports
 
 from tests.compare import assert_same_rows
@@ -12,13 +12,13 @@ from tests.compare import assert_same_rows
 ORDERED = {"top_products_by_year", "top_region_growth", "salesperson_target_achievement", "top_distributor_return_rate", "rolling_category_revenue"}
 
 
-@pytest.mark.parametrize("name", reference.available())
-def test_report_matches_reference_sql(spark, sf_medium, name):
+@pytest.mark.parametrize("name", report_sql.available())
+def test_report_matches_expected_sql(spark, sf_medium, name):
     job = getattr(folder_reports, name)
-    assert_same_rows(job(spark, sf_medium), sf_medium, reference.reference_sql(name), ordered=name in ORDERED)
+    assert_same_rows(job(spark, sf_medium), sf_medium, report_sql.report_sql(name), ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", ["mart_distributor_summary", "rolling_category_revenue", "distributor_rank_in_region", "product_abc_classes", "distributor_rfm_scores", "stg_transactions"])
 def test_report_on_odd_rows(spark, odd_dir, name):
     job = getattr(folder_reports, name)
-    assert_same_rows(job(spark, odd_dir), odd_dir, reference.reference_sql(name), ordered=name in ORDERED)
+    assert_same_rows(job(spark, odd_dir), odd_dir, report_sql.report_sql(name), ordered=name in ORDERED)
