@@ -538,3 +538,19 @@ def target_actual_reconciliation(targets: DataFrame, transactions: DataFrame) ->
         transaction_revenue.alias("transaction_revenue_ngn"),
         (F.col("actual_revenue_ngn") - transaction_revenue).cast(TOTAL).alias("difference_ngn"),
     )
+
+
+def category_return_trend(sales: DataFrame, status: str = RETURNED) -> DataFrame:
+    """Returned lines and revenue per category and calendar month, with the returned share of revenue."""
+    returned = F.col("transaction_status") == status
+    grouped = (
+        sales.where(F.col("year").isNotNull() & F.col("month").isNotNull())
+        .groupBy("year", "month", "category")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.count_if(returned).alias("returned_transactions"),
+            exact_sum("revenue_ngn").alias("revenue"),
+            F.coalesce(F.sum(F.when(returned, F.col("revenue_ngn"))), F.lit(0)).cast(TOTAL).alias("returned_revenue"),
+        )
+    )
+    return grouped.withColumn("returned_revenue_percent", rounded_ratio("returned_revenue", "revenue"))

@@ -255,3 +255,7 @@ def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def return_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.return_risk_classifier(_f(spark, folder).sales())
+
+
+def category_return_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.category_return_trend(_f(spark, folder).sales())
