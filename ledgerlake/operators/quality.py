@@ -131,33 +131,46 @@ def amount_consistency_check(transactions: DataFrame, tolerance: str = "0.01") -
     return broken.select("transaction_id", F.col("r.rule").alias("rule"), "revenue_ngn", F.col("r.expected_ngn").alias("expected_ngn"))
 
 
+def _rows_of_repeated_keys(raw: DataFrame, key: str) -> DataFrame:
+    """Rows whose non-NULL ``key`` occurs two or more times.
+
+    Only the key column is shuffled to find the repeated keys (with partial
+    counting); whole rows are then kept for those keys alone, so the
+    version counting below shuffles a small fraction of the table.
+    """
+    repeated = (
+        raw.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") >= 2)
+        .select(F.col(key).alias("__repeated"))
+    )
+    return raw.join(small_or_shuffled(repeated), F.col(key) == F.col("__repeated"), "left_semi")
+
+
 def duplicate_transaction_report(raw: DataFrame) -> DataFrame:
     """Transaction ids on two or more raw rows, telling exact copies from conflicting versions.
 
-    Two aggregations: identical rows collapse first (NULLs compare equal in
-    grouping), then versions are counted per id.  Both steps combine
-    partially before shuffling.
+    Identical rows collapse first (NULLs compare equal in grouping), then
+    versions are counted per id; both steps run only over repeated ids.
     """
-    versions = raw.where(F.col("transaction_id").isNotNull()).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    repeated = _rows_of_repeated_keys(raw, "transaction_id")
+    versions = repeated.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
     return (
         versions.groupBy("transaction_id")
         .agg(F.sum("__copies").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-        .where(F.col("n_rows") >= 2)
         .withColumn("exact_copies_only", F.col("n_versions") == 1)
     )
 
 
 def distributor_conflicting_duplicates(raw: DataFrame) -> DataFrame:
     """Distributor ids listed more than once, with their versions and trimmed regions."""
-    versions = raw.where(F.col("distributor_id").isNotNull()).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    return (
-        versions.groupBy("distributor_id")
-        .agg(
-            F.sum("__copies").cast("long").alias("n_rows"),
-            F.count(F.lit(1)).alias("n_versions"),
-            F.array_sort(F.collect_set(trim_spaces("region"))).alias("regions"),
-        )
-        .where(F.col("n_rows") >= 2)
+    repeated = _rows_of_repeated_keys(raw, "distributor_id")
+    versions = repeated.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    return versions.groupBy("distributor_id").agg(
+        F.sum("__copies").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_versions"),
+        F.array_sort(F.collect_set(trim_spaces("region"))).alias("regions"),
     )
 
 

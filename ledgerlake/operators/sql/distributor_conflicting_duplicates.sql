@@ -4,5 +4,5 @@ WITH v AS (
     GROUP BY distributor_id, distributor_name, region, city, outlet_type, onboarding_date, is_active
 )
 SELECT distributor_id, CAST(SUM(copies) AS BIGINT) AS n_rows, COUNT(*) AS n_versions,
-    list_sort(list(DISTINCT trim(region, ' ')) FILTER (WHERE region IS NOT NULL)) AS regions
+    COALESCE(list_sort(list(DISTINCT trim(region, ' ')) FILTER (WHERE region IS NOT NULL)), []::VARCHAR[]) AS regions
 FROM v GROUP BY distributor_id HAVING SUM(copies) >= 2
