@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.session import reliable_checkpoint
+
 
 def approx_distinct_distributors_per_month(transactions: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct distributor ids per calendar month of the sale date."""
@@ -35,7 +37,7 @@ def approx_revenue_quantiles_by_category(sales: DataFrame, accuracy: int = 100_0
 def approx_heavy_hitter_distributors(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     """Distributor ids holding at least ``share`` of all transaction rows, with their row counts."""
     counts = transactions.groupBy("distributor_id").agg(F.count(F.lit(1)).alias("rows"))
-    counts = counts.checkpoint(eager=True)
+    counts = reliable_checkpoint(counts)
     total = counts.agg(F.sum("rows")).first()[0] or 0
     return counts.where(F.col("rows") >= F.lit(share * total)).select(
         "distributor_id", F.col("rows").cast("double").alias("rows_estimate")

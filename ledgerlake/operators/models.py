@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.session import reliable_checkpoint
+
 RETURNED = "Returned"
 
 
@@ -134,7 +136,7 @@ def return_risk_pipeline() -> Pipeline:
 
 def return_risk_classifier(sales: DataFrame) -> DataFrame:
     """Train on four fifths of the transactions; score the held-out fifth with a return probability."""
-    data = return_features(sales).checkpoint(eager=True)
+    data = reliable_checkpoint(return_features(sales))
     model = return_risk_pipeline().fit(data.where(~F.col("held_out")))
     scored = model.transform(data.where(F.col("held_out")))
     return scored.select(

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import small_or_shuffled
-from ledgerlake.session import ensure_checkpoint_dir
+from ledgerlake.session import reliable_checkpoint
 
 _PID = "__partition"
 _LOCAL = "__local"
@@ -43,7 +43,6 @@ def running_totals(
     With ``weight`` set, ``before`` receives the sum of the weight over all
     rows that come strictly earlier in the same group (0 for the first row).
     """
-    ensure_checkpoint_dir(df.sparkSession)
     group_cols = [F.col(g) for g in group]
     ranged = (
         df.repartitionByRange(_partition_count(df), *group_cols, *order)
@@ -53,7 +52,7 @@ def running_totals(
     )
     if weight is not None:
         ranged = ranged.withColumn("__weight", weight if isinstance(weight, Column) else F.col(weight))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = reliable_checkpoint(ranged)
 
     aggs = [F.count(F.lit(1)).alias("__n"), F.min(_LOCAL).alias("__first")]
     if weight is not None:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions.columns import TOTAL, exact_sum, rounded_ratio
 from ledgerlake.operators.joins import small_or_shuffled
 from ledgerlake.operators.ordering import equal_size_bucket, running_totals
+from ledgerlake.session import reliable_checkpoint
 
 RETURNED = "Returned"
 
@@ -452,7 +453,7 @@ def product_abc_classes(transactions: DataFrame, year: int = 2025) -> DataFrame:
         .groupBy("product_id")
         .agg(exact_sum("revenue_ngn").alias("revenue"))
     )
-    per_product = per_product.checkpoint(eager=True)
+    per_product = reliable_checkpoint(per_product)
     total = per_product.agg(F.sum("revenue")).first()[0]
     ranked = running_totals(
         per_product,
@@ -486,7 +487,7 @@ def distributor_rfm_scores(transactions: DataFrame, as_of: str | dt.date = "2025
             exact_sum("revenue_ngn").alias("monetary"),
         )
     )
-    base = base.checkpoint(eager=True)
+    base = reliable_checkpoint(base)
     total = F.lit(base.count())
     scored = base
     for name, order in (

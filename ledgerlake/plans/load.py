@@ -25,6 +25,7 @@ from ledgerlake.operators.quality import quarantine_reasons
 from ledgerlake.operators.staging import stg_date, stg_distributors, stg_products, stg_salespersons
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.schemas import FACT_TABLE, schema_for
+from ledgerlake.session import reliable_checkpoint
 
 RAW = "raw"
 KEY = "transaction_id"
@@ -120,7 +121,7 @@ def load_incremental(warehouse: Warehouse, table: str, sheet: DataFrame, key: st
     changes or an executor is lost in between.
     """
     stored = warehouse.read(RAW, table)
-    added = incremental_rows(stored, conform(sheet, table), key).checkpoint(eager=True)
+    added = reliable_checkpoint(incremental_rows(stored, conform(sheet, table), key))
     warehouse.append(RAW, table, added)
     return added
 
@@ -165,13 +166,13 @@ def load_with_quarantine(
     Every row lands in exactly one of the two tables.  The classified rows
     are checkpointed once so both writes see the same classification.
     """
-    classified = quarantine_reasons(
+    classified = reliable_checkpoint(quarantine_reasons(
         conform(sheet, table),
         stg_date(calendar_raw),
         stg_products(products_raw),
         stg_distributors(distributors_raw),
         stg_salespersons(salespersons_raw),
-    ).checkpoint(eager=True)
+    ))
     good = classified.where(F.col("reason").isNull()).drop("reason")
     bad = classified.where(F.col("reason").isNotNull())
     if warehouse.exists(RAW, table):

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library wants.  Adaptive execution re-plans joins and splits
 # skewed shuffle partitions (one distributor may hold a large share of sales);
@@ -67,3 +67,13 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return configure(spark)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+
+    Used where two passes must see the same rows, or where recomputing a
+    long lineage after a lost executor would be costly.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -31,6 +31,7 @@ from ledgerlake.operators.staging import stg_distributors, stg_transactions
 from ledgerlake.plans.load import RAW, upsert
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.schemas import FACT_TABLE, TRANSACTIONS
+from ledgerlake.session import reliable_checkpoint
 
 _HDFS_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -91,7 +92,7 @@ def start_daily_revenue(
                 F.col("transaction_date").eqNullSafe(F.col("__d")),
                 "left_anti",
             )
-            warehouse.replace("stream", table, kept.unionByName(batch).checkpoint(eager=True))
+            warehouse.replace("stream", table, reliable_checkpoint(kept.unionByName(batch)))
         else:
             warehouse.create("stream", table, batch)
 
