@@ -7,6 +7,12 @@ commit without the marker (an interrupted load) is ignored by readers and
 by later loads.  A ``base`` commit replaces everything before it (a full
 rebuild or a merged rewrite); ``append`` commits add rows to the latest base.
 
+A table may be hash-bucketed on a key column (``__bucket`` partition
+folders).  Then a ``patch`` commit replaces only the buckets it names, so a
+merge rewrites the buckets that hold the merged keys instead of the whole
+table; a reader takes, per bucket, the latest base or patch and the appends
+after it.
+
 Existence is decided from storage, never from a session catalog, so a new
 session sees the tables that earlier runs committed.  Published tables are
 also registered as temporary views under their public names.
@@ -22,13 +28,16 @@ import uuid
 from functools import reduce
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.session import ensure_checkpoint_dir
 
 SUCCESS_MARKER = "_SUCCESS"
 SCHEMA_FILE = "_schema.json"
+LAYOUT_FILE = "_layout.json"
+BUCKET_COLUMN = "__bucket"
 
 
 class TableExistsError(RuntimeError):
@@ -63,6 +72,12 @@ def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> str:
     return f"{base}/ledgerlake-{purpose}/{uuid.uuid4().hex}"
 
 
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    """The hash bucket of a key: a stable 64-bit hash modulo the bucket count."""
+    column = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+
+
 class Warehouse:
     """Raw tables, marts and their commits under one root folder."""
 
@@ -106,8 +121,8 @@ class Warehouse:
 
     # --- reading ------------------------------------------------------------
 
-    def stored_schema(self, commit: Commit) -> T.StructType | None:
-        fs, path = _hadoop_path(self.spark, f"{commit.path}/{SCHEMA_FILE}")
+    def _read_json(self, commit: Commit, file_name: str):
+        fs, path = _hadoop_path(self.spark, f"{commit.path}/{file_name}")
         if not fs.exists(path):
             return None
         stream = fs.open(path)
@@ -118,20 +133,78 @@ class Warehouse:
             text = reader.readLine()
         finally:
             stream.close()
-        return T.StructType.fromJson(json.loads(text))
+        return json.loads(text)
+
+    def stored_schema(self, commit: Commit) -> T.StructType | None:
+        value = self._read_json(commit, SCHEMA_FILE)
+        return None if value is None else T.StructType.fromJson(value)
+
+    def commit_layout(self, commit: Commit) -> dict:
+        return self._read_json(commit, LAYOUT_FILE) or {}
+
+    def layout(self, layer: str, name: str) -> dict:
+        """Bucketing of a table (``bucket_key``, ``buckets``), from its latest base; empty if none."""
+        live = self.live_commits(layer, name)
+        return self.commit_layout(live[0]) if live else {}
+
+    def is_unique(self, layer: str, name: str) -> bool:
+        """True when the newest commit records that every key occurs once and none is NULL."""
+        live = self.live_commits(layer, name)
+        return bool(live) and bool(self.commit_layout(live[-1]).get("unique_key"))
 
-    def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """All live rows of a table, columns in their stored order."""
+    def _bucket_dirs(self, commit: Commit) -> dict[int, str]:
+        fs, folder = _hadoop_path(self.spark, commit.path)
+        found = {}
+        for status in fs.listStatus(folder):
+            child = status.getPath().getName()
+            if status.isDirectory() and child.startswith(f"{BUCKET_COLUMN}="):
+                found[int(child.split("=", 1)[1])] = status.getPath().toString()
+        return found
+
+    def _sources(self, layer: str, name: str, buckets: list[int] | None) -> list[tuple[Commit, list[str] | None]]:
+        """What to read: whole commits, or for a bucketed table the live folder of each bucket."""
+        live = self.live_commits(layer, name)
+        if not live or not self.commit_layout(live[0]).get("bucket_key"):
+            return [(c, None) for c in live]
+        per_bucket: dict[int, list[tuple[Commit, str]]] = {}
+        for commit in live:
+            dirs = self._bucket_dirs(commit)
+            if commit.kind == "base":
+                per_bucket = {b: [(commit, d)] for b, d in dirs.items()}
+            elif commit.kind == "patch":
+                for b in self.commit_layout(commit).get("replaces", []):
+                    per_bucket[b] = [(commit, dirs[b])] if b in dirs else []
+            else:
+                for b, d in dirs.items():
+                    per_bucket.setdefault(b, []).append((commit, d))
+        wanted = per_bucket if buckets is None else {b: per_bucket.get(b, []) for b in buckets}
+        by_commit: dict[str, tuple[Commit, list[str]]] = {}
+        for entries in wanted.values():
+            for commit, folder in entries:
+                by_commit.setdefault(commit.path, (commit, []))[1].append(folder)
+        return sorted(by_commit.values(), key=lambda item: item[0].seq)
+
+    def read(
+        self, layer: str, name: str, schema: T.StructType | None = None, buckets: list[int] | None = None
+    ) -> DataFrame:
+        """All live rows of a table (or of some of its buckets), columns in their stored order."""
         live = self.live_commits(layer, name)
         if not live:
             raise TableMissingError(f"{layer}.{name} has no committed load")
         schema = schema or self.stored_schema(live[0])
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
+        sources = self._sources(layer, name, buckets)
+        parts = []
+        for commit, folders in sources:
+            if folders is None:
+                reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+                parts.append(reader.parquet(commit.path))
+            elif folders:
+                with_bucket = T.StructType(schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+                parts.append(self.spark.read.schema(with_bucket).option("basePath", commit.path).parquet(*folders))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
         # Each commit is its own partitioned folder, so commits are read one
         # by one and unioned; partition pruning still applies to each scan.
-        parts = [reader.parquet(c.path) for c in live]
         if schema is not None:
             parts = [p.select(*schema.fieldNames()) for p in parts]
         return reduce(DataFrame.unionByName, parts)
@@ -142,45 +215,67 @@ class Warehouse:
         every = self.commits(layer, name, committed_only=False)
         return (every[-1].seq + 1) if every else 0
 
-    def _write_schema(self, path: str, schema: T.StructType) -> None:
-        fs, target = _hadoop_path(self.spark, f"{path}/{SCHEMA_FILE}")
+    def _write_json(self, path: str, file_name: str, value) -> None:
+        fs, target = _hadoop_path(self.spark, f"{path}/{file_name}")
         out = fs.create(target, True)
         try:
-            out.write(bytearray(json.dumps(schema.jsonValue()).encode("utf-8")))
+            out.write(bytearray(json.dumps(value).encode("utf-8")))
         finally:
             out.close()
 
     def write_commit(
-        self, layer: str, name: str, df: DataFrame, kind: str, partition_by: tuple[str, ...] = ()
+        self,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        kind: str,
+        partition_by: tuple[str, ...] = (),
+        layout: dict | None = None,
     ) -> Commit:
-        """Write ``df`` as one new commit; it becomes visible when Spark's job commit finishes."""
+        """Write ``df`` as one new commit; it becomes visible when Spark's job commit finishes.
+
+        With a ``bucket_key`` in ``layout`` the rows are clustered into
+        ``buckets`` hash buckets, one folder (and one file) per bucket.
+        """
+        layout = dict(layout or {})
         seq = self._next_seq(layer, name)
         path = f"{self.table_path(layer, name)}/{seq:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        schema = df.schema
+        if layout.get("bucket_key"):
+            buckets = int(layout["buckets"])
+            df = df.withColumn(BUCKET_COLUMN, bucket_of(layout["bucket_key"], buckets)).repartition(buckets, BUCKET_COLUMN)
+            partition_by = (BUCKET_COLUMN,)
         # The folder name is new and unique, so appending into it never mixes
         # with other commits.
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        # The schema file goes in first: the commit only counts once the
-        # data job has written its marker.
-        self._write_schema(path, df.schema)
+        # The side files go in first: the commit only counts once the data
+        # job has written its marker.
+        self._write_json(path, SCHEMA_FILE, schema.jsonValue())
+        self._write_json(path, LAYOUT_FILE, layout)
         writer.parquet(path)
         self._created.add(path)
         return Commit(seq, kind, path)
 
-    def create(self, layer: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> Commit:
+    def create(
+        self, layer: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), layout: dict | None = None
+    ) -> Commit:
         """First load of a table; refused when the table already has a committed load."""
         if self.exists(layer, name):
             raise TableExistsError(f"{layer}.{name} already exists")
-        return self.write_commit(layer, name, df, "base", partition_by)
+        return self.write_commit(layer, name, df, "base", partition_by, layout)
 
     def append(self, layer: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> Commit:
         """Add rows to an existing table as a new commit."""
         if not self.exists(layer, name):
             raise TableMissingError(f"{layer}.{name} has no committed load")
-        return self.write_commit(layer, name, df, "append", partition_by)
+        layout = {k: v for k, v in self.layout(layer, name).items() if k in ("bucket_key", "buckets")}
+        return self.write_commit(layer, name, df, "append", partition_by, layout)
 
-    def replace(self, layer: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> Commit:
+    def replace(
+        self, layer: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), layout: dict | None = None
+    ) -> Commit:
         """Write a complete new version; readers switch to it only once it is committed.
 
         Earlier commits that this warehouse object wrote itself are removed
@@ -188,7 +283,7 @@ class Warehouse:
         no longer read).
         """
         previous = self.commits(layer, name, committed_only=False)
-        commit = self.write_commit(layer, name, df, "base", partition_by)
+        commit = self.write_commit(layer, name, df, "base", partition_by, layout)
         for old in previous:
             if old.path in self._created:
                 fs, path = _hadoop_path(self.spark, old.path)
@@ -196,6 +291,19 @@ class Warehouse:
                 self._created.discard(old.path)
         return commit
 
+    def patch(self, layer: str, name: str, df: DataFrame, buckets: list[int], unique_key: bool = False) -> Commit:
+        """Replace the named buckets of a bucketed table with the rows of ``df``.
+
+        ``df`` must hold the complete new content of those buckets; buckets
+        not named keep their rows.  ``unique_key`` records that afterwards
+        every key of the table occurs once and none is NULL.
+        """
+        layout = self.layout(layer, name)
+        if not layout.get("bucket_key"):
+            raise ValueError(f"{layer}.{name} is not bucketed")
+        spec = {"bucket_key": layout["bucket_key"], "buckets": layout["buckets"], "replaces": sorted(buckets), "unique_key": unique_key}
+        return self.write_commit(layer, name, df, "patch", (), spec)
+
     def publish(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), layer: str = "mart") -> DataFrame:
         """Rebuild a model in full as a new version and expose it under its public name."""
         self.replace(layer, name, df, partition_by)

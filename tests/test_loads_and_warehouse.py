@@ -111,3 +111,24 @@ def test_elt_rerun_changes_nothing(spark, scratch, sf_small):
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     with pytest.raises(pipeline.DataTestFailure):
         pipeline.run_transform(spark, Warehouse(spark, scratch), fail_on_check=True)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch, sf_small):
+    warehouse = Warehouse(spark, scratch)
+    stored = read_sheet(spark, sf_small, "transactions")
+    updates = read_sheet(spark, sf_small, "transaction_updates")
+    load.load_create(warehouse, "transactions", stored)
+    first = load.upsert(warehouse, "transactions", updates)
+    expected = load.upsert_rows(stored, updates)
+    assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
+    # A second, small merge only touches the buckets of its two ids.
+    small = updates.where(F.col("transaction_id").isNotNull()).orderBy("transaction_id").limit(2).withColumn(
+        "transaction_status", F.lit("Returned")
+    )
+    second = load.upsert(warehouse, "transactions", small)
+    patch = warehouse.live_commits("raw", "transactions")[-1]
+    layout = warehouse.commit_layout(patch)
+    assert patch.kind == "patch" and 1 <= len(layout["replaces"]) <= 2
+    assert layout["replaces"] == sorted(r[0] for r in small.select(load.bucket_of("transaction_id", layout["buckets"])).distinct().collect())
+    expected_second = load.upsert_rows(expected, small)
+    assert second.exceptAll(expected_second).count() == 0 and expected_second.exceptAll(second).count() == 0
