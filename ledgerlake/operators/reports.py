@@ -555,3 +555,60 @@ def category_return_trend(sales: DataFrame, status: str = RETURNED) -> DataFrame
         )
     )
     return grouped.withColumn("returned_revenue_percent", rounded_ratio("returned_revenue", "revenue"))
+
+
+def product_price_realisation(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue realised against the catalogue price per product and calendar month of the sale.
+
+    The catalogue price of an id is the least non-NULL price among its
+    catalogue rows.  Only lines with a quantity and a catalogue price count;
+    ``realisation_percent`` is revenue over quantity times catalogue price.
+    """
+    prices = (
+        products.where(F.col("product_id").isNotNull() & F.col("unit_price_ngn").isNotNull())
+        .groupBy("product_id")
+        .agg(F.min("unit_price_ngn").alias("catalogue_price"))
+    )
+    lines = transactions.where(F.col("quantity").isNotNull()).join(small_or_shuffled(prices), "product_id", "inner")
+    grouped = lines.groupBy(
+        "product_id",
+        F.year("transaction_date").alias("year"),
+        F.month("transaction_date").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("quantity").cast("long").alias("quantity"),
+        exact_sum("revenue_ngn").alias("revenue"),
+        F.sum(F.col("quantity") * F.col("catalogue_price")).cast(TOTAL).alias("catalogue_revenue"),
+    )
+    return grouped.withColumn("realisation_percent", rounded_ratio("revenue", "catalogue_revenue"))
+
+
+def distributor_monthly_retention(transactions: DataFrame) -> DataFrame:
+    """Selling distributors per calendar month and how many of the previous month's sellers sold again.
+
+    Sales are first reduced to distinct (distributor, month) pairs; each pair
+    is then joined to the same distributor's pair of the month before.
+    """
+    active = (
+        transactions.where(F.col("transaction_date").isNotNull())
+        .select("distributor_id", (F.year("transaction_date") * 12 + F.month("transaction_date") - 1).alias("m"))
+        .distinct()
+    )
+    previous = active.select(F.col("distributor_id").alias("p_id"), (F.col("m") + 1).alias("p_next"))
+    flagged = active.join(
+        previous, (F.col("distributor_id") == F.col("p_id")) & (F.col("m") == F.col("p_next")), "left"
+    )
+    per_month = flagged.groupBy("m").agg(
+        F.count(F.lit(1)).alias("active_distributors"),
+        F.count("p_id").alias("retained_distributors"),
+    )
+    before = per_month.select((F.col("m") + 1).alias("__m"), F.col("active_distributors").alias("previous_active"))
+    joined = per_month.join(before, F.col("m") == F.col("__m"), "left")
+    return joined.select(
+        (F.floor(F.col("m") / 12)).cast("int").alias("year"),
+        (F.col("m") % 12 + 1).cast("int").alias("month"),
+        "active_distributors",
+        "retained_distributors",
+        F.coalesce(F.col("previous_active"), F.lit(0)).cast("long").alias("previous_active"),
+        rounded_ratio("retained_distributors", "previous_active").alias("retention_percent"),
+    )

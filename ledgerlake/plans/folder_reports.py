@@ -259,3 +259,12 @@ def return_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_return_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_return_trend(_f(spark, folder).sales())
+
+
+def product_price_realisation(spark: SparkSession, folder: str) -> DataFrame:
+    f = _f(spark, folder)
+    return reports.product_price_realisation(f.transactions(), f.products())
+
+
+def distributor_monthly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.distributor_monthly_retention(_f(spark, folder).transactions())
