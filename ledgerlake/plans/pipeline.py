@@ -27,6 +27,7 @@ from ledgerlake.schemas import FACT_TABLE, WORKBOOK_TABLES
 MART = "mart"
 SALES_MART = "mart_sales_performance"
 SUMMARY_MART = "mart_distributor_summary"
+TEST_RESULTS = "data_test_results"
 STAGING_ORDER = ("stg_transactions", "stg_products", "stg_distributors", "stg_salespersons", "stg_targets", "stg_date")
 
 # A callback told about each completed step, e.g. for progress reporting.
@@ -119,7 +120,8 @@ def run_transform(
     on_step(MART, SUMMARY_MART)
     checks = quality.check_suite(views["stg_transactions"], views["stg_products"], views["stg_distributors"])
     results = checks.collect()
-    spark.createDataFrame(results, checks.schema).createOrReplaceTempView("data_test_results")
+    # The five result rows are kept as a stored table (and a view), one version per run.
+    warehouse.publish(TEST_RESULTS, spark.createDataFrame(results, checks.schema), layer="tests")
     on_step("tests", "check_suite")
     objects = [("staging", name, views[name]) for name in STAGING_ORDER]
     objects += [(MART, SALES_MART, sales), (MART, SUMMARY_MART, summary)]

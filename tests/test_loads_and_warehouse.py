@@ -132,3 +132,11 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch, sf_small):
     assert layout["replaces"] == sorted(r[0] for r in small.select(load.bucket_of("transaction_id", layout["buckets"])).distinct().collect())
     expected_second = load.upsert_rows(expected, small)
     assert second.exceptAll(expected_second).count() == 0 and expected_second.exceptAll(second).count() == 0
+
+
+def test_data_test_results_are_stored(spark, scratch, sf_small):
+    sheets = {n: read_sheet(spark, sf_small, n) for n in ("transactions", "products", "distributors", "salespersons", "monthly_targets", "date_table")}
+    pipeline.run_elt(spark, sheets, Warehouse(spark, scratch), fail_on_check=False)
+    stored = Warehouse(spark, scratch).read("tests", pipeline.TEST_RESULTS)
+    assert stored.count() == 5
+    assert {r["check_name"] for r in stored.collect()} == {"not_null", "relationships", "unique"}
