@@ -176,3 +176,35 @@ def test_zero_previous_month_is_skipped(golden):
     assert rows(reports.top_region_growth(sales)) == [
         ("South", 9, Decimal("220.00"), Decimal("200.00"), Decimal("10.00"))
     ]
+
+
+def test_repeated_product_multiplies_its_sales(golden, spark):
+    extra = spark.createDataFrame([("P2", "Soap", "Home", None, None, None, None)], PRODUCTS)
+    products = golden["products"].unionByName(staging.stg_products(extra))
+    assert rows(quality.check_product_id_unique(products)) == [("P2", 2)]
+    sales = marts.mart_sales_performance(
+        golden["transactions"], products, golden["distributors"], golden["salespersons"], golden["calendar"]
+    )
+    assert sales.count() == 12
+
+
+def test_null_product_ids_fail_not_null_only(golden, spark):
+    extra = spark.createDataFrame(
+        [(None, "Tea", "Drinks", None, None, None, None), (None, "Tea", "Drinks", None, None, None, None)], PRODUCTS
+    )
+    products = golden["products"].unionByName(staging.stg_products(extra))
+    assert quality.check_product_id_not_null(products).count() == 2
+    assert quality.check_product_id_unique(products).count() == 0
+
+
+def test_double_append_doubles_totals_but_not_means(golden):
+    sales = golden["sales"]
+    doubled = sales.unionByName(sales)
+    once = {(r[0], r[1]): r for r in marts.mart_distributor_summary(sales).collect()}
+    twice = {(r[0], r[1]): r for r in marts.mart_distributor_summary(doubled).collect()}
+    assert once.keys() == twice.keys()
+    for key, r in once.items():
+        assert twice[key]["total_transactions"] == 2 * r["total_transactions"]
+        assert twice[key]["total_revenue"] == 2 * r["total_revenue"]
+        assert abs(twice[key]["average_revenue"] - r["average_revenue"]) < 1e-9
+    assert rows(reports.top_distributor_return_rate(doubled)) == [("Beta", 4, 2, Decimal("50.00"))]
