@@ -53,24 +53,29 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
 
 
 def check_transaction_id_not_null(transactions: DataFrame) -> DataFrame:
+    """Data test: staged transactions without a transaction id (staging drops them, so it passes)."""
     return check_not_null(transactions, "transaction_id", ["transaction_id", "distributor_id"])
 
 
 def check_distributor_id_not_null(transactions: DataFrame) -> DataFrame:
+    """Data test: staged transactions without a distributor id (staging fills them, so it passes)."""
     return check_not_null(transactions, "distributor_id", ["transaction_id", "distributor_id"])
 
 
 def check_distributor_relationship(transactions: DataFrame, distributors: DataFrame) -> DataFrame:
+    """Data test: staged transactions whose distributor id matches no staged distributor."""
     return check_relationships(
         transactions, "distributor_id", distributors, "distributor_id", ["transaction_id", "distributor_id"]
     )
 
 
 def check_product_id_unique(products: DataFrame) -> DataFrame:
+    """Data test: product ids carried by more than one staged product row."""
     return check_unique(products, "product_id")
 
 
 def check_product_id_not_null(products: DataFrame) -> DataFrame:
+    """Data test: staged products without a product id."""
     return check_not_null(products, "product_id", ["product_id", "product_name", "category"])
 
 
