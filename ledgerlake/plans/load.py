@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import small_or_shuffled
 from ledgerlake.operators.quality import quarantine_reasons
 from ledgerlake.operators.staging import stg_date, stg_distributors, stg_products, stg_salespersons
 from ledgerlake.plans.warehouse import Warehouse, bucket_of
@@ -64,8 +65,16 @@ def incremental_rows(stored: DataFrame, incoming: DataFrame, key: str = KEY) ->
     """
     columns = incoming.columns
     keyed = _one_row_per_key(incoming.where(F.col(key).isNotNull()), key, greatest=False)
-    stored_keys = stored.where(F.col(key).isNotNull()).select(F.col(key).alias("__stored_key")).distinct()
-    new_keyed = keyed.join(stored_keys, F.col(key) == F.col("__stored_key"), "left_anti")
+    # Which incoming ids are stored already: the incoming ids are broadcast
+    # when proven small, so the stored id column is scanned without a shuffle.
+    incoming_keys = small_or_shuffled(keyed.select(F.col(key).alias("__incoming_key")))
+    already_stored = (
+        stored.where(F.col(key).isNotNull())
+        .select(F.col(key).alias("__stored_key"))
+        .join(incoming_keys, F.col("__stored_key") == F.col("__incoming_key"), "left_semi")
+        .distinct()
+    )
+    new_keyed = keyed.join(already_stored, F.col(key) == F.col("__stored_key"), "left_anti")
 
     unkeyed = incoming.where(F.col(key).isNull()).distinct()
     stored_unkeyed = stored.where(F.col(key).isNull()).select(*[F.col(c).alias(f"__s_{c}") for c in columns])
