@@ -72,3 +72,20 @@ def test_equal_size_buckets_match_ntile(spark):
         got = df.select("p", equal_size_bucket(F.col("p"), F.lit(total), 5).alias("b"))
         expected = df.select("p", F.ntile(5).over(Window.orderBy("p")).alias("b"))
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_running_totals_on_empty_and_single_row_inputs(spark):
+    empty = spark.createDataFrame([], "g string, v int, w int")
+    assert running_totals(empty, order=[F.asc("v")], group=["g"], weight="w", before="b").count() == 0
+    one = spark.createDataFrame([(None, 3, 7)], "g string, v int, w int")
+    row = running_totals(one, order=[F.asc("v")], group=["g"], weight="w", before="b").first()
+    assert (row["position"], row["b"]) == (0, 0)
+
+
+def test_rank_reports_on_a_year_without_sales(spark, sf_small):
+    from ledgerlake.operators import reports
+    from ledgerlake.sources.tables import SheetFolder
+
+    transactions = SheetFolder(spark, sf_small).transactions()
+    assert reports.product_abc_classes(transactions, year=1999).count() == 0
+    assert reports.distributor_rfm_scores(transactions, as_of="1999-01-01").count() == 0
