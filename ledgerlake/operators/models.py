@@ -135,20 +135,25 @@ def return_risk_pipeline() -> Pipeline:
 
 
 def return_risk_classifier(sales: DataFrame) -> DataFrame:
-    """Train on four fifths of the transactions; score the held-out fifth with a return probability."""
+    """Train on four fifths of the transactions and score every transaction's chance of a return.
+
+    ``held_out`` marks the fifth the model never saw; accuracy is measured
+    on those rows only.
+    """
     data = reliable_checkpoint(return_features(sales))
     model = return_risk_pipeline().fit(data.where(~F.col("held_out")))
-    scored = model.transform(data.where(F.col("held_out")))
-    return scored.select(
+    return model.transform(data).select(
         "transaction_id",
         F.col("label").cast("int").alias("returned"),
         vector_to_array("probability")[1].alias("return_probability"),
+        "held_out",
     )
 
 
 def area_under_roc(scored: DataFrame) -> float:
-    """Area under the ROC curve of ``return_probability`` against ``returned`` on scored rows."""
+    """Area under the ROC curve of ``return_probability`` against ``returned`` on the held-out rows."""
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="return_probability", labelCol="label", metricName="areaUnderROC"
     )
-    return evaluator.evaluate(scored.withColumn("label", F.col("returned").cast("double")))
+    held_out = scored.where(F.col("held_out")) if "held_out" in scored.columns else scored
+    return evaluator.evaluate(held_out.withColumn("label", F.col("returned").cast("double")))

@@ -56,3 +56,19 @@ def test_rank_in_region_is_one_plus_names_with_more_revenue(sheets):
             higher = sum(1 for o in rows if o["total_revenue"] is not None and r["total_revenue"] is not None and o["total_revenue"] > r["total_revenue"])
             if r["total_revenue"] is not None:
                 assert r["rank"] == higher + 1
+
+
+def test_return_model_scores_every_transaction(spark, sf_small):
+    from ledgerlake.operators.models import area_under_roc, return_risk_classifier
+
+    sales = SheetFolder(spark, sf_small).sales()
+    scored = return_risk_classifier(sales)
+    assert scored.count() == sales.where("transaction_id is not null").count()
+    bad = scored.where((F.col("return_probability") < 0) | (F.col("return_probability") > 1)).count()
+    assert bad == 0
+    held_out = scored.where("held_out").count()
+    assert 0 < held_out < scored.count()
+    auc = area_under_roc(scored)
+    # Returns in these sheets are not predictable from the features; the
+    # model must still rank no worse than a coin by a wide margin.
+    assert 0.35 < auc < 1.0
