@@ -6,6 +6,7 @@ Examples (under spark-submit the cluster's session settings apply)::
     python -m ledgerlake run-elt --sheets /data/landed --warehouse /data/warehouse --append
     python -m ledgerlake run-transform --warehouse /data/warehouse
     python -m ledgerlake report top_products_by_year --sheets /data/landed --output /data/out/top
+    python -m ledgerlake report top_products_by_year --warehouse /data/warehouse
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.plans.warehouse_jobs import sheets_from_folder
 from ledgerlake.schemas import RAW_SCHEMAS, WORKBOOK_TABLES
 from ledgerlake.session import configure
+from ledgerlake.sources.tables import WarehouseTables
 from ledgerlake.sources.workbook import read_workbook_sheets
 
 REPORTS = sorted(
@@ -46,7 +48,9 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", help="run one report over a folder of landed sheets")
     report.add_argument("name", choices=REPORTS)
-    report.add_argument("--sheets", required=True)
+    report_source = report.add_mutually_exclusive_group(required=True)
+    report_source.add_argument("--sheets", help="folder of landed sheets (<sheet>.parquet)")
+    report_source.add_argument("--warehouse", help="warehouse whose stored tables and mart to read")
     report.add_argument("--output", help="write the report here as Parquet instead of printing it")
     return parser
 
@@ -65,7 +69,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "run-transform":
         result = pipeline.run_transform(spark, Warehouse(spark, args.warehouse), fail_on_check=not args.no_fail_on_check)
     else:
-        result = getattr(folder_reports, args.name)(spark, args.sheets)
+        source = WarehouseTables(spark, Warehouse(spark, args.warehouse)) if args.warehouse else args.sheets
+        result = getattr(folder_reports, args.name)(spark, source)
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
             return 0

@@ -1,8 +1,10 @@
-"""Reports and models run directly over a folder of landed sheets.
+"""Reports and models run over a folder of landed sheets or over a warehouse.
 
-Each function takes ``(spark, folder)``, stages the sheets it needs, and
-returns the report as a lazy DataFrame.  Parameters keep the defaults of the
-original business questions.
+Each function takes ``(spark, folder)``, where ``folder`` is a folder of
+landed sheets or a table source such as ``WarehouseTables`` (the stored raw
+tables and the stored, year-partitioned sales mart).  It stages the tables
+it needs and returns the report as a lazy DataFrame.  Parameters keep the
+defaults of the original business questions.
 """
 
 from __future__ import annotations
@@ -14,8 +16,9 @@ from ledgerlake.schemas import RAW_SCHEMAS
 from ledgerlake.sources.tables import SheetFolder
 
 
-def _f(spark: SparkSession, folder: str) -> SheetFolder:
-    return SheetFolder(spark, folder)
+def _f(spark: SparkSession, folder: str | SheetFolder) -> SheetFolder:
+    """The tables behind a report: a folder of sheets, or a prepared source such as ``WarehouseTables``."""
+    return folder if isinstance(folder, SheetFolder) else SheetFolder(spark, folder)
 
 
 # staging models

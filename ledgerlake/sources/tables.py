@@ -61,3 +61,23 @@ class SheetFolder:
         return mart_sales_performance(
             self.transactions(), self.products(), self.distributors(), self.salespersons(), self.calendar()
         )
+
+
+class WarehouseTables(SheetFolder):
+    """The same accessors over a warehouse: staging over the stored raw tables, the stored mart.
+
+    Reports that read ``sales()`` then scan the published mart (partitioned
+    by year) instead of joining the staged tables again.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse):
+        super().__init__(spark, warehouse.root)
+        self.warehouse = warehouse
+
+    def raw(self, name: str) -> DataFrame:
+        return self.warehouse.read("raw", name)
+
+    def sales(self) -> DataFrame:
+        if self.warehouse.exists("mart", "mart_sales_performance"):
+            return self.warehouse.read("mart", "mart_sales_performance")
+        return super().sales()

@@ -72,3 +72,18 @@ def test_stored_mart_reads_only_the_requested_year(spark, scratch, sf_small):
     assert "TakeOrderedAndProject" in plan
     from_folder = reports.top_products_by_year(SheetFolder(spark, sf_small).sales())
     assert [tuple(r) for r in top.collect()] == [tuple(r) for r in from_folder.collect()]
+
+
+def test_reports_over_the_warehouse_match_reports_over_sheets(spark, scratch, sf_small):
+    from ledgerlake.plans import folder_reports
+    from ledgerlake.sources.tables import WarehouseTables
+
+    sheets = {n: read_sheet(spark, sf_small, n) for n in ("transactions", "products", "distributors", "salespersons", "monthly_targets", "date_table")}
+    warehouse = Warehouse(spark, scratch)
+    pipeline.run_elt(spark, sheets, warehouse, fail_on_check=False)
+    source = WarehouseTables(spark, Warehouse(spark, scratch))
+    for name in ("top_products_by_year", "rolling_category_revenue", "distributor_rank_in_region", "check_suite", "orphan_key_report"):
+        job = getattr(folder_reports, name)
+        a = sorted(map(tuple, job(spark, source).collect()), key=repr)
+        b = sorted(map(tuple, job(spark, sf_small).collect()), key=repr)
+        assert a == b, name
