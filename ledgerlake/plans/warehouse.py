@@ -304,6 +304,27 @@ class Warehouse:
         spec = {"bucket_key": layout["bucket_key"], "buckets": layout["buckets"], "replaces": sorted(buckets), "unique_key": unique_key}
         return self.write_commit(layer, name, df, "patch", (), spec)
 
+    def tables(self, layer: str) -> list[str]:
+        """Names of the tables of ``layer`` that have a committed load."""
+        fs, folder = _hadoop_path(self.spark, f"{self.root}/{layer}")
+        if not fs.exists(folder):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+        return sorted(n for n in names if self.exists(layer, n))
+
+    def register_views(self, layers: tuple[str, ...] = ("raw", "mart")) -> list[str]:
+        """Expose every committed table of ``layers`` as a session view under its name.
+
+        A new session sees the stored tables this way without any catalog;
+        each view reads the newest committed version.
+        """
+        registered = []
+        for layer in layers:
+            for name in self.tables(layer):
+                self.read(layer, name).createOrReplaceTempView(name)
+                registered.append(name)
+        return registered
+
     def publish(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), layer: str = "mart") -> DataFrame:
         """Rebuild a model in full as a new version and expose it under its public name."""
         self.replace(layer, name, df, partition_by)

@@ -140,3 +140,16 @@ def test_data_test_results_are_stored(spark, scratch, sf_small):
     stored = Warehouse(spark, scratch).read("tests", pipeline.TEST_RESULTS)
     assert stored.count() == 5
     assert {r["check_name"] for r in stored.collect()} == {"not_null", "relationships", "unique"}
+
+
+def test_a_new_session_finds_the_stored_tables(spark, scratch, sf_small):
+    sheets = {n: read_sheet(spark, sf_small, n) for n in ("transactions", "products", "distributors", "salespersons", "monthly_targets", "date_table")}
+    pipeline.run_elt(spark, sheets, Warehouse(spark, scratch), fail_on_check=False)
+    session = spark.newSession()
+    names = Warehouse(session, scratch).register_views()
+    assert {"transactions", "mart_sales_performance", "mart_distributor_summary"} <= set(names)
+    top = session.sql(
+        "SELECT product_name, SUM(revenue_ngn) AS total_revenue FROM mart_sales_performance "
+        "WHERE year = 2025 GROUP BY product_name ORDER BY total_revenue DESC NULLS LAST, product_name LIMIT 5"
+    ).collect()
+    assert len(top) == 5
