@@ -87,3 +87,15 @@ def test_reports_over_the_warehouse_match_reports_over_sheets(spark, scratch, sf
         a = sorted(map(tuple, job(spark, source).collect()), key=repr)
         b = sorted(map(tuple, job(spark, sf_small).collect()), key=repr)
         assert a == b, name
+
+
+def test_command_line_runs_the_job_and_a_report(spark, scratch, sf_small):
+    import os
+
+    from ledgerlake.__main__ import main
+
+    warehouse = os.path.join(scratch, "warehouse")
+    assert main(["run-elt", "--sheets", sf_small, "--warehouse", warehouse, "--no-fail-on-check"]) == 0
+    output = os.path.join(scratch, "top")
+    assert main(["report", "top_products_by_year", "--warehouse", warehouse, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 5
