@@ -7,9 +7,10 @@ passes through the driver.  A single workbook cannot be split; scale comes
 from many files.
 
 Cells are typed by the sheet's declared schema rather than inferred: the
-first row holds the headers, columns are matched by header name (their order
-does not matter, extra columns are ignored, a missing declared column is an
-error), and empty cells are NULL.  Shared and inline strings, booleans,
+first row holds the headers, columns are matched by header name, exactly or
+in snake case ("Transaction Id" is ``transaction_id``; their order does not
+matter, extra columns are ignored, a missing declared column is an error),
+and empty cells are NULL.  Shared and inline strings, booleans,
 cached formula values and date serial numbers (1900 and 1904 systems) are
 understood.
 """
@@ -49,6 +50,11 @@ class WorkbookError(ValueError):
     """A workbook or sheet does not match what the reader was asked for."""
 
 
+def snake_case(header: str) -> str:
+    """A sheet header as a column name: "Transaction Id" -> "transaction_id"."""
+    return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
+
+
 def _column_index(ref: str) -> int:
     letters = _CELL_REF.match(ref).group(1)
     index = 0
@@ -176,7 +182,11 @@ def _decode_sheet(sheet_name: str, schema: T.StructType, batch_rows: int = 50_00
                     shared = _shared_strings(book)
                     rows = _rows(book, parts[0], shared)
                     header_cells = next(rows, {})
-                    header = {text: index for index, (_, text) in header_cells.items()}
+                    header = {}
+                    for index, (_, text) in sorted(header_cells.items()):
+                        header.setdefault(text, index)
+                    for index, (_, text) in sorted(header_cells.items()):
+                        header.setdefault(snake_case(text), index)
                     missing = [f.name for f in schema.fields if f.name not in header]
                     if missing:
                         raise WorkbookError(f"{path}: sheet {sheet_name} lacks columns {missing}")

@@ -98,3 +98,15 @@ def test_top_products_prunes_columns_and_uses_top_k(spark, sf_medium):
 def test_reports_run_without_python(spark, sf_medium, name):
     plan = _plan(getattr(folder_reports, name)(spark, sf_medium))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_title_case_headers_match_snake_case_columns(spark, scratch):
+    shared = ["Product Id", "Product Name", "Category", "Unit Price NGN", "Unit Cost Ngn", "Pack Size", "Is Active"]
+    header = "".join(f'<c r="{chr(65 + i)}1" t="s"><v>{i}</v></c>' for i in range(len(shared)))
+    folder = os.path.join(scratch, "books")
+    os.makedirs(folder)
+    row = '<c r="A2" t="inlineStr"><is><t>PRD-9</t></is></c><c r="F2"><v>6</v></c>'
+    _write_book(os.path.join(folder, "d.xlsx"), f'<row r="1">{header}</row><row r="2">{row}</row>', shared)
+    assert [tuple(r) for r in read_workbook_sheet(spark, folder, "Products", PRODUCTS).collect()] == [
+        ("PRD-9", None, None, None, None, 6, None)
+    ]
