@@ -22,7 +22,7 @@ from ledgerlake.plans.warehouse_jobs import sheets_from_folder
 from ledgerlake.schemas import RAW_SCHEMAS, WORKBOOK_TABLES
 from ledgerlake.session import configure
 from ledgerlake.sources.tables import WarehouseTables
-from ledgerlake.sources.workbook import read_workbook_sheets
+from ledgerlake.sources.workbook import read_all_workbook_sheets
 
 REPORTS = sorted(
     name for name in dir(folder_reports) if not name.startswith("_") and callable(getattr(folder_reports, name))
@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = configure(SparkSession.builder.appName(f"ledgerlake {args.command}").getOrCreate())
     if args.command == "run-elt":
         if args.workbooks:
-            sheets = read_workbook_sheets(spark, args.workbooks, {t: RAW_SCHEMAS[t] for t in WORKBOOK_TABLES})
+            sheets = read_all_workbook_sheets(spark, args.workbooks, {t: RAW_SCHEMAS[t] for t in WORKBOOK_TABLES})
         else:
             sheets = sheets_from_folder(spark, args.sheets)
         result = pipeline.run_elt(

@@ -25,7 +25,7 @@ from ledgerlake.operators.joins import small_or_shuffled
 from ledgerlake.operators.quality import quarantine_reasons
 from ledgerlake.operators.staging import stg_date, stg_distributors, stg_products, stg_salespersons
 from ledgerlake.plans.warehouse import Warehouse, bucket_of
-from ledgerlake.schemas import FACT_TABLE, schema_for
+from ledgerlake.schemas import FACT_TABLE, RAW_SCHEMAS, schema_for
 from ledgerlake.session import reliable_checkpoint
 
 RAW = "raw"
@@ -33,7 +33,12 @@ KEY = "transaction_id"
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select and cast a sheet to its declared schema; a missing column is an error."""
+    """Select and cast a sheet to its declared schema; a missing column is an error.
+
+    A sheet without a declared schema is kept as read.
+    """
+    if table not in RAW_SCHEMAS:
+        return df
     schema = schema_for(table)
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:

@@ -144,15 +144,16 @@ def run_elt(
     """Load every sheet, rebuild staging and marts, run the data tests, report row counts.
 
     ``sheets`` maps lower-cased sheet names to their rows (for example from
-    ``read_workbook_sheets``).  Raw tables are reported with the staging and
-    mart objects.
+    ``read_all_workbook_sheets``).  The six known sheets load first; any other
+    sheet is stored as a raw table of its own name under the skip-existing
+    policy.  Raw tables are reported with the staging and mart objects.
     """
-    for table in WORKBOOK_TABLES:
-        if table in sheets:
-            load_sheet(warehouse, table, sheets[table], incremental=incremental)
-            on_step(RAW, table)
+    order = [t for t in WORKBOOK_TABLES if t in sheets] + sorted(t for t in sheets if t not in WORKBOOK_TABLES)
+    for table in order:
+        load_sheet(warehouse, table, sheets[table], incremental=incremental)
+        on_step(RAW, table)
     transformed = run_transform(spark, warehouse, fail_on_check=fail_on_check, on_step=on_step)
-    raw_counts = count_objects([(RAW, t, warehouse.read(RAW, t)) for t in WORKBOOK_TABLES if warehouse.exists(RAW, t)])
+    raw_counts = count_objects([(RAW, t, warehouse.read(RAW, t)) for t in order])
     return raw_counts.unionByName(transformed)
 
 

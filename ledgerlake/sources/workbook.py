@@ -37,6 +37,18 @@ _EPOCH_1900 = dt.datetime(1899, 12, 30)
 _EPOCH_1904 = dt.datetime(1904, 1, 1)
 _CELL_REF = re.compile(r"([A-Z]+)")
 
+PROFILE_SCHEMA = T.StructType(
+    [
+        T.StructField("column", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("texts", T.LongType()),
+        T.StructField("booleans", T.LongType()),
+        T.StructField("dates", T.LongType()),
+        T.StructField("integers", T.LongType()),
+        T.StructField("numbers", T.LongType()),
+    ]
+)
+
 LISTING_SCHEMA = T.StructType(
     [
         T.StructField("file", T.StringType()),
@@ -85,8 +97,37 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{_MAIN}t")) for si in root.iter(f"{_MAIN}si")]
 
 
-def _rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[dict[int, tuple[str, str]]]:
-    """Each sheet row as {column index: (cell kind, text)}; streamed, not loaded whole."""
+# Built-in number formats that show a date or time.
+_BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+_QUOTED_OR_BRACKETED = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
+
+
+def _date_styles(book: zipfile.ZipFile) -> frozenset[int]:
+    """Indexes of the cell styles whose number format shows a date or time."""
+    if "xl/styles.xml" not in book.namelist():
+        return frozenset()
+    root = ET.fromstring(book.read("xl/styles.xml"))
+    custom = {}
+    for fmt in root.iter(f"{_MAIN}numFmt"):
+        code = _QUOTED_OR_BRACKETED.sub("", fmt.get("formatCode", "")).lower()
+        custom[int(fmt.get("numFmtId"))] = any(ch in code for ch in "ydhs") or ("m" in code and ":" in code)
+    cell_xfs = root.find(f"{_MAIN}cellXfs")
+    styles = set()
+    if cell_xfs is not None:
+        for index, xf in enumerate(cell_xfs.iter(f"{_MAIN}xf")):
+            fmt_id = int(xf.get("numFmtId", "0"))
+            if fmt_id in _BUILTIN_DATE_FORMATS or custom.get(fmt_id, False):
+                styles.add(index)
+    return frozenset(styles)
+
+
+def _rows(
+    book: zipfile.ZipFile, part: str, shared: list[str], date_styles: frozenset[int] = frozenset()
+) -> Iterator[dict[int, tuple[str, str]]]:
+    """Each sheet row as {column index: (cell kind, text)}; streamed, not loaded whole.
+
+    Kinds: ``s`` text, ``n`` number, ``d`` number shown as a date, ``b`` boolean, ``e`` error.
+    """
     with book.open(part) as stream:
         for _, elem in ET.iterparse(stream, events=("end",)):
             if elem.tag != f"{_MAIN}row":
@@ -112,7 +153,9 @@ def _rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[dict[
                 elif kind == "b":
                     cells[index] = ("b", value.text)
                 else:
-                    cells[index] = ("n", value.text)
+                    style = cell.get("s")
+                    dated = style is not None and int(style) in date_styles
+                    cells[index] = ("d" if dated else "n", value.text)
             yield cells
             elem.clear()
 
@@ -130,6 +173,10 @@ def _convert(cell: tuple[str, str] | None, dtype: T.DataType, date1904: bool):
         return None
     if kind == "s" and text == "":
         return None
+    if kind == "d" and isinstance(dtype, T.StringType):
+        return _serial_to_datetime(float(text), date1904).isoformat(sep=" ")
+    if kind == "d":
+        kind = "n"
     if isinstance(dtype, T.StringType):
         if kind == "n":
             number = float(text)
@@ -180,7 +227,7 @@ def _decode_sheet(sheet_name: str, schema: T.StructType, batch_rows: int = 50_00
                     if not parts:
                         continue
                     shared = _shared_strings(book)
-                    rows = _rows(book, parts[0], shared)
+                    rows = _rows(book, parts[0], shared, _date_styles(book))
                     header_cells = next(rows, {})
                     header = {}
                     for index, (_, text) in sorted(header_cells.items()):
@@ -207,6 +254,80 @@ def _decode_sheet(sheet_name: str, schema: T.StructType, batch_rows: int = 50_00
     return decode
 
 
+def _profile_sheet(sheet_name: str):
+    """Count the kinds of cell in each column of a sheet, per workbook file."""
+    wanted = sheet_name.lower()
+
+    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for content in batch["content"]:
+                with zipfile.ZipFile(io.BytesIO(content)) as book:
+                    sheets, _ = _sheets(book)
+                    parts = [part for name, part in sheets if name.lower() == wanted]
+                    if not parts:
+                        continue
+                    rows = _rows(book, parts[0], _shared_strings(book), _date_styles(book))
+                    header = {index: text for index, (_, text) in next(rows, {}).items()}
+                    counts = {index: [0, 0, 0, 0, 0] for index in header}
+                    for cells in rows:
+                        for index, (kind, text) in cells.items():
+                            if index not in counts or kind == "e" or (kind == "s" and text == ""):
+                                continue
+                            if kind == "s":
+                                counts[index][0] += 1
+                            elif kind == "b":
+                                counts[index][1] += 1
+                            elif kind == "d":
+                                counts[index][2] += 1
+                            elif float(text).is_integer():
+                                counts[index][3] += 1
+                            else:
+                                counts[index][4] += 1
+                    out.extend((header[i], i, *c) for i, c in counts.items())
+            yield pd.DataFrame(out, columns=PROFILE_SCHEMA.fieldNames())
+
+    return profile
+
+
+def infer_sheet_schema(spark: SparkSession, folder: str, sheet: str) -> T.StructType:
+    """Column names and types of a sheet without a declared schema.
+
+    Every file is profiled in its own task; one aggregation over the cell
+    kinds (a row per column, so its result is small) picks each column's
+    type: text anywhere makes a string; otherwise all dates make a
+    timestamp, all booleans a boolean, whole numbers a long and any
+    fraction a double.  A column with no values is a string.
+    """
+    profile = _workbook_files(spark, folder).mapInPandas(_profile_sheet(sheet), PROFILE_SCHEMA)
+    columns = (
+        profile.groupBy("column")
+        .agg(
+            F.min("position").alias("position"),
+            *[F.sum(c).alias(c) for c in ("texts", "booleans", "dates", "integers", "numbers")],
+        )
+        .orderBy("position")
+        .collect()
+    )
+    fields = []
+    for c in columns:
+        values = c["texts"] + c["booleans"] + c["dates"] + c["integers"] + c["numbers"]
+        if c["texts"] or values == 0:
+            dtype = T.StringType()
+        elif c["dates"] == values:
+            dtype = T.TimestampNTZType()
+        elif c["booleans"] == values:
+            dtype = T.BooleanType()
+        elif c["integers"] == values:
+            dtype = T.LongType()
+        elif c["integers"] + c["numbers"] == values:
+            dtype = T.DoubleType()
+        else:
+            dtype = T.StringType()
+        fields.append(T.StructField(c["column"], dtype))
+    return T.StructType(fields)
+
+
 def _list_sheets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
@@ -236,8 +357,16 @@ def list_workbook_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return _workbook_files(spark, folder).mapInPandas(_list_sheets, LISTING_SCHEMA)
 
 
-def read_workbook_sheet(spark: SparkSession, folder: str, sheet: str, schema: T.StructType) -> DataFrame:
-    """The rows of sheet ``sheet`` (matched without case) from every workbook in ``folder``, typed by ``schema``."""
+def read_workbook_sheet(spark: SparkSession, folder: str, sheet: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows of sheet ``sheet`` (matched without case) from every workbook in ``folder``.
+
+    Cells are typed by ``schema``; without one, the types are inferred
+    from the cells first (``infer_sheet_schema``).
+    """
+    if schema is None:
+        schema = infer_sheet_schema(spark, folder, sheet)
+        if not schema.fields:
+            raise WorkbookError(f"no workbook in {folder} has a sheet {sheet} with a header row")
     decoded = _workbook_files(spark, folder).mapInPandas(_decode_sheet(sheet, schema), schema)
     return decoded.select(*[F.col(f.name) for f in schema.fields])
 
@@ -245,3 +374,22 @@ def read_workbook_sheet(spark: SparkSession, folder: str, sheet: str, schema: T.
 def read_workbook_sheets(spark: SparkSession, folder: str, schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
     """Each named sheet of the workbooks in ``folder`` as a typed DataFrame, keyed by table name."""
     return {table: read_workbook_sheet(spark, folder, table, schema) for table, schema in schemas.items()}
+
+
+def read_all_workbook_sheets(
+    spark: SparkSession, folder: str, schemas: dict[str, T.StructType] | None = None
+) -> dict[str, DataFrame]:
+    """Every sheet found in the workbooks of ``folder``, keyed by its lower-cased name.
+
+    Sheets with a declared schema in ``schemas`` use it; any other sheet has
+    its types inferred; a sheet without even a header row is skipped.  Only
+    the distinct sheet names reach the driver.
+    """
+    schemas = schemas or {}
+    names = sorted(r["table_name"] for r in list_workbook_sheets(spark, folder).select("table_name").distinct().collect())
+    sheets = {}
+    for name in names:
+        schema = schemas.get(name) or infer_sheet_schema(spark, folder, name)
+        if schema.fields:
+            sheets[name] = read_workbook_sheet(spark, folder, name, schema)
+    return sheets

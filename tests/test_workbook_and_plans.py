@@ -110,3 +110,36 @@ def test_title_case_headers_match_snake_case_columns(spark, scratch):
     assert [tuple(r) for r in read_workbook_sheet(spark, folder, "Products", PRODUCTS).collect()] == [
         ("PRD-9", None, None, None, None, 6, None)
     ]
+
+
+def test_types_of_an_undeclared_sheet_are_inferred(spark, scratch):
+    # A made-up extra sheet: text, whole numbers, fractions, booleans and a date-styled number.
+    shared = ["Zone", "Outlets", "Share", "Active", "Opened"]
+    header = "".join(f'<c r="{chr(65 + i)}1" t="s"><v>{i}</v></c>' for i in range(len(shared)))
+    rows = (
+        '<row r="2"><c r="A2" t="inlineStr"><is><t>North</t></is></c><c r="B2"><v>12</v></c><c r="C2"><v>0.25</v></c>'
+        '<c r="D2" t="b"><v>1</v></c><c r="E2" s="1"><v>45658</v></c></row>'
+        '<row r="3"><c r="A3" t="inlineStr"><is><t>South</t></is></c><c r="B3"><v>7</v></c><c r="C3"><v>3</v></c>'
+        '<c r="D3" t="b"><v>0</v></c></row>'
+    )
+    folder = os.path.join(scratch, "books")
+    os.makedirs(folder)
+    path = os.path.join(folder, "zones.xlsx")
+    _write_book(path, f'<row r="1">{header}</row>{rows}', shared, "Zones")
+    with zipfile.ZipFile(path, "a") as book:
+        book.writestr(
+            "xl/styles.xml",
+            f'<styleSheet {_MAIN}><cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>',
+        )
+    from ledgerlake.sources.workbook import infer_sheet_schema, read_all_workbook_sheets
+
+    schema = infer_sheet_schema(spark, folder, "Zones")
+    assert [(f.name, f.dataType.simpleString()) for f in schema.fields] == [
+        ("Zone", "string"), ("Outlets", "bigint"), ("Share", "double"), ("Active", "boolean"), ("Opened", "timestamp_ntz")
+    ]
+    sheets = read_all_workbook_sheets(spark, folder)
+    assert set(sheets) == {"zones"}  # the empty Notes sheet has no header and is skipped
+    got = sorted(map(tuple, sheets["zones"].collect()), key=repr)
+    assert got == sorted(
+        [("North", 12, 0.25, True, dt.datetime(2025, 1, 1)), ("South", 7, 3.0, False, None)], key=repr
+    )
