@@ -304,6 +304,20 @@ class Warehouse:
         spec = {"bucket_key": layout["bucket_key"], "buckets": layout["buckets"], "replaces": sorted(buckets), "unique_key": unique_key}
         return self.write_commit(layer, name, df, "patch", (), spec)
 
+    def compact(self, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> Commit:
+        """Rewrite the live rows of a table as one new base, keeping its bucketing.
+
+        After many appends or merges a table is spread over many commits and
+        small files; compaction reads it once and writes it back as one
+        version, switching readers only when that version is complete.
+        """
+        from ledgerlake.session import reliable_checkpoint
+
+        layout = {k: v for k, v in self.layout(layer, name).items() if k in ("bucket_key", "buckets")}
+        if self.is_unique(layer, name):
+            layout["unique_key"] = True
+        return self.replace(layer, name, reliable_checkpoint(self.read(layer, name)), partition_by, layout)
+
     def tables(self, layer: str) -> list[str]:
         """Names of the tables of ``layer`` that have a committed load."""
         fs, folder = _hadoop_path(self.spark, f"{self.root}/{layer}")

@@ -153,3 +153,17 @@ def test_a_new_session_finds_the_stored_tables(spark, scratch, sf_small):
         "WHERE year = 2025 GROUP BY product_name ORDER BY total_revenue DESC NULLS LAST, product_name LIMIT 5"
     ).collect()
     assert len(top) == 5
+
+
+def test_compaction_keeps_rows_and_bucketing(spark, scratch, sf_small):
+    warehouse = Warehouse(spark, scratch)
+    load.load_create(warehouse, "transactions", read_sheet(spark, sf_small, "transactions"))
+    load.upsert(warehouse, "transactions", read_sheet(spark, sf_small, "transaction_updates"))
+    load.load_incremental(warehouse, "transactions", read_sheet(spark, sf_small, "transaction_updates"))
+    before = warehouse.read("raw", "transactions").collect()
+    assert len(warehouse.live_commits("raw", "transactions")) > 1
+    warehouse.compact("raw", "transactions")
+    assert len(warehouse.live_commits("raw", "transactions")) == 1
+    assert warehouse.layout("raw", "transactions")["bucket_key"] == "transaction_id"
+    after = warehouse.read("raw", "transactions").collect()
+    assert sorted(map(tuple, before), key=repr) == sorted(map(tuple, after), key=repr)
