@@ -17,6 +17,9 @@ Existence is decided from storage, never from a session catalog, so a new
 session sees the tables that earlier runs committed.  Published tables are
 also registered as temporary views under their public names.
 
+Each table has one writer at a time (as with one scheduled run per job);
+readers may run concurrently and always see complete commits.
+
 Folder listing and marker checks use the Hadoop FileSystem of the session,
 so the same code works on local disks, HDFS and object stores.
 """
