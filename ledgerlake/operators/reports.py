@@ -513,8 +513,11 @@ def salesperson_monthly_actuals(transactions: DataFrame) -> DataFrame:
     )
 
 
-def target_actual_reconciliation(targets: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each target record's reported actual beside the revenue its transactions show."""
+def target_actual_reconciliation(targets: DataFrame, transactions: DataFrame, with_region: bool = False) -> DataFrame:
+    """Each target record's reported actual beside the revenue its transactions show.
+
+    With ``with_region`` the record's region is kept as ``__region``.
+    """
     actuals = salesperson_monthly_actuals(transactions).select(
         F.col("salesperson_id").alias("a_id"),
         F.col("year").cast("long").alias("a_year"),
@@ -538,6 +541,7 @@ def target_actual_reconciliation(targets: DataFrame, transactions: DataFrame) ->
         "actual_revenue_ngn",
         transaction_revenue.alias("transaction_revenue_ngn"),
         (F.col("actual_revenue_ngn") - transaction_revenue).cast(TOTAL).alias("difference_ngn"),
+        *([F.col("region").alias("__region")] if with_region else []),
     )
 
 
@@ -612,3 +616,35 @@ def distributor_monthly_retention(transactions: DataFrame) -> DataFrame:
         F.coalesce(F.col("previous_active"), F.lit(0)).cast("long").alias("previous_active"),
         rounded_ratio("retained_distributors", "previous_active").alias("retention_percent"),
     )
+
+
+def region_quarter_target_attainment(targets: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Targets, reported actuals and transaction revenue per target region and calendar quarter.
+
+    Built on ``target_actual_reconciliation`` (one row per target record, with
+    the revenue its salesperson's transactions show for that month).  Sums
+    skip missing amounts; both attainment percentages are over the summed
+    target and NULL when it is 0.
+    """
+    records = (
+        target_actual_reconciliation(targets, transactions, with_region=True)
+        .withColumnRenamed("__region", "region")
+        .withColumn("quarter", F.floor((F.col("month") - 1) / 3).cast("long") + 1)
+    )
+    grouped = records.groupBy("region", "year", "quarter").agg(
+        F.count(F.lit(1)).alias("target_records"),
+        exact_sum("target_revenue_ngn").alias("target_revenue"),
+        exact_sum("actual_revenue_ngn").alias("reported_revenue"),
+        exact_sum("transaction_revenue_ngn").alias("transaction_revenue"),
+    )
+    return grouped.select(
+        "region",
+        "year",
+        "quarter",
+        "target_records",
+        "target_revenue",
+        "reported_revenue",
+        "transaction_revenue",
+        rounded_ratio("reported_revenue", "target_revenue").alias("reported_attainment_percent"),
+        rounded_ratio("transaction_revenue", "target_revenue").alias("transaction_attainment_percent"),
+    )

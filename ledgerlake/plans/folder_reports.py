@@ -329,3 +329,9 @@ def product_price_realisation(spark: SparkSession, folder: str) -> DataFrame:
 def distributor_monthly_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Selling distributors per calendar month and how many of the previous month's sellers sold again."""
     return reports.distributor_monthly_retention(_f(spark, folder).transactions())
+
+
+def region_quarter_target_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    """Targets, reported actuals and transaction revenue per target region and calendar quarter."""
+    f = _f(spark, folder)
+    return reports.region_quarter_target_attainment(f.targets(), f.transactions())
