@@ -3,18 +3,25 @@
 A dimension is broadcast only after a bounded check proves it small:
 ``limit(bound + 1).count()`` stops reading once the bound is passed, so the
 check costs little even when the dimension is huge.  Above the bound the
-join is left to Spark's shuffle join, where adaptive execution splits a
-skewed fact key (a key account with a large share of all sales) into
-several tasks.
+join shuffles.  A key that holds a large share of the fact (one key account
+can hold a third of all sales) would then land in one task, so hot keys are
+found from a small sample and salted: their fact rows are spread over
+several salt values and their dimension rows are copied once per value.
+Adaptive execution's skew handling remains on top of this.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows up to which a dimension is broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# A key holding at least this share of the fact's rows is salted.
+HOT_KEY_SHARE = 0.02
+# Fraction of the fact read to find hot keys, and the number of salt values.
+HOT_KEY_SAMPLE = 0.01
+SALT_VALUES = 32
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -27,11 +34,48 @@ def small_or_shuffled(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE, seed: int = 17) -> list:
+    """Keys holding at least ``share`` of the rows of a sample of ``df``.
+
+    At most ``1 / share`` keys can qualify, so the list is small; it only
+    decides which keys are salted and never filters rows.
+    """
+    sample = df.select(key).sample(fraction=fraction, seed=seed).where(F.col(key).isNotNull())
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n")).first()[0] or 0
+    if total == 0:
+        return []
+    return [r[0] for r in counts.where(F.col("__n") >= share * total).select(key).collect()]
+
+
+def salted_left_join(
+    fact: DataFrame, dimension: DataFrame, fact_key: str, dim_key: str, keys: list, salts: int = SALT_VALUES, seed: int = 29
+) -> DataFrame:
+    """Left join on ``fact_key = dim_key`` with the rows of the hot ``keys`` spread over ``salts`` tasks."""
+    hot = F.col(fact_key).isin(keys)
+    salted_fact = fact.withColumn("__salt", F.when(hot, (F.rand(seed) * salts).cast("int")).otherwise(F.lit(0)))
+    copies = F.when(F.col(dim_key).isin(keys), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dimension.withColumn("__dim_salt", F.explode(copies))
+    condition = (F.col(fact_key) == F.col(dim_key)) & (F.col("__salt") == F.col("__dim_salt"))
+    return salted_fact.join(salted_dim, condition, "left").drop("__salt", "__dim_salt")
+
+
 def left_join_dimension(
     fact: DataFrame,
     dimension: DataFrame,
-    condition: Column | str | list,
+    fact_key: str,
+    dim_key: str,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_share: float = HOT_KEY_SHARE,
 ) -> DataFrame:
-    """Left-join a dimension; every fact row survives, repeated dimension keys multiply it."""
-    return fact.join(small_or_shuffled(dimension, max_broadcast_rows), condition, "left")
+    """Left-join a dimension on one key; every fact row survives, repeated dimension keys multiply it.
+
+    Broadcast when the dimension is proven small; otherwise a shuffle join,
+    salted for the keys that hold at least ``hot_share`` of the fact.
+    """
+    if has_at_most(dimension, max_broadcast_rows):
+        return fact.join(F.broadcast(dimension), F.col(fact_key) == F.col(dim_key), "left")
+    keys = hot_keys(fact, fact_key, hot_share)
+    if keys:
+        return salted_left_join(fact, dimension, fact_key, dim_key, keys)
+    return fact.join(dimension, F.col(fact_key) == F.col(dim_key), "left")

@@ -5,7 +5,7 @@ product, distributor and salesperson attributes by left joins, so nothing is
 filtered and repeated dimension ids multiply a sale.  The calendar, product
 and salesperson dimensions are bounded and get broadcast after a size check;
 the distributor dimension grows with the business, so above the bound it
-joins by shuffle, with adaptive execution splitting the skewed key accounts.
+joins by shuffle, with the hot key accounts salted over several tasks.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def mart_sales_performance(
     region is the distributor's, ``salesperson_id`` comes from the roster row
     (NULL for an unmatched id), and the unit price is the transaction's.
     """
-    fact = transactions.alias("t")
+    fact = transactions
     product_dim = products.select(
         F.col("product_id").alias("p_product_id"), "product_name", "category"
     )
@@ -69,17 +69,13 @@ def mart_sales_performance(
     calendar_dim = calendar.select(
         F.col("date").alias("c_date"), "year", "quarter", "month", "month_name"
     )
-    joined = left_join_dimension(fact, calendar_dim, F.col("t.transaction_date") == F.col("c_date"), max_broadcast_rows)
-    joined = left_join_dimension(joined, product_dim, F.col("t.product_id") == F.col("p_product_id"), max_broadcast_rows)
-    joined = left_join_dimension(
-        joined, distributor_dim, F.col("t.distributor_id") == F.col("d_distributor_id"), max_broadcast_rows
-    )
-    joined = left_join_dimension(
-        joined, salesperson_dim, F.col("t.salesperson_id") == F.col("s_salesperson_id"), max_broadcast_rows
-    )
+    joined = left_join_dimension(fact, calendar_dim, "transaction_date", "c_date", max_broadcast_rows)
+    joined = left_join_dimension(joined, product_dim, "product_id", "p_product_id", max_broadcast_rows)
+    joined = left_join_dimension(joined, distributor_dim, "distributor_id", "d_distributor_id", max_broadcast_rows)
+    joined = left_join_dimension(joined, salesperson_dim, "salesperson_id", "s_salesperson_id", max_broadcast_rows)
     return joined.select(
-        F.col("t.transaction_id").alias("transaction_id"),
-        F.col("t.transaction_date").alias("transaction_date"),
+        "transaction_id",
+        "transaction_date",
         "year",
         "quarter",
         "month",
@@ -91,15 +87,15 @@ def mart_sales_performance(
         "salesperson_name",
         F.col("s_salesperson_id").alias("salesperson_id"),
         "team",
-        F.col("t.quantity").alias("quantity"),
-        F.col("t.unit_price_ngn").alias("unit_price_ngn"),
-        F.col("t.discount_amount_ngn").alias("discount_amount_ngn"),
-        F.col("t.revenue_ngn").alias("revenue_ngn"),
-        F.col("t.cogs_ngn").alias("cogs_ngn"),
-        F.col("t.gross_profit_ngn").alias("gross_profit_ngn"),
-        F.col("t.payment_method").alias("payment_method"),
-        F.col("t.delivery_status").alias("delivery_status"),
-        F.col("t.transaction_status").alias("transaction_status"),
+        "quantity",
+        "unit_price_ngn",
+        "discount_amount_ngn",
+        "revenue_ngn",
+        "cogs_ngn",
+        "gross_profit_ngn",
+        "payment_method",
+        "delivery_status",
+        "transaction_status",
     )
 
 

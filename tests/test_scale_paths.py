@@ -44,7 +44,7 @@ def test_mart_is_the_same_when_no_dimension_may_be_broadcast(spark, sf_small):
     assert sorted(map(tuple, broadcast), key=repr) == sorted(map(tuple, shuffled_rows), key=repr)
 
 
-def test_skewed_key_is_split_by_adaptive_execution(spark):
+def test_skewed_key_is_salted_in_a_shuffle_join(spark):
     # A made-up fact where one distributor holds most rows, joined by shuffle.
     fact = spark.range(200_000).select(
         F.when(F.col("id") % 10 < 7, F.lit("HOT")).otherwise(F.concat(F.lit("D"), (F.col("id") % 5000).cast("string"))).alias("distributor_id"),
@@ -55,9 +55,21 @@ def test_skewed_key_is_split_by_adaptive_execution(spark):
     from ledgerlake.operators.joins import left_join_dimension
 
     with no_size_based_broadcast(spark):
-        joined = left_join_dimension(fact, dim, F.col("distributor_id") == F.col("d_id"), max_broadcast_rows=0)
+        joined = left_join_dimension(fact, dim, "distributor_id", "d_id", max_broadcast_rows=0)
+        assert "__salt" in _plan(joined)
         assert joined.count() == 200_000
         assert joined.where("distributor_id = 'HOT' and n = -1").count() == 140_000
+        plain = fact.join(dim, F.col("distributor_id") == F.col("d_id"), "left")
+        assert joined.exceptAll(plain).count() == 0 and plain.exceptAll(joined).count() == 0
+
+
+def test_hot_keys_are_found_from_a_sample(spark):
+    from ledgerlake.operators.joins import hot_keys
+
+    fact = spark.range(100_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("KA-1")).otherwise(F.concat(F.lit("D"), F.col("id").cast("string"))).alias("k")
+    )
+    assert hot_keys(fact, "k", share=0.02, fraction=0.05) == ["KA-1"]
 
 
 def test_stored_mart_reads_only_the_requested_year(spark, scratch, sf_small):
