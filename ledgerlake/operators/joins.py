@@ -48,34 +48,60 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: fl
     return [r[0] for r in counts.where(F.col("__n") >= share * total).select(key).collect()]
 
 
-def salted_left_join(
-    fact: DataFrame, dimension: DataFrame, fact_key: str, dim_key: str, keys: list, salts: int = SALT_VALUES, seed: int = 29
+def salted_join(
+    fact: DataFrame,
+    dimension: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    keys: list,
+    how: str = "left",
+    salts: int = SALT_VALUES,
+    seed: int = 29,
 ) -> DataFrame:
-    """Left join on ``fact_key = dim_key`` with the rows of the hot ``keys`` spread over ``salts`` tasks."""
+    """Join on ``fact_key = dim_key`` with the rows of the hot ``keys`` spread over ``salts`` tasks.
+
+    Each hot fact row gets one salt value and each hot dimension row is
+    copied for every value, so every fact row still meets all rows of its
+    key: inner, left, semi and anti joins keep their meaning.
+    """
     hot = F.col(fact_key).isin(keys)
     salted_fact = fact.withColumn("__salt", F.when(hot, (F.rand(seed) * salts).cast("int")).otherwise(F.lit(0)))
     copies = F.when(F.col(dim_key).isin(keys), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_dim = dimension.withColumn("__dim_salt", F.explode(copies))
     condition = (F.col(fact_key) == F.col(dim_key)) & (F.col("__salt") == F.col("__dim_salt"))
-    return salted_fact.join(salted_dim, condition, "left").drop("__salt", "__dim_salt")
+    joined = salted_fact.join(salted_dim, condition, how)
+    return joined.drop("__salt", "__dim_salt")
 
 
-def left_join_dimension(
+def join_dimension(
     fact: DataFrame,
     dimension: DataFrame,
     fact_key: str,
     dim_key: str,
+    how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_share: float = HOT_KEY_SHARE,
 ) -> DataFrame:
-    """Left-join a dimension on one key; every fact row survives, repeated dimension keys multiply it.
+    """Join the fact to a dimension on one key, choosing broadcast, salted or plain shuffle join.
 
     Broadcast when the dimension is proven small; otherwise a shuffle join,
     salted for the keys that hold at least ``hot_share`` of the fact.
     """
     if has_at_most(dimension, max_broadcast_rows):
-        return fact.join(F.broadcast(dimension), F.col(fact_key) == F.col(dim_key), "left")
+        return fact.join(F.broadcast(dimension), F.col(fact_key) == F.col(dim_key), how)
     keys = hot_keys(fact, fact_key, hot_share)
     if keys:
-        return salted_left_join(fact, dimension, fact_key, dim_key, keys)
-    return fact.join(dimension, F.col(fact_key) == F.col(dim_key), "left")
+        return salted_join(fact, dimension, fact_key, dim_key, keys, how)
+    return fact.join(dimension, F.col(fact_key) == F.col(dim_key), how)
+
+
+def left_join_dimension(
+    fact: DataFrame,
+    dimension: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_share: float = HOT_KEY_SHARE,
+) -> DataFrame:
+    """Left-join a dimension on one key; every fact row survives, repeated dimension keys multiply it."""
+    return join_dimension(fact, dimension, fact_key, dim_key, "left", max_broadcast_rows, hot_share)

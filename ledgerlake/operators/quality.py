@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.columns import TOTAL, exact_sum, rounded_ratio, trim_spaces
-from ledgerlake.operators.joins import small_or_shuffled
+from ledgerlake.operators.joins import join_dimension, small_or_shuffled
 
 # --- the five declared data tests ------------------------------------------
 
@@ -41,15 +41,11 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
 
     The parent keys are reduced to distinct values first; the anti-join then
     broadcasts them when they are proven small and otherwise shuffles, with
-    adaptive execution splitting skewed child keys.
+    hot child keys salted.
     """
     keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("__parent_key")).distinct()
-    keys = small_or_shuffled(keys)
-    return (
-        child.where(F.col(column).isNotNull())
-        .join(keys, F.col(column) == F.col("__parent_key"), "left_anti")
-        .select(*report)
-    )
+    orphans = join_dimension(child.where(F.col(column).isNotNull()), keys, column, "__parent_key", "left_anti")
+    return orphans.select(*report)
 
 
 def check_transaction_id_not_null(transactions: DataFrame) -> DataFrame:
@@ -288,18 +284,18 @@ def quarantine_reasons(
 
     Each lookup is a left join to the distinct ids of a staged dimension,
     so no raw row is multiplied; small dimensions are broadcast after a size
-    check.
+    check and hot keys of large ones are salted.
     """
 
-    def flag(df: DataFrame, dim: DataFrame, key: Column, dim_key: str, name: str) -> DataFrame:
-        ids = small_or_shuffled(dim.where(F.col(dim_key).isNotNull()).select(F.col(dim_key).alias(name)).distinct())
-        return df.join(ids, key == F.col(name), "left")
+    def flag(df: DataFrame, dim: DataFrame, key: str, dim_key: str, name: str) -> DataFrame:
+        ids = dim.where(F.col(dim_key).isNotNull()).select(F.col(dim_key).alias(name)).distinct()
+        return join_dimension(df, ids, key, name, "left")
 
-    flagged = raw
-    flagged = flag(flagged, calendar, F.to_date(F.col("transaction_date")), "date", "__cal")
-    flagged = flag(flagged, products, F.col("product_id"), "product_id", "__prod")
-    flagged = flag(flagged, distributors, F.col("distributor_id"), "distributor_id", "__dist")
-    flagged = flag(flagged, salespersons, F.col("salesperson_id"), "salesperson_id", "__sp")
+    flagged = raw.withColumn("__day", F.to_date(F.col("transaction_date")))
+    flagged = flag(flagged, calendar, "__day", "date", "__cal")
+    flagged = flag(flagged, products, "product_id", "product_id", "__prod")
+    flagged = flag(flagged, distributors, "distributor_id", "distributor_id", "__dist")
+    flagged = flag(flagged, salespersons, "salesperson_id", "salesperson_id", "__sp")
     reason = (
         F.when(F.col("transaction_id").isNull(), "missing_id")
         .when(F.col("__cal").isNull(), "outside_calendar")

@@ -111,3 +111,25 @@ def test_command_line_runs_the_job_and_a_report(spark, scratch, sf_small):
     output = os.path.join(scratch, "top")
     assert main(["report", "top_products_by_year", "--warehouse", warehouse, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 5
+
+
+def test_salted_anti_join_finds_the_same_orphans(spark):
+    from ledgerlake.operators.quality import check_relationships
+
+    # Made-up child rows: one key holds a third of them, a few keys have no parent.
+    child = spark.range(30_000).select(
+        F.col("id").cast("string").alias("row_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("KA")).otherwise(F.concat(F.lit("D"), (F.col("id") % 700).cast("string"))).alias("k"),
+    )
+    parent = spark.range(650).select(F.concat(F.lit("D"), F.col("id").cast("string")).alias("k")).unionByName(
+        spark.range(1).select(F.lit("KA").alias("k"))
+    )
+    with no_size_based_broadcast(spark):
+        from ledgerlake.operators.joins import join_dimension
+
+        parent_keys = parent.withColumnRenamed("k", "pk")
+        orphans = join_dimension(child, parent_keys, "k", "pk", "left_anti", max_broadcast_rows=0)
+        assert "__salt" in _plan(orphans)
+        expected = child.join(parent_keys, F.col("k") == F.col("pk"), "left_anti")
+        assert orphans.exceptAll(expected).count() == 0 and expected.exceptAll(orphans).count() == 0
+        assert check_relationships(child, "k", parent, "k", ["row_id", "k"]).count() == expected.count()
