@@ -276,8 +276,11 @@ def distributor_rank_in_region(sales: DataFrame) -> DataFrame:
     (``running_totals``) and a name's rank is one plus the number of names on
     strictly higher levels.
     """
-    names = sales.groupBy("region", "distributor_name").agg(
-        F.count(F.lit(1)).alias("transactions"), exact_sum("revenue_ngn").alias("total_revenue")
+    # One row per name: materialised once so the sales lines are read once.
+    names = reliable_checkpoint(
+        sales.groupBy("region", "distributor_name").agg(
+            F.count(F.lit(1)).alias("transactions"), exact_sum("revenue_ngn").alias("total_revenue")
+        )
     )
     levels = names.groupBy("region", "total_revenue").agg(F.count(F.lit(1)).alias("names_on_level"))
     levels = running_totals(
