@@ -58,6 +58,14 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
+# The texts pandas reads as missing by default (its documented ``na_values``),
+# for callers who want cells holding them to load as NULL.
+PANDAS_MISSING_TEXTS = frozenset(
+    ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+)
+
+
 class WorkbookError(ValueError):
     """A workbook or sheet does not match what the reader was asked for."""
 
@@ -165,13 +173,13 @@ def _serial_to_datetime(serial: float, date1904: bool) -> dt.datetime:
     return (_EPOCH_1904 if date1904 else _EPOCH_1900) + dt.timedelta(milliseconds=millis)
 
 
-def _convert(cell: tuple[str, str] | None, dtype: T.DataType, date1904: bool):
+def _convert(cell: tuple[str, str] | None, dtype: T.DataType, date1904: bool, missing: frozenset = frozenset()):
     if cell is None:
         return None
     kind, text = cell
     if kind == "e":
         return None
-    if kind == "s" and text == "":
+    if kind == "s" and (text == "" or text in missing):
         return None
     if kind == "d" and isinstance(dtype, T.StringType):
         return _serial_to_datetime(float(text), date1904).isoformat(sep=" ")
@@ -215,7 +223,7 @@ def _typed_frame(records: list[list], schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame(columns)
 
 
-def _decode_sheet(sheet_name: str, schema: T.StructType, batch_rows: int = 50_000):
+def _decode_sheet(sheet_name: str, schema: T.StructType, missing: frozenset = frozenset(), batch_rows: int = 50_000):
     wanted = sheet_name.lower()
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -243,7 +251,7 @@ def _decode_sheet(sheet_name: str, schema: T.StructType, batch_rows: int = 50_00
                         if not cells:
                             continue
                         records.append(
-                            [_convert(cells.get(p), f.dataType, date1904) for p, f in zip(positions, schema.fields)]
+                            [_convert(cells.get(p), f.dataType, date1904, missing) for p, f in zip(positions, schema.fields)]
                         )
                         if len(records) >= batch_rows:
                             yield _typed_frame(records, schema)
@@ -357,17 +365,25 @@ def list_workbook_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return _workbook_files(spark, folder).mapInPandas(_list_sheets, LISTING_SCHEMA)
 
 
-def read_workbook_sheet(spark: SparkSession, folder: str, sheet: str, schema: T.StructType | None = None) -> DataFrame:
+def read_workbook_sheet(
+    spark: SparkSession,
+    folder: str,
+    sheet: str,
+    schema: T.StructType | None = None,
+    missing_texts: frozenset = frozenset(),
+) -> DataFrame:
     """The rows of sheet ``sheet`` (matched without case) from every workbook in ``folder``.
 
     Cells are typed by ``schema``; without one, the types are inferred
-    from the cells first (``infer_sheet_schema``).
+    from the cells first (``infer_sheet_schema``).  Empty cells are NULL, and
+    so are text cells equal to one of ``missing_texts`` (for example
+    ``PANDAS_MISSING_TEXTS``); by default every other text is kept as is.
     """
     if schema is None:
         schema = infer_sheet_schema(spark, folder, sheet)
         if not schema.fields:
             raise WorkbookError(f"no workbook in {folder} has a sheet {sheet} with a header row")
-    decoded = _workbook_files(spark, folder).mapInPandas(_decode_sheet(sheet, schema), schema)
+    decoded = _workbook_files(spark, folder).mapInPandas(_decode_sheet(sheet, schema, frozenset(missing_texts)), schema)
     return decoded.select(*[F.col(f.name) for f in schema.fields])
 
 

@@ -143,3 +143,16 @@ def test_types_of_an_undeclared_sheet_are_inferred(spark, scratch):
     assert got == sorted(
         [("North", 12, 0.25, True, dt.datetime(2025, 1, 1)), ("South", 7, 3.0, False, None)], key=repr
     )
+
+
+def test_missing_value_texts_are_null_only_when_asked(spark, scratch):
+    from ledgerlake.sources.workbook import PANDAS_MISSING_TEXTS
+
+    shared = PRODUCTS.fieldNames()
+    header = "".join(f'<c r="{chr(65 + i)}1" t="s"><v>{i}</v></c>' for i in range(len(shared)))
+    row = '<c r="A2" t="inlineStr"><is><t>PRD-7</t></is></c><c r="B2" t="inlineStr"><is><t>N/A</t></is></c>'
+    folder = os.path.join(scratch, "books")
+    os.makedirs(folder)
+    _write_book(os.path.join(folder, "e.xlsx"), f'<row r="1">{header}</row><row r="2">{row}</row>', shared)
+    assert read_workbook_sheet(spark, folder, "Products", PRODUCTS).first()["product_name"] == "N/A"
+    assert read_workbook_sheet(spark, folder, "Products", PRODUCTS, PANDAS_MISSING_TEXTS).first()["product_name"] is None
