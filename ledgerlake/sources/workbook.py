@@ -223,7 +223,7 @@ def _typed_frame(records: list[list], schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame(columns)
 
 
-def _decode_sheet(sheet_name: str, schema: T.StructType, missing: frozenset = frozenset(), batch_rows: int = 50_000):
+def _decode_sheet(sheet_name: str, schema: T.StructType, missing_texts: frozenset = frozenset(), batch_rows: int = 50_000):
     wanted = sheet_name.lower()
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -251,7 +251,7 @@ def _decode_sheet(sheet_name: str, schema: T.StructType, missing: frozenset = fr
                         if not cells:
                             continue
                         records.append(
-                            [_convert(cells.get(p), f.dataType, date1904, missing) for p, f in zip(positions, schema.fields)]
+                            [_convert(cells.get(p), f.dataType, date1904, missing_texts) for p, f in zip(positions, schema.fields)]
                         )
                         if len(records) >= batch_rows:
                             yield _typed_frame(records, schema)
