@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import marts
 from ledgerlake.plans import load, pipeline
 from ledgerlake.plans.warehouse import Warehouse, scratch_folder
 from ledgerlake.schemas import FACT_TABLE, WORKBOOK_TABLES
@@ -132,3 +133,35 @@ def jdbc_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     products = stg_products(read_sheet(spark, folder, "products"))
     back = round_trip(products, url, "STG_PRODUCTS", "pack_size", 4, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in products.schema.fields])
+
+
+def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = new_warehouse(spark)
+    for name, sheet in sheets_from_folder(spark, folder).items():
+        load.load_sheet(warehouse, name, sheet)
+    return warehouse
+
+
+def stg_transactions_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the fact sheet and publish it as the ``stg_transactions`` view, read through that view.
+
+    The view is evaluated on each read, so it always reflects the stored
+    raw table.
+    """
+    warehouse = _loaded_warehouse(spark, folder)
+    pipeline.publish_staging_views(warehouse)
+    return spark.table("stg_transactions")
+
+
+def mart_sales_performance_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sheets, rebuild the sales mart in full as a stored version, and read it back."""
+    warehouse = _loaded_warehouse(spark, folder)
+    return pipeline.publish_sales_mart(warehouse, pipeline.publish_staging_views(warehouse))
+
+
+def mart_distributor_summary_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the sales mart, rebuild the distributor summary in full from the stored mart, read it back."""
+    warehouse = _loaded_warehouse(spark, folder)
+    pipeline.publish_sales_mart(warehouse, pipeline.publish_staging_views(warehouse))
+    summary = marts.mart_distributor_summary(warehouse.read(pipeline.MART, pipeline.SALES_MART))
+    return warehouse.publish(pipeline.SUMMARY_MART, summary)
