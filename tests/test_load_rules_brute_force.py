@@ -67,3 +67,44 @@ def test_upsert_rows_match_brute_force(spark, seed):
     stored, incoming = _random_rows(rng, 10), _random_rows(rng, 7)
     got = upsert_rows(spark.createDataFrame(stored, SCHEMA), spark.createDataFrame(incoming, SCHEMA)).collect()
     assert sorted(map(tuple, got), key=repr) == brute_upsert(stored, incoming)
+
+
+def test_quarantine_takes_the_first_reason(spark):
+    import datetime as dt
+
+    from ledgerlake.operators import staging
+    from ledgerlake.operators.quality import quarantine_reasons
+    from ledgerlake.schemas import DATE_TABLE, DISTRIBUTORS, PRODUCTS, SALESPERSONS, TRANSACTIONS
+
+    day = dt.datetime(2025, 3, 1)
+    calendar = spark.createDataFrame([(day, 2025, 1, 3, "March", 9, "Saturday", True, False)], DATE_TABLE)
+    products = spark.createDataFrame([("P1", "Tea", "Drinks", 1.0, 0.5, 1, True)], PRODUCTS)
+    distributors = spark.createDataFrame([("D1", "Alpha", "North", None, None, None, True)], DISTRIBUTORS)
+    salespersons = spark.createDataFrame([("S1", "Ada", "North", "Team 1", None, None)], SALESPERSONS)
+
+    def tx(tid, when, product, distributor, salesperson, revenue):
+        row = dict.fromkeys(TRANSACTIONS.fieldNames())
+        row.update(transaction_id=tid, transaction_date=when, product_id=product, distributor_id=distributor,
+                   salesperson_id=salesperson, revenue_ngn=revenue)
+        return tuple(row[c] for c in TRANSACTIONS.fieldNames())
+
+    rows = [
+        (tx(None, None, None, "DX", None, None), "missing_id"),
+        (tx("A", None, "P1", "D1", "S1", 1.0), "outside_calendar"),
+        (tx("B", dt.datetime(2026, 1, 1), "P1", "D1", "S1", 1.0), "outside_calendar"),
+        (tx("C", day, "PX", "DX", None, None), "unknown_product"),
+        (tx("D", day, None, "D1", "S1", 1.0), "unknown_product"),
+        (tx("E", day + dt.timedelta(hours=5), "P1", "DX", "S1", 1.0), "unknown_distributor"),
+        (tx("F", day, "P1", None, None, 1.0), "unknown_salesperson"),
+        (tx("G", day, "P1", "d1", "S1", 1.0), "unknown_distributor"),
+        (tx("H", day, "P1", "D1", "SX", None), "unknown_salesperson"),
+        (tx("I", day, "P1", "D1", "S1", None), "missing_amounts"),
+        (tx("J", day, "P1", None, "S1", 2.0), None),
+        (tx("K", day, "P1", "D1", "S1", 2.0), None),
+    ]
+    raw = spark.createDataFrame([r for r, _ in rows], TRANSACTIONS)
+    got = quarantine_reasons(
+        raw, staging.stg_date(calendar), staging.stg_products(products),
+        staging.stg_distributors(distributors), staging.stg_salespersons(salespersons),
+    ).select("transaction_id", "reason").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(r[0], reason) for r, reason in rows], key=repr)
