@@ -360,6 +360,59 @@ def _workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.repartition(wanted, "path") if files.rdd.getNumPartitions() < wanted else files
 
 
+HEADER_SCHEMA = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("sheet", T.StringType()),
+        T.StructField("headers", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def _sheet_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for path, content in zip(batch["path"], batch["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as book:
+                sheets, _ = _sheets(book)
+                shared = _shared_strings(book)
+                for name, part in sheets:
+                    first = next(_rows(book, part, shared), {})
+                    out.append((path, name, [text for _, (_, text) in sorted(first.items())]))
+        yield pd.DataFrame(out, columns=["file", "sheet", "headers"])
+
+
+def check_workbook_headers(spark: SparkSession, folder: str, schemas: dict[str, T.StructType]) -> DataFrame:
+    """Per workbook file and declared sheet: the declared columns it lacks and the extra headers it has.
+
+    Headers match exactly or in snake case, as when the sheet is read.  A
+    file whose ``missing_columns`` is not empty would fail the load, so this
+    finds it first.  Sheets without a declared schema are not listed.
+    """
+    declared = spark.createDataFrame(
+        [(table, schema.fieldNames()) for table, schema in schemas.items()], "table_name string, declared array<string>"
+    )
+    headers = _workbook_files(spark, folder).mapInPandas(_sheet_headers, HEADER_SCHEMA)
+    headers = headers.withColumn("table_name", F.lower("sheet")).withColumn(
+        "names",
+        F.transform(
+            "headers", lambda h: F.trim(F.regexp_replace(F.lower(F.trim(h)), "[^0-9a-z]+", "_"), F.lit("_"))
+        ),
+    )
+    joined = headers.join(F.broadcast(declared), "table_name", "inner")
+    return joined.select(
+        "file",
+        "sheet",
+        "table_name",
+        F.array_except("declared", F.array_union("headers", "names")).alias("missing_columns"),
+        F.filter(
+            "headers",
+            lambda h: ~F.array_contains(F.col("declared"), h)
+            & ~F.array_contains(F.col("declared"), F.trim(F.regexp_replace(F.lower(F.trim(h)), "[^0-9a-z]+", "_"), F.lit("_"))),
+        ).alias("extra_columns"),
+    )
+
+
 def list_workbook_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Every sheet of every workbook in ``folder``: file, sheet name, and lower-cased table name."""
     return _workbook_files(spark, folder).mapInPandas(_list_sheets, LISTING_SCHEMA)
