@@ -17,6 +17,7 @@ def _ts(text: str) -> dt.datetime:
 
 
 def _tx(tid, day, product, distributor, salesperson, revenue, profit, status):
+    """A made-up transaction row of the hand-built workbook."""
     row = dict.fromkeys(TRANSACTIONS.fieldNames())
     row.update(
         transaction_id=tid,

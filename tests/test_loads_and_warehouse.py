@@ -17,6 +17,7 @@ COLUMNS = TRANSACTIONS.fieldNames()
 
 
 def _row(tid, status="Completed", revenue=10.0, notes=None):
+    """A made-up transaction row for these tests."""
     values = dict.fromkeys(COLUMNS)
     values.update(transaction_id=tid, transaction_date=dt.datetime(2025, 1, 2), revenue_ngn=revenue,
                   transaction_status=status, notes=notes)

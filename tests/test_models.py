@@ -10,6 +10,7 @@ from ledgerlake.sources.tables import SheetFolder
 
 
 def test_trend_forecast_matches_least_squares(spark):
+    # Made-up monthly series with a known trend and noise.
     rng = np.random.default_rng(3)
     rows, expected = [], {}
     for series in ("a", "b", "c"):
