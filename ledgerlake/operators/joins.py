@@ -81,15 +81,18 @@ def join_dimension(
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_share: float = HOT_KEY_SHARE,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join the fact to a dimension on one key, choosing broadcast, salted or plain shuffle join.
 
     Broadcast when the dimension is proven small; otherwise a shuffle join,
-    salted for the keys that hold at least ``hot_share`` of the fact.
+    salted for the keys that hold at least ``hot_share`` of the fact.  Hot
+    keys are looked for in ``key_source`` (a cheaper DataFrame with the
+    same key column, such as the fact before earlier joins) when given.
     """
     if has_at_most(dimension, max_broadcast_rows):
         return fact.join(F.broadcast(dimension), F.col(fact_key) == F.col(dim_key), how)
-    keys = hot_keys(fact, fact_key, hot_share)
+    keys = hot_keys(key_source if key_source is not None else fact, fact_key, hot_share)
     if keys:
         return salted_join(fact, dimension, fact_key, dim_key, keys, how)
     return fact.join(dimension, F.col(fact_key) == F.col(dim_key), how)
@@ -102,6 +105,7 @@ def left_join_dimension(
     dim_key: str,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_share: float = HOT_KEY_SHARE,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a dimension on one key; every fact row survives, repeated dimension keys multiply it."""
-    return join_dimension(fact, dimension, fact_key, dim_key, "left", max_broadcast_rows, hot_share)
+    return join_dimension(fact, dimension, fact_key, dim_key, "left", max_broadcast_rows, hot_share, key_source)

@@ -69,10 +69,15 @@ def mart_sales_performance(
     calendar_dim = calendar.select(
         F.col("date").alias("c_date"), "year", "quarter", "month", "month_name"
     )
-    joined = left_join_dimension(fact, calendar_dim, "transaction_date", "c_date", max_broadcast_rows)
-    joined = left_join_dimension(joined, product_dim, "product_id", "p_product_id", max_broadcast_rows)
-    joined = left_join_dimension(joined, distributor_dim, "distributor_id", "d_distributor_id", max_broadcast_rows)
-    joined = left_join_dimension(joined, salesperson_dim, "salesperson_id", "s_salesperson_id", max_broadcast_rows)
+    # Hot keys, if a dimension is too large to broadcast, are looked for in the
+    # staged fact itself rather than after the earlier joins.
+    def join(left: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
+        return left_join_dimension(left, dim, key, dim_key, max_broadcast_rows, key_source=fact)
+
+    joined = join(fact, calendar_dim, "transaction_date", "c_date")
+    joined = join(joined, product_dim, "product_id", "p_product_id")
+    joined = join(joined, distributor_dim, "distributor_id", "d_distributor_id")
+    joined = join(joined, salesperson_dim, "salesperson_id", "s_salesperson_id")
     return joined.select(
         "transaction_id",
         "transaction_date",
