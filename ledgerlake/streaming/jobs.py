@@ -44,6 +44,11 @@ def _prefer_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(_STATE_STORE_KEY, _ROCKSDB_STATE_STORE)
 
 
+def _trigger(writer, available_now: bool):
+    """Run continuously, or (``available_now``) process what has arrived and stop."""
+    return writer.trigger(availableNow=True) if available_now else writer
+
+
 def transaction_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Raw transaction files in ``source_dir`` as a stream, with the declared schema."""
     return (
@@ -54,18 +59,23 @@ def transaction_stream(spark: SparkSession, source_dir: str, max_files_per_trigg
 
 
 def start_transaction_ingest(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = False,
 ) -> StreamingQuery:
-    """Store every arriving transaction id once; rows without an id are not stored."""
+    """Store every arriving transaction id once; rows without an id are not stored.
+
+    With ``available_now`` the query ingests the files present now and
+    stops, so a scheduled run picks up where the previous one ended.
+    """
     _prefer_rocksdb(spark)
     stream = transaction_stream(spark, source_dir, max_files_per_trigger)
     unique = stream.where(F.col("transaction_id").isNotNull()).dropDuplicates(["transaction_id"])
-    return (
-        unique.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .start(table_dir)
-    )
+    writer = unique.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
+    return _trigger(writer, available_now).start(table_dir)
 
 
 def daily_revenue_updates(stream: DataFrame) -> DataFrame:
@@ -82,6 +92,7 @@ def start_daily_revenue(
     checkpoint_dir: str,
     table: str = "daily_revenue",
     max_files_per_trigger: int = 1,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Maintain the daily revenue table in ``warehouse`` while transactions stream in."""
 
@@ -97,28 +108,29 @@ def start_daily_revenue(
             warehouse.create("stream", table, batch)
 
     updates = daily_revenue_updates(transaction_stream(spark, source_dir, max_files_per_trigger))
-    return (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(merge)
-        .start()
-    )
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
+    return _trigger(writer, available_now).start()
 
 
 def start_updates_merge(
-    spark: SparkSession, source_dir: str, warehouse: Warehouse, checkpoint_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Merge each micro-batch of a later transactions sheet into the stored fact table."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(warehouse, FACT_TABLE, batch)
 
-    return (
+    writer = (
         transaction_stream(spark, source_dir, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(merge)
-        .start()
     )
+    return _trigger(writer, available_now).start()
 
 
 def windowed_region_revenue(stream: DataFrame, distributors_raw: DataFrame, lateness: str = "2 days", window: str = "1 hour") -> DataFrame:
