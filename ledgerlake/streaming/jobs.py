@@ -167,15 +167,12 @@ def start_windowed_region_revenue(
     checkpoint_dir: str,
     lateness: str = "2 days",
     max_files_per_trigger: int = 1,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Write closed hourly windows per region to a Parquet table as the watermark passes them."""
     result = windowed_region_revenue(transaction_stream(spark, source_dir, max_files_per_trigger), distributors_raw, lateness)
-    return (
-        result.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .start(table_dir)
-    )
+    writer = result.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
+    return _trigger(writer, available_now).start(table_dir)
 
 
 def run_until_idle(query: StreamingQuery) -> None:
