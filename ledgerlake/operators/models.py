@@ -56,15 +56,18 @@ def distributor_kmeans_segments(transactions: DataFrame, distributors: DataFrame
     )
 
 
-def trend_forecast(history: DataFrame, keys: list[str], value: str, horizon: int = 3) -> DataFrame:
+def trend_forecast(history: DataFrame, keys: list[str], value: str, horizon: int = 3, seasonal: bool = True) -> DataFrame:
     """Least-squares linear trend per group of a monthly series, projected ``horizon`` months ahead.
 
     ``history`` has ``keys``, ``year``, ``month`` and ``value``.  The slope and
     intercept come from five grouped sums, so any number of series is fitted
-    in one aggregation; forecasts are floored at zero.
+    in one aggregation.  With ``seasonal``, a forecast month whose month a
+    year earlier has a value is scaled by that value over the trend's value
+    then (a seasonal index); forecasts are floored at zero.
     """
     t = F.col("year") * 12 + F.col("month") - 1
-    sums = history.select(*keys, t.cast("double").alias("t"), F.col(value).cast("double").alias("y")).groupBy(*keys).agg(
+    points = history.select(*keys, t.cast("double").alias("t"), F.col(value).cast("double").alias("y"))
+    sums = points.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("t").alias("st"),
         F.sum("y").alias("sy"),
@@ -75,13 +78,29 @@ def trend_forecast(history: DataFrame, keys: list[str], value: str, horizon: int
     denominator = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denominator != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denominator).otherwise(0.0)
     fitted = sums.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
-    ahead = fitted.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    future_t = F.col("last_t") + F.col("h")
+    ahead = fitted.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
+        "future_t", F.col("last_t") + F.col("h")
+    )
+    trend = F.col("intercept") + F.col("slope") * F.col("future_t")
+    forecast = trend
+    if seasonal:
+        year_before = points.select(
+            *[F.col(k).alias(f"__ly_{i}") for i, k in enumerate(keys)],
+            (F.col("t") + 12).alias("__ly_t"),
+            F.col("y").alias("__ly_y"),
+        )
+        condition = F.col("future_t") == F.col("__ly_t")
+        for i, k in enumerate(keys):
+            condition = condition & F.col(k).eqNullSafe(F.col(f"__ly_{i}"))
+        ahead = ahead.join(year_before, condition, "left")
+        trend_then = F.col("intercept") + F.col("slope") * (F.col("future_t") - 12)
+        index = F.when(F.col("__ly_y").isNotNull() & (trend_then > 0), F.col("__ly_y") / trend_then).otherwise(1.0)
+        forecast = trend * index
     return ahead.select(
         *keys,
-        F.floor(future_t / 12).cast("long").alias("year"),
-        (future_t % 12 + 1).cast("long").alias("month"),
-        F.greatest(F.col("intercept") + F.col("slope") * future_t, F.lit(0.0)).alias(f"forecast_{value}"),
+        F.floor(F.col("future_t") / 12).cast("long").alias("year"),
+        (F.col("future_t") % 12 + 1).cast("long").alias("month"),
+        F.greatest(forecast, F.lit(0.0)).alias(f"forecast_{value}"),
         F.col("n").alias("history_months"),
     )
 

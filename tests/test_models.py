@@ -22,7 +22,7 @@ def test_trend_forecast_matches_least_squares(spark):
         last = 2024 * 12 + max(months)
         expected[series] = [max(0.0, intercept + slope * (last + h)) for h in (1, 2, 3)]
     history = spark.createDataFrame(rows, "series string, year long, month long, revenue double")
-    got = trend_forecast(history, ["series"], "revenue", horizon=3).orderBy("series", "year", "month").collect()
+    got = trend_forecast(history, ["series"], "revenue", horizon=3, seasonal=False).orderBy("series", "year", "month").collect()
     for series, values in expected.items():
         mine = [r["forecast_revenue"] for r in got if r["series"] == series]
         assert np.allclose(mine, values, rtol=1e-6)
@@ -36,3 +36,24 @@ def test_kmeans_assigns_every_selling_distributor_once(spark, sf_small):
     assert segments.select("distributor_id").distinct().count() == sellers
     assert segments.where((F.col("segment") < 0) | (F.col("segment") >= 4)).count() == 0
     assert segments.select("segment").distinct().count() > 1
+
+
+def test_seasonal_index_beats_plain_trend_on_held_out_months(spark):
+    # Made-up seasonal series: a trend times a yearly cycle, with noise.
+    rng = np.random.default_rng(11)
+    rows, actual = [], {}
+    for series in range(12):
+        base, growth = 1000 + 100 * series, 5 + series
+        for m in range(27):
+            value = (base + growth * m) * (1 + 0.4 * np.sin(2 * np.pi * m / 12)) * (1 + rng.normal(0, 0.03))
+            if m < 24:
+                rows.append((str(series), 2024 + m // 12, m % 12 + 1, float(value)))
+            else:
+                actual[(str(series), 2024 + m // 12, m % 12 + 1)] = value
+    history = spark.createDataFrame(rows, "series string, year long, month long, revenue double")
+
+    def error(seasonal):
+        got = trend_forecast(history, ["series"], "revenue", horizon=3, seasonal=seasonal).collect()
+        return np.mean([abs(r["forecast_revenue"] - actual[(r["series"], r["year"], r["month"])]) / actual[(r["series"], r["year"], r["month"])] for r in got])
+
+    assert error(True) < 0.75 * error(False)
