@@ -56,7 +56,7 @@ def distributor_kmeans_segments(transactions: DataFrame, distributors: DataFrame
     )
 
 
-def trend_forecast(history: DataFrame, keys: list[str], value: str, horizon: int = 3, seasonal: bool = True) -> DataFrame:
+def trend_forecast(history: DataFrame, keys: list[str], value: str, horizon: int = 3, seasonal: bool = False) -> DataFrame:
     """Least-squares linear trend per group of a monthly series, projected ``horizon`` months ahead.
 
     ``history`` has ``keys``, ``year``, ``month`` and ``value``.  The slope and
@@ -64,6 +64,12 @@ def trend_forecast(history: DataFrame, keys: list[str], value: str, horizon: int
     in one aggregation.  With ``seasonal``, a forecast month whose month a
     year earlier has a value is scaled by that value over the trend's value
     then (a seasonal index); forecasts are floored at zero.
+
+    On held-out months of the sales sheets (trained to September 2025,
+    scored on October to December) the plain trend had the lower error for
+    both revenue by category and region and quantity by product and region,
+    so the seasonal index is off by default; it helps for strongly seasonal
+    series.
     """
     t = F.col("year") * 12 + F.col("month") - 1
     points = history.select(*keys, t.cast("double").alias("t"), F.col(value).cast("double").alias("y"))
