@@ -133,3 +133,18 @@ def test_salted_anti_join_finds_the_same_orphans(spark):
         expected = child.join(parent_keys, F.col("k") == F.col("pk"), "left_anti")
         assert orphans.exceptAll(expected).count() == 0 and expected.exceptAll(orphans).count() == 0
         assert check_relationships(child, "k", parent, "k", ["row_id", "k"]).count() == expected.count()
+
+
+def test_no_report_plans_a_cross_join(spark, sf_small):
+    import inspect
+
+    from ledgerlake.plans import folder_reports
+
+    names = [
+        n for n, f in vars(folder_reports).items()
+        if inspect.isfunction(f) and f.__module__ == folder_reports.__name__ and not n.startswith("_")
+    ]
+    assert len(names) > 50
+    for name in names:
+        plan = _plan(getattr(folder_reports, name)(spark, sf_small))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
