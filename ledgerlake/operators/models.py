@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -31,8 +31,18 @@ def distributor_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def distributor_kmeans_segments(transactions: DataFrame, distributors: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """k-means segment of each selling distributor on scaled revenue, frequency, basket and returns."""
+def distributor_kmeans_segments(
+    transactions: DataFrame,
+    distributors: DataFrame,
+    k: int | None = None,
+    candidates: tuple[int, ...] = (3, 4, 5, 6),
+    seed: int = 7,
+) -> DataFrame:
+    """k-means segment of each selling distributor on scaled revenue, frequency, basket and returns.
+
+    Without ``k``, each of ``candidates`` is fitted and the one with the best
+    silhouette score (Spark ML's ``ClusteringEvaluator``) is kept.
+    """
     features = distributor_features(transactions).na.fill({"basket_size": 0.0})
     prepared = features.select(
         "*",
@@ -43,12 +53,19 @@ def distributor_kmeans_segments(transactions: DataFrame, distributors: DataFrame
         inputCols=["log_revenue", "log_transactions", "basket_size", "return_rate"], outputCol="raw_features"
     )
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(prepared)
+    scaled = reliable_checkpoint(Pipeline(stages=[assembler, scaler]).fit(prepared).transform(prepared))
+    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="segment")
+    best = None
+    for candidate in ([k] if k is not None else list(candidates)):
+        model = KMeans(k=candidate, seed=seed, featuresCol="features", predictionCol="segment").fit(scaled)
+        assigned = model.transform(scaled)
+        score = evaluator.evaluate(assigned) if k is None else 0.0
+        if best is None or score > best[0]:
+            best = (score, assigned)
     names = distributors.where(F.col("distributor_id").isNotNull()).groupBy("distributor_id").agg(
         F.min("distributor_name").alias("distributor_name")
     )
-    scored = model.transform(prepared).select(
+    scored = best[1].select(
         "distributor_id", "revenue", "transactions", "basket_size", "return_rate", F.col("segment").cast("int")
     )
     return scored.join(names, "distributor_id", "left").select(

@@ -57,3 +57,11 @@ def test_seasonal_index_beats_plain_trend_on_held_out_months(spark):
         return np.mean([abs(r["forecast_revenue"] - actual[(r["series"], r["year"], r["month"])]) / actual[(r["series"], r["year"], r["month"])] for r in got])
 
     assert error(True) < 0.75 * error(False)
+
+
+def test_kmeans_picks_k_by_silhouette(spark, sf_small):
+    f = SheetFolder(spark, sf_small)
+    segments = distributor_kmeans_segments(f.transactions(), f.distributors())
+    k = segments.select("segment").distinct().count()
+    assert 2 <= k <= 6
+    assert segments.count() == f.transactions().select("distributor_id").distinct().count()
