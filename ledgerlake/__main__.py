@@ -5,6 +5,7 @@ Examples (under spark-submit the cluster's session settings apply)::
     python -m ledgerlake run-elt --workbooks /data/workbooks --warehouse /data/warehouse
     python -m ledgerlake run-elt --sheets /data/landed --warehouse /data/warehouse --append
     python -m ledgerlake run-transform --warehouse /data/warehouse
+    python -m ledgerlake compact --warehouse /data/warehouse raw.transactions
     python -m ledgerlake report top_products_by_year --sheets /data/landed --output /data/out/top
     python -m ledgerlake report top_products_by_year --warehouse /data/warehouse
 """
@@ -46,6 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     transform.add_argument("--warehouse", required=True)
     transform.add_argument("--no-fail-on-check", action="store_true")
 
+    compact = commands.add_parser("compact", help="rewrite a stored table as one version (after many appends or merges)")
+    compact.add_argument("--warehouse", required=True)
+    compact.add_argument("table", help="layer and name, for example raw.transactions")
+
     report = commands.add_parser("report", help="run one report over a folder of landed sheets")
     report.add_argument("name", choices=REPORTS)
     report_source = report.add_mutually_exclusive_group(required=True)
@@ -66,6 +71,12 @@ def main(argv: list[str] | None = None) -> int:
         result = pipeline.run_elt(
             spark, sheets, Warehouse(spark, args.warehouse), incremental=not args.append, fail_on_check=not args.no_fail_on_check
         )
+    elif args.command == "compact":
+        layer, name = args.table.split(".", 1)
+        warehouse = Warehouse(spark, args.warehouse)
+        partition_by = ("year",) if (layer, name) == (pipeline.MART, pipeline.SALES_MART) else ()
+        warehouse.compact(layer, name, partition_by)
+        result = pipeline.count_objects([(layer, name, warehouse.read(layer, name))])
     elif args.command == "run-transform":
         result = pipeline.run_transform(spark, Warehouse(spark, args.warehouse), fail_on_check=not args.no_fail_on_check)
     else:

@@ -148,3 +148,19 @@ def test_no_report_plans_a_cross_join(spark, sf_small):
     for name in names:
         plan = _plan(getattr(folder_reports, name)(spark, sf_small))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_command_line_compacts_a_table(spark, scratch, sf_small):
+    import os
+
+    from ledgerlake.__main__ import main
+
+    warehouse = os.path.join(scratch, "warehouse")
+    assert main(["run-elt", "--sheets", sf_small, "--warehouse", warehouse, "--no-fail-on-check"]) == 0
+    assert main(["run-elt", "--sheets", sf_small, "--warehouse", warehouse, "--no-fail-on-check", "--append"]) == 0
+    stored = Warehouse(spark, warehouse)
+    before = stored.read("raw", "transactions").count()
+    assert len(stored.live_commits("raw", "transactions")) == 2
+    assert main(["compact", "--warehouse", warehouse, "raw.transactions"]) == 0
+    assert len(stored.live_commits("raw", "transactions")) == 1
+    assert stored.read("raw", "transactions").count() == before
