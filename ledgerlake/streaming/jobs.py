@@ -134,11 +134,12 @@ def start_updates_merge(
 
 
 def windowed_region_revenue(stream: DataFrame, distributors_raw: DataFrame, lateness: str = "2 days", window: str = "1 hour") -> DataFrame:
-    """Hourly revenue per distributor region; rows older than the watermark are dropped."""
+    """Hourly revenue per distributor region; rows older than the watermark, or without a time, are dropped."""
     regions = small_or_shuffled(
         stg_distributors(distributors_raw).select(F.col("distributor_id").alias("__d_id"), "region")
     )
-    staged = stream.where(F.col("transaction_id").isNotNull()).select(
+    # A row without a time belongs to no hour (and would never leave the state).
+    staged = stream.where(F.col("transaction_id").isNotNull() & F.col("transaction_date").isNotNull()).select(
         F.col("transaction_id"),
         F.col("transaction_date").cast("timestamp").alias("event_time"),
         F.coalesce(F.col("distributor_id"), F.lit("UNKNOWN")).alias("distributor_id"),
