@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlake.operators import sql as report_sql
-from ledgerlake.plans import folder_reports
+from ledgerlake.plans import folder_reports, warehouse_jobs
 
 from tests.compare import assert_same_rows
 
@@ -14,11 +14,11 @@ ORDERED = {"top_products_by_year", "top_region_growth", "salesperson_target_achi
 
 @pytest.mark.parametrize("name", report_sql.available())
 def test_report_matches_expected_sql(spark, sf_medium, name):
-    job = getattr(folder_reports, name)
+    job = getattr(folder_reports, name, None) or getattr(warehouse_jobs, name)
     assert_same_rows(job(spark, sf_medium), sf_medium, report_sql.report_sql(name), ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", report_sql.available())
 def test_report_on_odd_rows(spark, odd_dir, name):
-    job = getattr(folder_reports, name)
+    job = getattr(folder_reports, name, None) or getattr(warehouse_jobs, name)
     assert_same_rows(job(spark, odd_dir), odd_dir, report_sql.report_sql(name), ordered=name in ORDERED)
