@@ -62,6 +62,11 @@ def _one_row_per_key(df: DataFrame, key: str, greatest: bool) -> DataFrame:
     return chosen.select(key, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def one_row_per_id(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Rows with a key, one per key: the least version by the other columns in order."""
+    return _one_row_per_key(df.where(F.col(key).isNotNull()), key, greatest=False)
+
+
 def incremental_rows(stored: DataFrame, incoming: DataFrame, key: str = KEY) -> DataFrame:
     """Incoming rows that an incremental load appends.
 
@@ -243,6 +248,7 @@ def load_with_quarantine(
 __all__ = [
     "conform",
     "incremental_rows",
+    "one_row_per_id",
     "upsert_rows",
     "load_create",
     "load_skip_existing",

@@ -8,6 +8,9 @@ off), and write each micro-batch atomically:
   de-duplication keeps the ids seen so far in the state store, spread over
   the shuffle partitions; the file sink commits each batch through its
   metadata log, so readers never see a partial or repeated batch.
+* ``start_transaction_ingest_into_warehouse``: the same promise without
+  state: each batch is added to a warehouse table with the incremental-load
+  rule, so the stored table remembers the ids.
 * ``start_daily_revenue``: running revenue and row counts per day.  Without a
   watermark late rows of any age update their own day; the per-day state is
   bounded by the number of calendar days.  Each batch's changed days are
@@ -28,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.functions.columns import exact_sum
 from ledgerlake.operators.joins import small_or_shuffled
 from ledgerlake.operators.staging import stg_distributors, stg_transactions
-from ledgerlake.plans.load import RAW, upsert
+from ledgerlake.plans.load import RAW, load_create, load_incremental, one_row_per_id, upsert
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.schemas import FACT_TABLE, TRANSACTIONS
 from ledgerlake.session import reliable_checkpoint
@@ -78,6 +81,38 @@ def start_transaction_ingest(
     return _trigger(writer, available_now).start(table_dir)
 
 
+def start_transaction_ingest_into_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Store every arriving transaction id once in the warehouse's raw fact table, keeping no state.
+
+    Each micro-batch is added with the incremental-load rule: ids already
+    stored are skipped (the stored table is the memory of seen ids), and
+    of several new versions of an id the least is kept.  A replayed batch
+    finds its rows stored and adds nothing.  The cost per batch is a scan
+    of the stored id column instead of a state store that grows with the ids.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.where(F.col("transaction_id").isNotNull())
+        if warehouse.exists(RAW, FACT_TABLE):
+            load_incremental(warehouse, FACT_TABLE, keyed)
+        else:
+            load_create(warehouse, FACT_TABLE, one_row_per_id(keyed))
+
+    writer = (
+        transaction_stream(spark, source_dir, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(add)
+    )
+    return _trigger(writer, available_now).start()
+
+
 def daily_revenue_updates(stream: DataFrame) -> DataFrame:
     """Per-day staged row counts and revenue of a raw transaction stream."""
     return stg_transactions(stream).groupBy("transaction_date").agg(
