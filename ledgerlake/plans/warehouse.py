@@ -258,8 +258,11 @@ class Warehouse:
         self._write_json(path, SCHEMA_FILE, schema.jsonValue())
         self._write_json(path, LAYOUT_FILE, layout)
         writer.parquet(path)
-        self._created.add(path)
-        return Commit(seq, kind, path)
+        fs, hpath = _hadoop_path(self.spark, path)
+        # Listings return fully qualified paths; remember the commit the same way.
+        qualified = fs.makeQualified(hpath).toString()
+        self._created.add(qualified)
+        return Commit(seq, kind, qualified)
 
     def create(
         self, layer: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), layout: dict | None = None

@@ -168,3 +168,18 @@ def test_compaction_keeps_rows_and_bucketing(spark, scratch, sf_small):
     assert warehouse.layout("raw", "transactions")["bucket_key"] == "transaction_id"
     after = warehouse.read("raw", "transactions").collect()
     assert sorted(map(tuple, before), key=repr) == sorted(map(tuple, after), key=repr)
+
+
+def test_replace_removes_only_versions_this_object_wrote(spark, scratch):
+    first_run = Warehouse(spark, scratch)
+    sheet = spark.createDataFrame([_row("T1")], TRANSACTIONS)
+    first_run.create("mart", "m", sheet)
+    first_run.replace("mart", "m", sheet)
+    # The first version was written by this object in this run, so it is gone.
+    assert len(first_run.commits("mart", "m", committed_only=False)) == 1
+    second_run = Warehouse(spark, scratch)
+    second_run.replace("mart", "m", sheet)
+    # The version of the earlier run stays on disk; readers use the newest.
+    assert len(second_run.commits("mart", "m", committed_only=False)) == 2
+    assert len(second_run.live_commits("mart", "m")) == 1
+    assert second_run.read("mart", "m").count() == 1
