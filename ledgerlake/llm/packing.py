@@ -21,23 +21,13 @@ from pyspark.sql.types import LongType
 
 from ledgerlake.llm.storage import stored
 from ledgerlake.llm.word_table import Encoder, WordTable
-from ledgerlake.llm.words import SLICE_BYTES, TextSlice, Words, find_words, text_slices, word_hashes
+from ledgerlake.llm.words import SLICE_BYTES, detach_stops, find_words, text_slices, word_hashes
 
 SEQUENCE_TOKENS = 4096
-RANK_GROUPS = 256
+RANK_GROUPS = 64
 _RANK_BITS = 50
 
 
-def _detach_stops(part: TextSlice, words: Words) -> Words:
-    """Make a full stop or comma after a letter a word of its own, which leaves fewer distinct words."""
-    last = words.ends - 1
-    cut = np.isin(part.data[last], (0x2C, 0x2E)) & (words.ends - words.starts > 1)
-    cut[cut] = np.isin(part.data[last[cut] - 1] | 32, np.arange(97, 123))
-    starts = np.insert(words.starts, np.flatnonzero(cut) + 1, last[cut])
-    ends = np.insert(words.ends, np.flatnonzero(cut), last[cut])
-    return Words(starts, ends, np.searchsorted(starts, part.offsets))
-
-
 def _word_encoder(tokenizer_file: str) -> Encoder:
     """Encode distinct words; those of letters alone go through the tokenizer together."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -89,7 +79,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, longest
         end, width = np.array([end_id], "<u4").tobytes(), 4 * longest
         for batch in batches:
             for part in text_slices(batch.column("text"), 4 * SLICE_BYTES):
-                words = _detach_stops(part, find_words(part))
+                words = detach_stops(part, find_words(part))
                 rows = table.find(part, words.starts, words.ends, word_hashes(part, words, lower_case=True))
                 values, bounds = table.spell(rows)
                 values, bounds = values.astype("<u4").tobytes(), (4 * bounds[words.first]).tolist()

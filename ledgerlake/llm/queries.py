@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import packing, quality, secrets
+from ledgerlake.llm import packing, pieces, quality, secrets
 from ledgerlake.llm.exact_dedup import DigestIndex
 from ledgerlake.llm.near_dedup import near_duplicates
 from ledgerlake.llm.storage import scratch_path, stored
@@ -82,3 +82,14 @@ def place_documents(documents: DataFrame) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their four-word shingles."""
     return near_duplicates(read_documents(spark, sf_dir), shingle_words=4)
+
+
+def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of piece ids of every document, and digests of the ids and of the text they decode to."""
+    encoded = pieces.encode_documents(read_documents(spark, sf_dir), tokenizer_file(PIECE_MODEL))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

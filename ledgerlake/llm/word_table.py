@@ -11,6 +11,12 @@ from ledgerlake.llm.words import TextSlice
 Encoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
+def joined(starts: np.ndarray, counts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``values[start : start + count]`` for all pairs, end to end, and the bounds of each."""
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    return values[np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])], bounds
+
+
 class WordTable:
     """Values of distinct words, found by hash.
 
@@ -58,7 +64,5 @@ class WordTable:
 
     def spell(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of all ``rows`` in one array, and where each row's begin (with the end)."""
-        counts = self.counts[rows]
-        bounds = np.concatenate([[0], np.cumsum(counts)])
-        source = np.repeat(self.starts[rows] - bounds[:-1], counts) + np.arange(bounds[-1])
-        return (np.zeros(0, np.int64) if self.values is None else self.values[source]), bounds
+        values = np.zeros(0, np.int64) if self.values is None else self.values
+        return joined(self.starts[rows], self.counts[rows], values)

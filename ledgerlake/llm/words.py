@@ -123,6 +123,16 @@ def find_words(part: TextSlice) -> Words:
     return Words(starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, part.offsets))
 
 
+def detach_stops(part: TextSlice, words: Words) -> Words:
+    """Make a full stop or comma after a letter a word of its own, which leaves fewer distinct words."""
+    last = words.ends - 1
+    cut = np.isin(part.data[last], (0x2C, 0x2E)) & (words.ends - words.starts > 1)
+    cut[cut] = np.isin(part.data[last[cut] - 1] | 32, np.arange(97, 123))
+    starts = np.insert(words.starts, np.flatnonzero(cut) + 1, last[cut])
+    ends = np.insert(words.ends, np.flatnonzero(cut), last[cut])
+    return Words(starts, ends, np.searchsorted(starts, part.offsets))
+
+
 def word_hashes(part: TextSlice, words: Words, lower_case: bool) -> np.ndarray:
     """One hash per word; with ``lower_case``, A-Z count as a-z."""
     data = _LOWER[part.data] if lower_case else part.data
