@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import packing, pieces, quality, secrets
+from ledgerlake.llm import language_id, language_model, packing, pieces, quality, secrets
 from ledgerlake.llm.exact_dedup import DigestIndex
 from ledgerlake.llm.near_dedup import near_duplicates
 from ledgerlake.llm.storage import scratch_path, stored
@@ -93,3 +93,22 @@ def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _remainder(modulus: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def text_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """log10 probability of every text by a context tree and by single words; a seventh is held out."""
+    return language_model.score_documents(read_documents(spark, sf_dir), _remainder(7) == 2)
+
+
+def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter is held out of the training."""
+    documents = read_documents(spark, sf_dir)
+    held_out = _remainder(4) == 2
+    vocabulary = pieces.PieceVocabulary.read(tokenizer_file(PIECE_MODEL))
+    known = sorted({vocabulary.texts[i].strip(pieces.SPACE).lower() for i in vocabulary.usable} - {""})
+    found = language_id.identify(documents, language_id.train(documents.filter(~held_out), known))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "lang_pred", "score")
