@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import quality, queries, secrets
+from ledgerlake.llm import quality, queries, secret_scan
 from ledgerlake.llm.exact_dedup import DigestIndex
 from ledgerlake.llm.near_dedup import near_duplicates
 from ledgerlake.llm.storage import scratch_path, stored
@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by their kind; every document stays."""
-    return secrets.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return secret_scan.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import language_id, language_model, packing, pieces, quality, secrets
+from ledgerlake.llm import language_id, language_model, neighbours, packing, pieces, quality, repeats, secret_scan
 from ledgerlake.llm.exact_dedup import DigestIndex
 from ledgerlake.llm.near_dedup import near_duplicates
 from ledgerlake.llm.storage import scratch_path, stored
@@ -53,8 +53,8 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of secrets of each basic kind, a digest of their spans, and all spans."""
-    base = [rule.kind for rule in secrets.BASE_RULES]
-    found = secrets.find_secrets(read_documents(spark, sf_dir))
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    found = secret_scan.find_secrets(read_documents(spark, sf_dir))
     shown = lambda spans: F.array_join(
         F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ","
     )
@@ -112,3 +112,14 @@ def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     known = sorted({vocabulary.texts[i].strip(pieces.SPACE).lower() for i in vocabulary.usable} - {""})
     found = language_id.identify(documents, language_id.train(documents.filter(~held_out), known))
     return found.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest embeddings of each fiftieth one, nearest first."""
+    return neighbours.nearest(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document, how many repeat an earlier passage, and a digest of the rest."""
+    kept = repeats.remove_repeats(read_documents(spark, sf_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
