@@ -84,7 +84,7 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones at the 255 binary decisions that spell a byte, from counts of bytes."""
-    halves = [counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3) for bit in range(8)]
+    halves = [counts.reshape(len(counts), 1 << bit, 2, 128 >> bit).sum(axis=3) for bit in range(8)]
     both = np.concatenate(halves, axis=1)
     return both[:, :, 0], both[:, :, 1]
 

@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 SKETCH_SIZE = 64
 RUN = 3
 SPARED = 8
-LONG_LIST = 200
+LONG_LIST = 40
 ESTIMATE_SLACK = 0.3
 
 
@@ -150,6 +150,17 @@ def _shared_shingles(lists: DataFrame, sets: DataFrame) -> DataFrame:
     return shingles.join(met, "shingle").groupBy("set_key").agg(F.count("*").alias("shared"))
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after further links between their components."""
+    for side in ("a", "b"):
+        own = groups.select(F.col("node").alias(side), F.col("component").alias("own"))
+        links = links.join(own, side, "left").withColumn(side, F.coalesce("own", side)).drop("own")
+    merged = stored(connected_components(links, "a", "b"), "merged-components")
+    renamed = merged.select(F.col("node").alias("component"), F.col("component").alias("new"))
+    groups = groups.join(renamed, "component", "left").select("node", F.coalesce("new", "component").alias("component"))
+    return groups.unionByName(merged.join(groups, "node", "left_anti"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = 0.8) -> DataFrame:
     """Group ``documents`` (doc_id, text) whose word shingles have this Jaccard similarity.
 
@@ -225,10 +236,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     long = long.join(_shared_shingles(long, sets), "set_key").join(sets, "set_key")
     bound = F.least("p_a", "p_b")
     possible = 100 * bound >= percent * (F.col("n_a") + F.col("n_b") - bound)
-    links = links.unionByName(stored(_confirmed(short, classes, sets, percent), "similar-pairs")).unionByName(
+    further = stored(_confirmed(short, classes, sets, percent), "similar-pairs").unionByName(
         stored(_across(long, percent, possible & _similar(percent), p="shared", set="hashes"), "similar-pairs")
     )
-    groups = connected_components(links, "a", "b")
+    groups = _merged(groups, further)
 
     named = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "set_key", "copies", "first_id", F.coalesce("component", "set_key").alias("component")
