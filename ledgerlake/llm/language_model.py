@@ -147,7 +147,7 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
         table = np.zeros((len(one), 1))
         for bit in range(8):
             own = one[:, (1 << bit) - 1 : (2 << bit) - 1]
-            table = (table[:, :, None] + np.log10(np.stack([1 - own, own], axis=2))).reshape(len(one), -1)
+            table = (table[:, :, None] + np.log10(np.stack([1 - own, own], axis=2))).reshape(len(one), 2 << bit)
         tables.append(table.astype(np.float32))
     sizes = np.cumsum([0, *[len(t) for t in tables]]).tolist()
     return ContextTree([c for c, _ in levels], sizes[:-1], np.concatenate(tables))
