@@ -1,13 +1,9 @@
 """Joins of the large fact table to dimension tables.
 
-A dimension is broadcast only after a bounded check proves it small:
-``limit(bound + 1).count()`` stops reading once the bound is passed, so the
-check costs little even when the dimension is huge.  Above the bound the
-join shuffles.  A key that holds a large share of the fact (one key account
-can hold a third of all sales) would then land in one task, so hot keys are
-found from a small sample and salted: their fact rows are spread over
-several salt values and their dimension rows are copied once per value.
-Adaptive execution's skew handling remains on top of this.
+Spark chooses between a broadcast and a shuffle from the sizes it meets at run
+time, and splits shuffle partitions that a frequent key has swollen.  What it
+cannot know is that a NULL key never matches: rows without a key would all be
+sent to one task only to find nothing.  They are spread over many instead.
 """
 
 from __future__ import annotations
@@ -15,97 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a dimension is broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-# A key holding at least this share of the fact's rows is salted.
-HOT_KEY_SHARE = 0.02
-# Fraction of the fact read to find hot keys, and the number of salt values.
-HOT_KEY_SAMPLE = 0.01
-SALT_VALUES = 32
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_or_shuffled(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven to be within ``max_rows``."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE, seed: int = 17) -> list:
-    """Keys holding at least ``share`` of the rows of a sample of ``df``.
-
-    At most ``1 / share`` keys can qualify, so the list is small; it only
-    decides which keys are salted and never filters rows.
-    """
-    sample = df.select(key).sample(fraction=fraction, seed=seed).where(F.col(key).isNotNull())
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n")).first()[0] or 0
-    if total == 0:
-        return []
-    return [r[0] for r in counts.where(F.col("__n") >= share * total).select(key).collect()]
-
-
-def salted_join(
-    fact: DataFrame,
-    dimension: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    keys: list,
-    how: str = "left",
-    salts: int = SALT_VALUES,
-    seed: int = 29,
-) -> DataFrame:
-    """Join on ``fact_key = dim_key`` with the rows of the hot ``keys`` spread over ``salts`` tasks.
-
-    Each hot fact row gets one salt value and each hot dimension row is
-    copied for every value, so every fact row still meets all rows of its
-    key: inner, left, semi and anti joins keep their meaning.
-    """
-    hot = F.col(fact_key).isin(keys)
-    salted_fact = fact.withColumn("__salt", F.when(hot, (F.rand(seed) * salts).cast("int")).otherwise(F.lit(0)))
-    copies = F.when(F.col(dim_key).isin(keys), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dimension.withColumn("__dim_salt", F.explode(copies))
-    condition = (F.col(fact_key) == F.col(dim_key)) & (F.col("__salt") == F.col("__dim_salt"))
-    joined = salted_fact.join(salted_dim, condition, how)
-    return joined.drop("__salt", "__dim_salt")
+# Tasks over which the rows without a key are spread.
+NULL_KEY_TASKS = 200
 
 
 def join_dimension(
-    fact: DataFrame,
-    dimension: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_share: float = HOT_KEY_SHARE,
-    key_source: DataFrame | None = None,
+    fact: DataFrame, dimension: DataFrame, fact_key: str, dim_key: str, how: str = "left", spread_by: str | None = None
 ) -> DataFrame:
-    """Join the fact to a dimension on one key, choosing broadcast, salted or plain shuffle join.
+    """Join the fact to a dimension on one key, whose NULLs match nothing.
 
-    Broadcast when the dimension is proven small; otherwise a shuffle join,
-    salted for the keys that hold at least ``hot_share`` of the fact.  Hot
-    keys are looked for in ``key_source`` (a cheaper DataFrame with the
-    same key column, such as the fact before earlier joins) when given.
+    Rows without a key are spread by the column ``spread_by``, which should be
+    one that the query reads anyway and that tells rows apart.
     """
-    if has_at_most(dimension, max_broadcast_rows):
-        return fact.join(F.broadcast(dimension), F.col(fact_key) == F.col(dim_key), how)
-    keys = hot_keys(key_source if key_source is not None else fact, fact_key, hot_share)
-    if keys:
-        return salted_join(fact, dimension, fact_key, dim_key, keys, how)
-    return fact.join(dimension, F.col(fact_key) == F.col(dim_key), how)
-
-
-def left_join_dimension(
-    fact: DataFrame,
-    dimension: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_share: float = HOT_KEY_SHARE,
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """Left-join a dimension on one key; every fact row survives, repeated dimension keys multiply it."""
-    return join_dimension(fact, dimension, fact_key, dim_key, "left", max_broadcast_rows, hot_share, key_source)
+    condition = F.col(fact_key) == F.col(dim_key)
+    if spread_by is None:
+        return fact.join(dimension, condition, how)
+    row = F.pmod(F.xxhash64(spread_by), F.lit(NULL_KEY_TASKS)).cast("bigint")
+    fact = fact.withColumn("__spread", F.when(F.col(fact_key).isNull(), row).otherwise(F.lit(0)))
+    # Always 0, but not as a literal, which Spark would take out of the join's keys.
+    dimension = dimension.withColumn("__dim_spread", F.pmod(F.xxhash64(dim_key), F.lit(1)).cast("bigint"))
+    joined = fact.join(dimension, condition & (F.col("__spread") == F.col("__dim_spread")), how)
+    return joined.drop("__spread", "__dim_spread")

@@ -2,10 +2,9 @@
 
 ``mart_sales_performance`` widens every staged transaction with calendar,
 product, distributor and salesperson attributes by left joins, so nothing is
-filtered and repeated dimension ids multiply a sale.  The calendar, product
-and salesperson dimensions are bounded and get broadcast after a size check;
-the distributor dimension grows with the business, so above the bound it
-joins by shuffle, with the hot key accounts salted over several tasks.
+filtered and repeated dimension ids multiply a sale.  Spark broadcasts the
+dimensions that are small when the join runs; rows without a key are spread
+over many tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import exact_sum
-from ledgerlake.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_dimension
+from ledgerlake.operators.joins import join_dimension
 
 MART_SALES_COLUMNS = (
     "transaction_id",
@@ -48,7 +47,6 @@ def mart_sales_performance(
     distributors: DataFrame,
     salespersons: DataFrame,
     calendar: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Each staged transaction with its calendar, product, distributor and salesperson attributes.
 
@@ -69,15 +67,10 @@ def mart_sales_performance(
     calendar_dim = calendar.select(
         F.col("date").alias("c_date"), "year", "quarter", "month", "month_name"
     )
-    # Hot keys, if a dimension is too large to broadcast, are looked for in the
-    # staged fact itself rather than after the earlier joins.
-    def join(left: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
-        return left_join_dimension(left, dim, key, dim_key, max_broadcast_rows, key_source=fact)
-
-    joined = join(fact, calendar_dim, "transaction_date", "c_date")
-    joined = join(joined, product_dim, "product_id", "p_product_id")
-    joined = join(joined, distributor_dim, "distributor_id", "d_distributor_id")
-    joined = join(joined, salesperson_dim, "salesperson_id", "s_salesperson_id")
+    joined = join_dimension(fact, calendar_dim, "transaction_date", "c_date", spread_by="transaction_id")
+    joined = join_dimension(joined, product_dim, "product_id", "p_product_id", spread_by="transaction_id")
+    joined = join_dimension(joined, distributor_dim, "distributor_id", "d_distributor_id", spread_by="transaction_id")
+    joined = join_dimension(joined, salesperson_dim, "salesperson_id", "s_salesperson_id", spread_by="transaction_id")
     return joined.select(
         "transaction_id",
         "transaction_date",

@@ -13,7 +13,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvalu
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.session import reliable_checkpoint
@@ -73,12 +73,18 @@ def distributor_kmeans_segments(
     )
 
 
+def _sum_of_squares(last: Column) -> Column:
+    """1 + 4 + 9 + ... + last * last."""
+    return last * (last + 1) * (2 * last + 1) / 6
+
+
 def trend_forecast(history: DataFrame, keys: list[str], value: str, horizon: int = 3, seasonal: bool = False) -> DataFrame:
     """Least-squares linear trend per group of a monthly series, projected ``horizon`` months ahead.
 
-    ``history`` has ``keys``, ``year``, ``month`` and ``value``.  The slope and
-    intercept come from five grouped sums, so any number of series is fitted
-    in one aggregation.  With ``seasonal``, a forecast month whose month a
+    ``history`` has ``keys``, ``year``, ``month`` and ``value``.  All forecasts
+    start after the last month of the whole history, and from a series' first
+    month on, a month without a row counts as zero.  The slope and intercept
+    come from grouped sums, so any number of series is fitted in one aggregation.  With ``seasonal``, a forecast month whose month a
     year earlier has a value is scaled by that value over the trend's value
     then (a seasonal index); forecasts are floored at zero.
 
@@ -89,14 +95,17 @@ def trend_forecast(history: DataFrame, keys: list[str], value: str, horizon: int
     series.
     """
     t = F.col("year") * 12 + F.col("month") - 1
-    points = history.select(*keys, t.cast("double").alias("t"), F.col(value).cast("double").alias("y"))
+    points = reliable_checkpoint(history).select(*keys, t.cast("double").alias("t"), F.col(value).cast("double").alias("y"))
+    last = points.agg(F.max("t")).first()[0]
     sums = points.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("st"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
-        F.max("t").alias("last_t"),
+        F.min("t").alias("first_t"), F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty")
+    )
+    # Months without a row add nothing to sy and sty, but count in n, st and stt.
+    sums = (
+        sums.withColumn("last_t", F.lit(last).cast("double"))
+        .withColumn("n", F.col("last_t") - F.col("first_t") + 1)
+        .withColumn("st", F.col("n") * (F.col("first_t") + F.col("last_t")) / 2)
+        .withColumn("stt", _sum_of_squares(F.col("last_t")) - _sum_of_squares(F.col("first_t") - 1))
     )
     denominator = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denominator != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denominator).otherwise(0.0)
@@ -124,7 +133,7 @@ def trend_forecast(history: DataFrame, keys: list[str], value: str, horizon: int
         F.floor(F.col("future_t") / 12).cast("long").alias("year"),
         (F.col("future_t") % 12 + 1).cast("long").alias("month"),
         F.greatest(forecast, F.lit(0.0)).alias(f"forecast_{value}"),
-        F.col("n").alias("history_months"),
+        F.col("n").cast("bigint").alias("history_months"),
     )
 
 
@@ -132,7 +141,7 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     """Revenue forecast for the next ``horizon`` months per category and region."""
     history = (
         sales.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-        .groupBy("category", "region", "year", "month")
+        .groupBy(F.initcap("category").alias("category"), F.initcap("region").alias("region"), "year", "month")
         .agg(F.sum("revenue_ngn").alias("revenue"))
     )
     return trend_forecast(history, ["category", "region"], "revenue", horizon)
@@ -142,7 +151,7 @@ def product_demand_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     """Quantity forecast for the next ``horizon`` months per product name and region."""
     history = (
         sales.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-        .groupBy("product_name", "region", "year", "month")
+        .groupBy("product_name", F.initcap("region").alias("region"), "year", "month")
         .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"))
     )
     return trend_forecast(history, ["product_name", "region"], "quantity", horizon)

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import small_or_shuffled
 from ledgerlake.session import reliable_checkpoint
 
 _PID = "__partition"
@@ -69,7 +68,7 @@ def running_totals(
         *[F.col(g).alias(f"__o_{i}") for i, g in enumerate(group)],
         *[c for c in offsets.columns if c.startswith("__") and c != _PID],
     )
-    offsets = F.broadcast(offsets) if not group else small_or_shuffled(offsets)
+    offsets = F.broadcast(offsets) if not group else offsets
     condition = F.col(_PID) == F.col("__o_pid")
     for i, g in enumerate(group):
         condition = condition & F.col(g).eqNullSafe(F.col(f"__o_{i}"))

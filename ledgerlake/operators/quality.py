@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.columns import TOTAL, exact_sum, rounded_ratio, trim_spaces
-from ledgerlake.operators.joins import join_dimension, small_or_shuffled
+from ledgerlake.operators.joins import join_dimension
 
 # --- the five declared data tests ------------------------------------------
 
@@ -39,9 +39,7 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str, report: list[str]) -> DataFrame:
     """Child rows whose non-NULL key matches no parent key exactly.
 
-    The parent keys are reduced to distinct values first; the anti-join then
-    broadcasts them when they are proven small and otherwise shuffles, with
-    hot child keys salted.
+    The parent keys are reduced to distinct values first.
     """
     keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("__parent_key")).distinct()
     orphans = join_dimension(child.where(F.col(column).isNotNull()), keys, column, "__parent_key", "left_anti")
@@ -146,7 +144,7 @@ def _rows_of_repeated_keys(raw: DataFrame, key: str) -> DataFrame:
         .where(F.col("__n") >= 2)
         .select(F.col(key).alias("__repeated"))
     )
-    return raw.join(small_or_shuffled(repeated), F.col(key) == F.col("__repeated"), "left_semi")
+    return raw.join(repeated, F.col(key) == F.col("__repeated"), "left_semi")
 
 
 def duplicate_transaction_report(raw: DataFrame) -> DataFrame:
@@ -260,7 +258,7 @@ def calendar_coverage_gaps(transactions: DataFrame, calendar: DataFrame) -> Data
     daily = transactions.groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("transactions"), exact_sum("revenue_ngn").alias("revenue")
     )
-    days = small_or_shuffled(calendar.select(F.col("date").alias("__day")).where(F.col("__day").isNotNull()).distinct())
+    days = calendar.select(F.col("date").alias("__day")).where(F.col("__day").isNotNull()).distinct()
     return daily.join(days, F.col("transaction_date") == F.col("__day"), "left_anti")
 
 
@@ -283,13 +281,12 @@ def quarantine_reasons(
     """Raw transactions with the first reason that rejects them, or a NULL reason.
 
     Each lookup is a left join to the distinct ids of a staged dimension,
-    so no raw row is multiplied; small dimensions are broadcast after a size
-    check and hot keys of large ones are salted.
+    so no raw row is multiplied.
     """
 
     def flag(df: DataFrame, dim: DataFrame, key: str, dim_key: str, name: str) -> DataFrame:
         ids = dim.where(F.col(dim_key).isNotNull()).select(F.col(dim_key).alias(name)).distinct()
-        return join_dimension(df, ids, key, name, "left")
+        return join_dimension(df, ids, key, name, "left", spread_by="transaction_id")
 
     flagged = raw.withColumn("__day", F.to_date(F.col("transaction_date")))
     flagged = flag(flagged, calendar, "__day", "date", "__cal")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.columns import TOTAL, exact_sum, rounded_ratio
-from ledgerlake.operators.joins import small_or_shuffled
 from ledgerlake.operators.ordering import equal_size_bucket, running_totals
 from ledgerlake.session import reliable_checkpoint
 
@@ -78,7 +77,7 @@ def salesperson_target_achievement(targets: DataFrame, salespersons: DataFrame)
     Inputs are ``stg_targets`` and ``stg_salespersons``.  The mean skips NULL
     percentages and is NULL when all are NULL; such names sort first.
     """
-    roster = small_or_shuffled(salespersons.select("salesperson_id", "salesperson_name"))
+    roster = salespersons.select("salesperson_id", "salesperson_name")
     joined = targets.select("salesperson_id", "achievement_pct").join(roster, "salesperson_id", "inner")
     return (
         joined.groupBy("salesperson_name")
@@ -293,7 +292,7 @@ def distributor_rank_in_region(sales: DataFrame) -> DataFrame:
     levels = levels.select("region", "total_revenue", (F.col("names_above") + 1).cast("int").alias("rank"))
     region_totals = names.groupBy("region").agg(F.sum("total_revenue").alias("region_revenue"))
     ranked = _null_safe_join(names, levels, ["region", "total_revenue"])
-    ranked = _null_safe_join(ranked, small_or_shuffled(region_totals), ["region"])
+    ranked = _null_safe_join(ranked, region_totals, ["region"])
     return ranked.select(
         "region",
         "distributor_name",
@@ -415,7 +414,7 @@ def inactive_product_sales(transactions: DataFrame, products: DataFrame) -> Data
         F.min("transaction_date").alias("first_sale"),
         F.max("transaction_date").alias("last_sale"),
     )
-    return sold.join(small_or_shuffled(inactive), "product_id", "inner").select(
+    return sold.join(inactive, "product_id", "inner").select(
         "product_id", "product_name", "transactions", "revenue", "first_sale", "last_sale"
     )
 
@@ -528,7 +527,7 @@ def target_actual_reconciliation(targets: DataFrame, transactions: DataFrame, wi
         F.col("revenue").alias("a_revenue"),
     )
     joined = targets.join(
-        small_or_shuffled(actuals),
+        actuals,
         (F.col("salesperson_id") == F.col("a_id"))
         & (F.col("year") == F.col("a_year"))
         & (F.col("month") == F.col("a_month")),
@@ -576,7 +575,7 @@ def product_price_realisation(transactions: DataFrame, products: DataFrame) -> D
         .groupBy("product_id")
         .agg(F.min("unit_price_ngn").alias("catalogue_price"))
     )
-    lines = transactions.where(F.col("quantity").isNotNull()).join(small_or_shuffled(prices), "product_id", "inner")
+    lines = transactions.where(F.col("quantity").isNotNull()).join(prices, "product_id", "inner")
     grouped = lines.groupBy(
         "product_id",
         F.year("transaction_date").alias("year"),
@@ -634,6 +633,10 @@ def region_quarter_target_attainment(targets: DataFrame, transactions: DataFrame
         .withColumnRenamed("__region", "region")
         .withColumn("quarter", F.floor((F.col("month") - 1) / 3).cast("long") + 1)
     )
+    # A salesperson's month may have several records, but its sales count once.
+    same_month = Window.partitionBy("salesperson_id", "year", "month").orderBy(F.col("region").asc_nulls_last(), "record_id")
+    first = F.row_number().over(same_month) == 1
+    records = records.withColumn("transaction_revenue_ngn", F.when(first, F.col("transaction_revenue_ngn")).otherwise(0))
     grouped = records.groupBy("region", "year", "quarter").agg(
         F.count(F.lit(1)).alias("target_records"),
         exact_sum("target_revenue_ngn").alias("target_revenue"),

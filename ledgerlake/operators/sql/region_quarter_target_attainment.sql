@@ -4,7 +4,8 @@ WITH a AS (
     FROM stg_transactions WHERE salesperson_id IS NOT NULL GROUP BY 1, 2, 3
 ), r AS (
     SELECT t.region, t.year, CAST(floor((t.month - 1) / 3) AS BIGINT) + 1 AS quarter,
-        t.target_revenue_ngn, t.actual_revenue_ngn, COALESCE(a.revenue, 0) AS transaction_revenue_ngn
+        t.target_revenue_ngn, t.actual_revenue_ngn, CASE WHEN row_number() OVER (PARTITION BY t.salesperson_id, t.year, t.month
+            ORDER BY t.region NULLS LAST, t.record_id NULLS FIRST) = 1 THEN COALESCE(a.revenue, 0) ELSE 0 END AS transaction_revenue_ngn
     FROM stg_targets t LEFT JOIN a ON t.salesperson_id = a.salesperson_id AND t.year = a.year AND t.month = a.month
 ), g AS (
     SELECT region, year, quarter, COUNT(*) AS target_records,

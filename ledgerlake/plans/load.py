@@ -21,7 +21,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import small_or_shuffled
 from ledgerlake.operators.quality import quarantine_reasons
 from ledgerlake.operators.staging import stg_date, stg_distributors, stg_products, stg_salespersons
 from ledgerlake.plans.warehouse import Warehouse, bucket_of
@@ -75,9 +74,9 @@ def incremental_rows(stored: DataFrame, incoming: DataFrame, key: str = KEY) ->
     """
     columns = incoming.columns
     keyed = _one_row_per_key(incoming.where(F.col(key).isNotNull()), key, greatest=False)
-    # Which incoming ids are stored already: the incoming ids are broadcast
-    # when proven small, so the stored id column is scanned without a shuffle.
-    incoming_keys = small_or_shuffled(keyed.select(F.col(key).alias("__incoming_key")))
+    # Which incoming ids are stored already; few incoming ids are broadcast, so
+    # the stored id column is then scanned without a shuffle.
+    incoming_keys = keyed.select(F.col(key).alias("__incoming_key"))
     already_stored = (
         stored.where(F.col(key).isNotNull())
         .select(F.col(key).alias("__stored_key"))

@@ -45,15 +45,12 @@ def _noop(layer: str, name: str) -> None:
 def publish_staging_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Staging models over the stored raw tables, registered as session views.
 
-    The views are evaluated on each read, so they always reflect the stored
-    raw tables.
+    The views follow the stored tables: each load or rewrite through
+    ``warehouse`` moves them before it removes old files.
     """
-    views = {}
-    for view, (table, model) in staging.STAGING_MODELS.items():
-        df = model(warehouse.read(RAW, table))
-        df.createOrReplaceTempView(view)
-        views[view] = df
-    return views
+    return {
+        view: warehouse.follow(RAW, table, view, model) for view, (table, model) in staging.STAGING_MODELS.items()
+    }
 
 
 def build_sales_mart(views: dict[str, DataFrame]) -> DataFrame:

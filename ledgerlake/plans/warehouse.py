@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from functools import reduce
 from dataclasses import dataclass
 
@@ -88,6 +89,18 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._created: set[str] = set()
+        self._followers: dict[tuple[str, str], dict[str, Callable[[], object]]] = {}
+
+    def follow(self, layer: str, name: str, view: str, model: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Register ``model`` of a table as the session view ``view``, and again after each commit to the table."""
+
+        def refresh() -> DataFrame:
+            df = model(self.read(layer, name))
+            df.createOrReplaceTempView(view)
+            return df
+
+        self._followers.setdefault((layer, name), {})[view] = refresh
+        return refresh()
 
     # --- layout -------------------------------------------------------------
 
@@ -262,6 +275,8 @@ class Warehouse:
         # Listings return fully qualified paths; remember the commit the same way.
         qualified = fs.makeQualified(hpath).toString()
         self._created.add(qualified)
+        for refresh in self._followers.get((layer, name), {}).values():
+            refresh()
         return Commit(seq, kind, qualified)
 
     def create(
@@ -280,16 +295,26 @@ class Warehouse:
         return self.write_commit(layer, name, df, "append", partition_by, layout)
 
     def replace(
-        self, layer: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), layout: dict | None = None
+        self,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        partition_by: tuple[str, ...] = (),
+        layout: dict | None = None,
+        view: str | None = None,
     ) -> Commit:
         """Write a complete new version; readers switch to it only once it is committed.
 
+        The session view ``view`` moves to the new version before any file of the old one goes.
+
         Earlier commits that this warehouse object wrote itself are removed
         after the switch; commits of other runs are left in place (they are
         no longer read).
         """
         previous = self.commits(layer, name, committed_only=False)
         commit = self.write_commit(layer, name, df, "base", partition_by, layout)
+        if view:
+            self.read(layer, name).createOrReplaceTempView(view)
         for old in previous:
             if old.path in self._created:
                 fs, path = _hadoop_path(self.spark, old.path)
@@ -347,7 +372,5 @@ class Warehouse:
 
     def publish(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), layer: str = "mart") -> DataFrame:
         """Rebuild a model in full as a new version and expose it under its public name."""
-        self.replace(layer, name, df, partition_by)
-        published = self.read(layer, name)
-        published.createOrReplaceTempView(name)
-        return published
+        self.replace(layer, name, df, partition_by, view=name)
+        return self.read(layer, name)

@@ -23,6 +23,7 @@ import posixpath
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+from decimal import Decimal
 from collections.abc import Iterator
 
 import pandas as pd
@@ -193,7 +194,10 @@ def _convert(cell: tuple[str, str] | None, dtype: T.DataType, date1904: bool, mi
             return "TRUE" if text == "1" else "FALSE"
         return text
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
-        return int(float(text)) if kind != "b" else int(text)
+        number = Decimal(text)
+        if number != number.to_integral_value():
+            raise WorkbookError(f"{text} is not a whole number")
+        return int(number)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return float(text)
     if isinstance(dtype, T.DecimalType):
@@ -248,8 +252,6 @@ def _decode_sheet(sheet_name: str, schema: T.StructType, missing_texts: frozense
                     positions = [header[f.name] for f in schema.fields]
                     records = []
                     for cells in rows:
-                        if not cells:
-                            continue
                         records.append(
                             [_convert(cells.get(p), f.dataType, date1904, missing_texts) for p, f in zip(positions, schema.fields)]
                         )

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.columns import exact_sum
-from ledgerlake.operators.joins import small_or_shuffled
 from ledgerlake.operators.staging import stg_distributors, stg_transactions
 from ledgerlake.plans.load import RAW, load_create, load_incremental, one_row_per_id, upsert
 from ledgerlake.plans.warehouse import Warehouse
@@ -170,9 +169,7 @@ def start_updates_merge(
 
 def windowed_region_revenue(stream: DataFrame, distributors_raw: DataFrame, lateness: str = "2 days", window: str = "1 hour") -> DataFrame:
     """Hourly revenue per distributor region; rows older than the watermark, or without a time, are dropped."""
-    regions = small_or_shuffled(
-        stg_distributors(distributors_raw).select(F.col("distributor_id").alias("__d_id"), "region")
-    )
+    regions = stg_distributors(distributors_raw).select(F.col("distributor_id").alias("__d_id"), "region")
     # A row without a time belongs to no hour (and would never leave the state).
     staged = stream.where(F.col("transaction_id").isNotNull() & F.col("transaction_date").isNotNull()).select(
         F.col("transaction_id"),

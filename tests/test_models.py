@@ -12,20 +12,26 @@ from ledgerlake.sources.tables import SheetFolder
 def test_trend_forecast_matches_least_squares(spark):
     # Made-up monthly series with a known trend and noise.
     rng = np.random.default_rng(3)
-    rows, expected = [], {}
+    rows, expected, known = [], {}, {}
     for series in ("a", "b", "c"):
         months = sorted(rng.choice(np.arange(24), size=14, replace=False))
         values = [float(100 + 7 * m + rng.normal(0, 5)) for m in months]
         for m, v in zip(months, values):
             rows.append((series, 2024 + int(m) // 12, int(m) % 12 + 1, v))
-        slope, intercept = np.polyfit([2024 * 12 + m for m in months], values, 1)
-        last = 2024 * 12 + max(months)
+        known[series] = dict(zip(months, values))
+    last = max(max(months) for months in known.values())
+    for series, values in known.items():
+        # Months without sales count as zero up to the last month of all series.
+        span = range(min(values), last + 1)
+        slope, intercept = np.polyfit(list(span), [values.get(m, 0.0) for m in span], 1)
         expected[series] = [max(0.0, intercept + slope * (last + h)) for h in (1, 2, 3)]
     history = spark.createDataFrame(rows, "series string, year long, month long, revenue double")
     got = trend_forecast(history, ["series"], "revenue", horizon=3, seasonal=False).orderBy("series", "year", "month").collect()
     for series, values in expected.items():
         mine = [r["forecast_revenue"] for r in got if r["series"] == series]
         assert np.allclose(mine, values, rtol=1e-6)
+        first = next(r for r in got if r["series"] == series)
+        assert first["year"] * 12 + first["month"] - 1 == 2024 * 12 + last + 1
 
 
 def test_kmeans_assigns_every_selling_distributor_once(spark, sf_small):

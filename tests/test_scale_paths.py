@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import marts, reports
+from ledgerlake.operators.joins import join_dimension
 from ledgerlake.plans import load, pipeline
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.sources.tables import SheetFolder, read_sheet
@@ -38,38 +39,40 @@ def test_mart_is_the_same_when_no_dimension_may_be_broadcast(spark, sf_small):
     args = (f.transactions(), f.products(), f.distributors(), f.salespersons(), f.calendar())
     broadcast = marts.mart_sales_performance(*args).collect()
     with no_size_based_broadcast(spark):
-        shuffled = marts.mart_sales_performance(*args, max_broadcast_rows=0)
+        shuffled = marts.mart_sales_performance(*args)
         assert "SortMergeJoin" in _plan(shuffled) and "BroadcastExchange" not in _plan(shuffled)
         shuffled_rows = shuffled.collect()
     assert sorted(map(tuple, broadcast), key=repr) == sorted(map(tuple, shuffled_rows), key=repr)
 
 
-def test_skewed_key_is_salted_in_a_shuffle_join(spark):
-    # A made-up fact where one distributor holds most rows, joined by shuffle.
-    fact = spark.range(200_000).select(
-        F.when(F.col("id") % 10 < 7, F.lit("HOT")).otherwise(F.concat(F.lit("D"), (F.col("id") % 5000).cast("string"))).alias("distributor_id"),
-        F.col("id"),
+def test_rows_without_a_key_are_spread_over_tasks(spark):
+    # A made-up fact where most rows have no distributor, joined by shuffle.
+    fact = spark.range(20_000).select(
+        F.when(F.col("id") % 10 > 6, F.concat(F.lit("D"), (F.col("id") % 500).cast("string"))).alias("distributor_id"), "id"
     )
-    dim = spark.range(5000).select(F.concat(F.lit("D"), F.col("id").cast("string")).alias("d_id"), F.col("id").alias("n"))
-    dim = dim.unionByName(spark.range(1).select(F.lit("HOT").alias("d_id"), F.lit(-1).cast("long").alias("n")))
-    from ledgerlake.operators.joins import left_join_dimension
-
+    dim = spark.range(400).select(F.concat(F.lit("D"), F.col("id").cast("string")).alias("d_id"), F.col("id").alias("n"))
     with no_size_based_broadcast(spark):
-        joined = left_join_dimension(fact, dim, "distributor_id", "d_id", max_broadcast_rows=0)
-        assert "__salt" in _plan(joined)
-        assert joined.count() == 200_000
-        assert joined.where("distributor_id = 'HOT' and n = -1").count() == 140_000
+        joined = join_dimension(fact, dim, "distributor_id", "d_id", spread_by="id")
         plain = fact.join(dim, F.col("distributor_id") == F.col("d_id"), "left")
         assert joined.exceptAll(plain).count() == 0 and plain.exceptAll(joined).count() == 0
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            by_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("distributor_id").isNull()).alias("bare"))
+            assert by_task.where("bare > 0").count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+        finally:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
-def test_hot_keys_are_found_from_a_sample(spark):
-    from ledgerlake.operators.joins import hot_keys
-
-    fact = spark.range(100_000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("KA-1")).otherwise(F.concat(F.lit("D"), F.col("id").cast("string"))).alias("k")
-    )
-    assert hot_keys(fact, "k", share=0.02, fraction=0.05) == ["KA-1"]
+def test_staging_view_follows_appends_and_compaction(spark, scratch, sf_small):
+    warehouse = Warehouse(spark, scratch)
+    for name in ("transactions", "products", "distributors", "salespersons", "monthly_targets", "date_table"):
+        load.load_create(warehouse, name, read_sheet(spark, sf_small, name))
+    pipeline.publish_staging_views(warehouse)
+    before = spark.table("stg_transactions").count()
+    warehouse.append("raw", "transactions", read_sheet(spark, sf_small, "transactions"))
+    assert spark.table("stg_transactions").count() == 2 * before
+    warehouse.compact("raw", "transactions")
+    assert spark.table("stg_transactions").count() == 2 * before
 
 
 def test_stored_mart_reads_only_the_requested_year(spark, scratch, sf_small):
@@ -113,7 +116,7 @@ def test_command_line_runs_the_job_and_a_report(spark, scratch, sf_small):
     assert spark.read.parquet(output).count() == 5
 
 
-def test_salted_anti_join_finds_the_same_orphans(spark):
+def test_shuffled_anti_join_finds_the_same_orphans(spark):
     from ledgerlake.operators.quality import check_relationships
 
     # Made-up child rows: one key holds a third of them, a few keys have no parent.
@@ -125,11 +128,8 @@ def test_salted_anti_join_finds_the_same_orphans(spark):
         spark.range(1).select(F.lit("KA").alias("k"))
     )
     with no_size_based_broadcast(spark):
-        from ledgerlake.operators.joins import join_dimension
-
         parent_keys = parent.withColumnRenamed("k", "pk")
-        orphans = join_dimension(child, parent_keys, "k", "pk", "left_anti", max_broadcast_rows=0)
-        assert "__salt" in _plan(orphans)
+        orphans = join_dimension(child, parent_keys, "k", "pk", "left_anti")
         expected = child.join(parent_keys, F.col("k") == F.col("pk"), "left_anti")
         assert orphans.exceptAll(expected).count() == 0 and expected.exceptAll(orphans).count() == 0
         assert check_relationships(child, "k", parent, "k", ["row_id", "k"]).count() == expected.count()
