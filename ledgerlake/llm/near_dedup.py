@@ -35,6 +35,7 @@ SKETCH_SIZE = 64
 RUN = 3
 SPARED = 8
 LONG_LIST = 40
+CENTRES = 8
 ESTIMATE_SLACK = 0.3
 
 
@@ -207,7 +208,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     )
 
     met = lists.groupBy("set_key").agg(F.sum("length").alias("met"))
-    central, random = F.struct("met", "set_key"), F.struct(F.xxhash64("run", "set_key"), "set_key")
+    central, random = F.struct("met", "set_key"), F.struct(F.xxhash64(F.pmod("run", F.lit(CENTRES)), "set_key"), "set_key")
     centres = (
         lists.join(met, "set_key")
         .groupBy("run")
