@@ -12,7 +12,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,60 +19,127 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.word_table import WordTable
-from ledgerlake.llm.words import detach_stops, find_words, text_slices, word_hashes
+from ledgerlake.llm.words import detach_stops, find_words, mix, sequence_hashes, text_slices, word_hashes
 
 TRAINING_DOCUMENTS = 400
 PASSES = 3
 PART = 32
+AT_ONCE = 20_000
+LOW_BITS = np.uint64((1 << 18) - 1)
 UNSEEN = 1e-7
 UNDETERMINED = "und"
 
 
-def _automaton(pieces: list[str]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for i, piece in enumerate(pieces):
-        automaton.add_word(piece, (len(piece), i))
-    automaton.make_automaton()
-    return automaton
+class Vocabulary:
+    """Pieces by the hash of their characters."""
 
+    def __init__(self, pieces: list[str]):
+        characters, ends = _characters(pieces)
+        hashes = sequence_hashes(characters, np.append(0, ends[:-1]), ends)
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        self.low_bits = np.zeros(int(LOW_BITS) + 1, bool)
+        self.low_bits[hashes & LOW_BITS] = True
+        self.longest = max(map(len, pieces), default=0)
 
-def _parts(word: str) -> list[str]:
-    return [word[i : i + PART] for i in range(0, len(word), PART)]
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are pieces, and which pieces."""
+        # Most strings are no piece; a small table of the lowest bits tells that of nearly all.
+        at = np.flatnonzero(self.low_bits[hashes & LOW_BITS])
+        if len(at):
+            place = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+            met = self.hashes[place] == hashes[at]
+            at, place = at[met], place[met]
+            return at, self.order[place]
+        return at, at
 
 
-def _edges(automaton: ahocorasick.Automaton, part: str) -> list[tuple[int, int, int]]:
-    """(start, end, piece) of all pieces in ``part``; -1 stands for a character without one."""
-    found = [(end + 1 - length, end + 1, piece) for end, (length, piece) in automaton.iter(part)]
-    covered = {end for start, end, _ in found if end - start == 1}
-    return sorted([*found, *((i, i + 1, -1) for i in range(len(part)) if i + 1 not in covered)], key=lambda e: e[1])
+def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each character of all ``words``, and where each word ends."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return mix(codes.astype(np.uint64) + np.uint64(1)), np.cumsum([len(w) for w in words], dtype=np.int64)
 
 
-def _forward(edges: list[tuple[int, int, int]], length: int, chances: list[float]) -> list[float]:
-    reached = [1.0] + [0.0] * length
-    for start, end, piece in edges:
-        reached[end] += reached[start] * chances[piece]
-    return reached
+class Lattice:
+    """All ways to cut many words into pieces.
+
+    Words are taken in parts of at most ``PART`` characters.  A step holds the
+    pieces of one length that end at one place, with the part of each.  A
+    character without a piece of its own counts as the piece -1.
+    """
+
+    def __init__(self, words: list[str], vocabulary: Vocabulary):
+        characters, ends = _characters(words)
+        lengths = np.diff(ends, prepend=0)
+        counts = -(-lengths // PART)
+        self.word = np.repeat(np.arange(len(words)), counts)
+        before = (np.arange(len(self.word)) - np.repeat(np.cumsum(counts) - counts, counts)) * PART
+        self.sizes = np.minimum(lengths[self.word] - before, PART)
+        part = np.repeat(np.arange(len(self.word)), self.sizes)
+        inside = np.arange(len(part)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        room = self.sizes[part] - inside
+        found = []
+        for length in range(1, max(min(vocabulary.longest, PART), 1) + 1):
+            at = np.flatnonzero(room >= length)
+            known, piece = vocabulary.find(sequence_hashes(characters, at, at + length))
+            if length > 1:
+                at = at[known]
+            else:
+                all_pieces = np.full(len(at), -1)
+                all_pieces[known] = piece
+                piece = all_pieces
+            found.append(((inside[at] + length) * (PART + 1) + length, part[at], piece))
+        keys, parts, pieces = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(keys.astype(np.uint16), kind="stable")
+        steps, first = np.unique(keys[order], return_index=True)
+        bounds = np.append(first, len(order)).tolist()
+        self.steps = [
+            (*divmod(step, PART + 1), parts[order[a:b]], pieces[order[a:b]])
+            for step, a, b in zip(steps.tolist(), bounds[:-1], bounds[1:], strict=True)
+        ]
+
+    def forward(self, chances: np.ndarray) -> np.ndarray:
+        """For each place in a part: the chance of all ways to get there, for each column of ``chances``."""
+        reached = np.zeros((PART + 1, len(self.sizes), chances.shape[1]))
+        reached[0] = 1
+        for end, length, part, piece in self.steps:
+            reached[end, part] += reached[end - length, part] * chances[piece]
+        return reached
+
+    def log_chances(self, chances: np.ndarray) -> np.ndarray:
+        """The log probability of each word, for each column of ``chances``."""
+        whole = np.log(np.maximum(self.forward(chances)[self.sizes, np.arange(len(self.sizes))], 1e-300))
+        sums = np.zeros((self.word[-1] + 1 if len(self.word) else 0, chances.shape[1]))
+        np.add.at(sums, self.word, whole)
+        return sums
+
+    def expected_uses(self, chances: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """How often each piece is used in words that occur ``times`` times."""
+        every = np.arange(len(self.sizes))
+        reached = self.forward(chances[:, None])[:, :, 0]
+        ahead = np.zeros_like(reached)
+        ahead[self.sizes, every] = times[self.word] / reached[self.sizes, every]
+        uses = np.zeros(len(chances))
+        for end, length, part, piece in reversed(self.steps):
+            share = chances[piece] * ahead[end, part]
+            ahead[end - length, part] += share
+            uses += np.bincount(piece % len(chances), reached[end - length, part] * share, len(chances))
+        return uses
 
 
 def fit_pieces(words: Counter, pieces: list[str], passes: int = PASSES) -> np.ndarray:
     """Piece probabilities for ``words`` with their counts; the last entry is for unknown characters."""
-    automaton = _automaton(pieces)
-    lattices = [(_edges(automaton, part), len(part), times) for word, times in words.items() for part in _parts(word)]
-    expected = np.full(len(pieces) + 1, 0.01)
-    for edges, _, times in lattices:
-        for start, end, piece in edges:
-            expected[piece] += times * 0.1 ** (1 / (end - start))
+    vocabulary, texts = Vocabulary(pieces), list(words)
+    lattices = [
+        (Lattice(texts[i : i + AT_ONCE], vocabulary), np.array([words[w] for w in texts[i : i + AT_ONCE]], float))
+        for i in range(0, len(texts), AT_ONCE)
+    ]
+    # Long pieces start out likelier than the characters that they consist of.
+    chances = np.array([0.1 ** (1 / len(piece)) for piece in pieces] + [UNSEEN])
+    chances /= chances.sum()
     for _ in range(passes):
-        chances = (expected / expected.sum()).tolist()
-        expected = np.full(len(pieces) + 1, 0.01)
-        for edges, length, times in lattices:
-            reached = _forward(edges, length, chances)
-            ahead = [0.0] * length + [1.0]
-            for start, end, piece in reversed(edges):
-                share = chances[piece] * ahead[end]
-                ahead[start] += share
-                expected[piece] += times * reached[start] * share / reached[length]
-    chances = expected / expected.sum()
+        expected = 0.01 + sum(lattice.expected_uses(chances, times) for lattice, times in lattices)
+        chances = expected / expected.sum()
     chances[-1] = 0
     return np.maximum(chances, UNSEEN)
 
@@ -114,15 +180,14 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     size = len(model.languages)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(model.pieces)
+        vocabulary, chances = Vocabulary(model.pieces), np.array(model.chances).reshape(size, -1).T
 
         def logs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            found = []
-            for word in words:
-                lattices = [(_edges(automaton, x), len(x)) for x in _parts(word.decode().lower())]
-                found.append([[_forward(e, n, chances)[n] for e, n in lattices] for chances in model.chances])
-            values = [np.log(np.maximum(x, 1e-300)).sum(axis=1) for x in found]
-            return np.full(len(words), size), np.concatenate([*values, np.zeros(0)])
+            texts = [word.decode().lower() for word in words]
+            found = [
+                Lattice(texts[i : i + AT_ONCE], vocabulary).log_chances(chances) for i in range(0, len(texts), AT_ONCE)
+            ]
+            return np.full(len(words), size), np.concatenate([x.ravel() for x in found])
 
         table = WordTable(logs)
         for batch in batches:

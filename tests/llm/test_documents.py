@@ -210,9 +210,20 @@ def test_language_of_held_out_documents(spark):
 
 
 def test_all_segmentations_count():
-    automaton = language_id._automaton(["a", "b", "ab"])
-    edges = language_id._edges(automaton, "ab")
-    assert language_id._forward(edges, 2, [0.5, 0.2, 0.3, 0.0])[2] == pytest.approx(0.5 * 0.2 + 0.3)
+    chances = {"a": 0.2, "b": 0.1, "ab": 0.3, "ba": 0.1, "aba": 0.05, "é": 0.2}
+    unknown = 1e-7
+
+    def brute_force(word: str) -> float:
+        if not word:
+            return 1.0
+        ways = sum(chance * brute_force(word[len(piece) :]) for piece, chance in chances.items() if word.startswith(piece))
+        return ways if word[0] in chances else unknown * brute_force(word[1:])
+
+    words = ["a", "abab", "bxa", "éab", "ababababab", "🙂ba"]
+    lattice = language_id.Lattice([*words, "ab" * 16 + "aba"], language_id.Vocabulary(list(chances)))
+    found = np.exp(lattice.log_chances(np.array([[*chances.values(), unknown]]).T))[:, 0]
+    # A long word is cut after 32 characters.
+    assert found == pytest.approx([*map(brute_force, words), brute_force("ab" * 16) * brute_force("aba")])
 
 
 def test_context_tree_is_a_probability_and_learns(documents, texts, empty):
