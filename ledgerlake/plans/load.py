@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.quality import quarantine_reasons
 from ledgerlake.operators.staging import stg_date, stg_distributors, stg_products, stg_salespersons
-from ledgerlake.plans.warehouse import Warehouse, bucket_of
+from ledgerlake.plans.warehouse import LOADS, Warehouse, bucket_of
 from ledgerlake.schemas import FACT_TABLE, RAW_SCHEMAS, schema_for
 from ledgerlake.session import reliable_checkpoint
 
@@ -149,7 +149,8 @@ def load_incremental(warehouse: Warehouse, table: str, sheet: DataFrame, key: st
     """
     stored = warehouse.read(RAW, table)
     added = reliable_checkpoint(incremental_rows(stored, conform(sheet, table), key))
-    warehouse.append(RAW, table, added)
+    if not added.isEmpty():
+        warehouse.append(RAW, table, added)
     return added
 
 
@@ -168,7 +169,9 @@ def upsert(warehouse: Warehouse, table: str, sheet: DataFrame, key: str = KEY) -
     layout = warehouse.layout(RAW, table)
     if layout.get("bucket_key") != key:
         merged = reliable_checkpoint(upsert_rows(warehouse.read(RAW, table), incoming, key))
-        warehouse.replace(RAW, table, merged, layout={**fact_layout(warehouse, key), "unique_key": True})
+        warehouse.replace(RAW, table, merged, layout={
+            **fact_layout(warehouse, key), "unique_key": True, LOADS: sorted(warehouse.notes(RAW, table, LOADS))
+        })
         return warehouse.read(RAW, table)
     bucket = bucket_of(F.col(key), int(layout["buckets"]))
     touched = incoming.where(F.col(key).isNotNull()).select(bucket.alias("b"))
@@ -207,6 +210,13 @@ def load_sheet(warehouse: Warehouse, table: str, sheet: DataFrame, incremental:
     return "skipped"
 
 
+def sheet_digest(sheet: DataFrame) -> str:
+    """A text that tells sheets with different rows apart, whatever the order of their rows."""
+    row = F.xxhash64(*sheet.columns).cast("decimal(38,0)")
+    count, total = sheet.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return f"{count}:{total}"
+
+
 def load_with_quarantine(
     warehouse: Warehouse,
     sheet: DataFrame,
@@ -220,7 +230,10 @@ def load_with_quarantine(
     """Validate raw transactions, load the good rows and quarantine the rest with a reason.
 
     Every row lands in exactly one of the two tables.  The classified rows
-    are checkpointed once so both writes see the same classification.
+    are checkpointed once so both writes see the same classification.  Each
+    write notes the digest of the sheet, and a table that has noted it is left
+    as it is: a load that stopped between the two writes can be started again,
+    and a sheet that was loaded in full adds nothing.
     """
     classified = reliable_checkpoint(quarantine_reasons(
         conform(sheet, table),
@@ -231,14 +244,12 @@ def load_with_quarantine(
     ))
     good = classified.where(F.col("reason").isNull()).drop("reason")
     bad = classified.where(F.col("reason").isNotNull())
-    if warehouse.exists(RAW, table):
-        warehouse.append(RAW, table, good)
-    else:
-        warehouse.create(RAW, table, good)
-    if warehouse.exists(RAW, quarantine_table):
-        warehouse.append(RAW, quarantine_table, bad)
-    else:
-        warehouse.create(RAW, quarantine_table, bad)
+    load = sheet_digest(classified.drop("reason"))
+    for name, rows in ((table, good), (quarantine_table, bad)):
+        if not warehouse.exists(RAW, name):
+            warehouse.create(RAW, name, rows, layout={LOADS: [load]})
+        elif load not in warehouse.notes(RAW, name, LOADS):
+            warehouse.append(RAW, name, rows, notes={LOADS: [load]})
     counts = classified.groupBy(F.col("reason").isNull().alias("loaded")).count().collect()
     by_kind = {bool(r["loaded"]): int(r["count"]) for r in counts}
     return {"loaded": by_kind.get(True, 0), "rejected": by_kind.get(False, 0)}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import marts, quality, staging
 from ledgerlake.plans.load import RAW, load_incremental, load_sheet
-from ledgerlake.plans.warehouse import Warehouse
+from ledgerlake.plans.warehouse import LOADS, Warehouse
 from ledgerlake.schemas import FACT_TABLE, WORKBOOK_TABLES
 
 MART = "mart"
@@ -65,25 +65,32 @@ def build_sales_mart(views: dict[str, DataFrame]) -> DataFrame:
 
 def publish_sales_mart(warehouse: Warehouse, views: dict[str, DataFrame]) -> DataFrame:
     """Rebuild the sales mart as a new version partitioned by year and switch readers to it."""
-    return warehouse.publish(SALES_MART, build_sales_mart(views), partition_by=("year",))
+    loads = [c.name for c in warehouse.live_commits(RAW, FACT_TABLE)]
+    return warehouse.publish(SALES_MART, build_sales_mart(views), partition_by=("year",), notes={LOADS: loads})
 
 
-def refresh_sales_mart(warehouse: Warehouse, new_transactions_raw: DataFrame, views: dict[str, DataFrame]) -> DataFrame:
-    """Append the mart rows of newly loaded transactions only, without a rebuild.
+def refresh_sales_mart(warehouse: Warehouse, views: dict[str, DataFrame]) -> DataFrame:
+    """Append the mart rows of the fact loads that the stored mart lacks, without a rebuild.
 
-    Only the new transactions are staged and joined to the dimensions; the
-    result is one more commit of the stored mart, which stays readable
-    throughout.  The outcome equals a full rebuild as long as the
-    dimensions are unchanged, which the skip-existing policy guarantees.
+    The mart notes which loads its rows come from, so a refresh also catches up
+    on loads of earlier runs that stopped before theirs.  Only the missing loads
+    are staged and joined to the dimensions; the result is one more commit of
+    the stored mart, which stays readable throughout.  The outcome equals a full
+    rebuild as long as the dimensions are unchanged, which the skip-existing
+    policy guarantees.  After a merge or another rewrite of stored facts, the
+    mart is rebuilt.
     """
-    new_rows = marts.mart_sales_performance(
-        staging.stg_transactions(new_transactions_raw),
-        views["stg_products"],
-        views["stg_distributors"],
-        views["stg_salespersons"],
-        views["stg_date"],
-    )
-    warehouse.append(MART, SALES_MART, new_rows, partition_by=("year",))
+    loads = warehouse.live_commits(RAW, FACT_TABLE)
+    present = warehouse.notes(MART, SALES_MART, LOADS)
+    missing = [c for c in loads if c.name not in present]
+    if not present or present - {c.name for c in loads} or any(c.kind != "append" for c in missing):
+        return publish_sales_mart(warehouse, views)
+    if missing:
+        new_rows = build_sales_mart(
+            views | {"stg_transactions": staging.stg_transactions(warehouse.read_commits(RAW, FACT_TABLE, missing))}
+        )
+        notes = {LOADS: [c.name for c in missing]}
+        warehouse.append(MART, SALES_MART, new_rows, partition_by=("year",), notes=notes)
     published = warehouse.read(MART, SALES_MART)
     published.createOrReplaceTempView(SALES_MART)
     return published
@@ -155,7 +162,6 @@ def run_elt(
 
 
 def load_updates_and_refresh(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Incrementally load a later fact sheet and append only its new rows to the sales mart."""
-    added = load_incremental(warehouse, FACT_TABLE, updates)
-    views = publish_staging_views(warehouse)
-    return refresh_sales_mart(warehouse, added, views)
+    """Incrementally load a later fact sheet and append only new rows to the sales mart."""
+    load_incremental(warehouse, FACT_TABLE, updates)
+    return refresh_sales_mart(warehouse, publish_staging_views(warehouse))

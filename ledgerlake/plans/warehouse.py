@@ -42,6 +42,8 @@ SUCCESS_MARKER = "_SUCCESS"
 SCHEMA_FILE = "_schema.json"
 LAYOUT_FILE = "_layout.json"
 BUCKET_COLUMN = "__bucket"
+# The note that names the loads whose rows a commit holds.
+LOADS = "loads"
 
 
 class TableExistsError(RuntimeError):
@@ -58,6 +60,10 @@ class Commit:
     kind: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -168,6 +174,10 @@ class Warehouse:
         live = self.live_commits(layer, name)
         return bool(live) and bool(self.commit_layout(live[-1]).get("unique_key"))
 
+    def notes(self, layer: str, name: str, key: str) -> set[str]:
+        """What the live commits of a table have noted under ``key``, such as the loads that they hold."""
+        return {note for c in self.live_commits(layer, name) for note in self.commit_layout(c).get(key, [])}
+
     def _bucket_dirs(self, commit: Commit) -> dict[int, str]:
         fs, folder = _hadoop_path(self.spark, commit.path)
         found = {}
@@ -225,6 +235,12 @@ class Warehouse:
             parts = [p.select(*schema.fieldNames()) for p in parts]
         return reduce(DataFrame.unionByName, parts)
 
+    def read_commits(self, layer: str, name: str, commits: list[Commit]) -> DataFrame:
+        """The rows that some commits of a table wrote."""
+        schema = self.stored_schema(self.live_commits(layer, name)[0])
+        parts = [self.spark.read.schema(schema).parquet(c.path).select(*schema.fieldNames()) for c in commits]
+        return reduce(DataFrame.unionByName, parts)
+
     # --- writing ------------------------------------------------------------
 
     def _next_seq(self, layer: str, name: str) -> int:
@@ -287,12 +303,14 @@ class Warehouse:
             raise TableExistsError(f"{layer}.{name} already exists")
         return self.write_commit(layer, name, df, "base", partition_by, layout)
 
-    def append(self, layer: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> Commit:
-        """Add rows to an existing table as a new commit."""
+    def append(
+        self, layer: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), notes: dict | None = None
+    ) -> Commit:
+        """Add rows to an existing table as a new commit, with ``notes`` kept beside them."""
         if not self.exists(layer, name):
             raise TableMissingError(f"{layer}.{name} has no committed load")
         layout = {k: v for k, v in self.layout(layer, name).items() if k in ("bucket_key", "buckets")}
-        return self.write_commit(layer, name, df, "append", partition_by, layout)
+        return self.write_commit(layer, name, df, "append", partition_by, layout | (notes or {}))
 
     def replace(
         self,
@@ -347,6 +365,7 @@ class Warehouse:
         layout = {k: v for k, v in self.layout(layer, name).items() if k in ("bucket_key", "buckets")}
         if self.is_unique(layer, name):
             layout["unique_key"] = True
+        layout[LOADS] = sorted(self.notes(layer, name, LOADS))
         return self.replace(layer, name, reliable_checkpoint(self.read(layer, name)), partition_by, layout)
 
     def tables(self, layer: str) -> list[str]:
@@ -370,7 +389,14 @@ class Warehouse:
                 registered.append(name)
         return registered
 
-    def publish(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), layer: str = "mart") -> DataFrame:
+    def publish(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: tuple[str, ...] = (),
+        layer: str = "mart",
+        notes: dict | None = None,
+    ) -> DataFrame:
         """Rebuild a model in full as a new version and expose it under its public name."""
-        self.replace(layer, name, df, partition_by, view=name)
+        self.replace(layer, name, df, partition_by, notes, view=name)
         return self.read(layer, name)

@@ -105,6 +105,42 @@ def test_mart_refresh_equals_full_rebuild(spark, scratch, sf_small):
     assert refreshed.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(refreshed).count() == 0
 
 
+def test_mart_refresh_after_a_stop_between_load_and_refresh(spark, scratch, sf_small):
+    warehouse = Warehouse(spark, scratch)
+    for name in ("transactions", "products", "distributors", "salespersons", "monthly_targets", "date_table"):
+        load.load_create(warehouse, name, read_sheet(spark, sf_small, name))
+    pipeline.publish_sales_mart(warehouse, pipeline.publish_staging_views(warehouse))
+    updates = read_sheet(spark, sf_small, "transaction_updates")
+    assert load.load_incremental(warehouse, "transactions", updates).count() > 0
+    restarted = Warehouse(spark, scratch)
+    for _ in range(2):
+        refreshed = pipeline.load_updates_and_refresh(restarted, updates)
+        rebuilt = pipeline.build_sales_mart(pipeline.publish_staging_views(restarted))
+        assert refreshed.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(refreshed).count() == 0
+    assert len(restarted.live_commits("mart", pipeline.SALES_MART)) == 2
+
+
+def test_quarantine_after_a_stop_between_its_writes(spark, scratch, sf_small, monkeypatch):
+    sheets = [read_sheet(spark, sf_small, n) for n in ("transactions", "date_table", "products", "distributors", "salespersons")]
+    create = Warehouse.create
+
+    def stop_before_quarantine(self, layer, name, *args, **options):
+        if name == "transactions_quarantine":
+            raise RuntimeError("stopped")
+        return create(self, layer, name, *args, **options)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "create", stop_before_quarantine)
+        with pytest.raises(RuntimeError, match="stopped"):
+            load.load_with_quarantine(Warehouse(spark, scratch), *sheets)
+    for _ in range(2):
+        warehouse = Warehouse(spark, scratch)
+        counts = load.load_with_quarantine(warehouse, *sheets)
+        assert warehouse.read("raw", "transactions").count() == counts["loaded"]
+        assert warehouse.read("raw", "transactions_quarantine").count() == counts["rejected"]
+        assert sum(counts.values()) == sheets[0].count()
+
+
 def test_elt_rerun_changes_nothing(spark, scratch, sf_small):
     sheets = {n: read_sheet(spark, sf_small, n) for n in ("transactions", "products", "distributors", "salespersons", "monthly_targets", "date_table")}
     first = pipeline.run_elt(spark, sheets, Warehouse(spark, scratch), fail_on_check=False).collect()
