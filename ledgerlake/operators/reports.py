@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.columns import TOTAL, exact_sum, rounded_ratio
+from ledgerlake.functions.columns import TOTAL, calendar_day, exact_sum, rounded_ratio
 from ledgerlake.operators.ordering import equal_size_bucket, running_totals
+from ledgerlake.operators.staging import UNKNOWN_DISTRIBUTOR_ID, zero_filled_money
 from ledgerlake.session import reliable_checkpoint
 
 RETURNED = "Returned"
@@ -654,3 +655,98 @@ def region_quarter_target_attainment(targets: DataFrame, transactions: DataFrame
         rounded_ratio("reported_revenue", "target_revenue").alias("reported_attainment_percent"),
         rounded_ratio("transaction_revenue", "target_revenue").alias("transaction_attainment_percent"),
     )
+
+
+def distributor_churn_by_region(
+    transactions: DataFrame, distributors: DataFrame, until: dt.date = dt.date(2025, 12, 31)
+) -> DataFrame:
+    """Selling distributors per region and month, how many never sold again, and their revenue in that month.
+
+    Sales after ``until`` are left out, and a last sale in its month is no
+    churn yet.  A distributor listed in several regions counts in the first by
+    name.  Sales without a listed distributor are left out.
+    """
+    regions = (
+        distributors.where(F.col("distributor_id") != UNKNOWN_DISTRIBUTOR_ID)
+        .groupBy("distributor_id")
+        .agg(F.min("region").alias("region"))
+    )
+    months = (
+        transactions.where(F.col("transaction_date") <= F.lit(until))
+        .groupBy("distributor_id", F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month"))
+        .agg(exact_sum("revenue_ngn").alias("revenue"))
+    )
+    month = F.struct("year", "month")
+    last = F.max(month).over(Window.partitionBy("distributor_id"))
+    is_open = (F.col("year") == until.year) & (F.col("month") == until.month)
+    flagged = months.withColumn("churns", (last == month) & ~is_open).join(regions, "distributor_id")
+    grouped = flagged.groupBy("region", "year", "month").agg(
+        F.count(F.lit(1)).alias("sellers"),
+        F.count_if("churns").alias("churned"),
+        F.coalesce(exact_sum(F.when(F.col("churns"), F.col("revenue"))), F.lit(0)).cast(TOTAL).alias("lost_revenue"),
+    )
+    churn_percent = rounded_ratio("churned", "sellers").alias("churn_percent")
+    return grouped.select("region", "year", "month", "sellers", "churned", churn_percent, "lost_revenue")
+
+
+def late_arrival_report(deliveries: DataFrame, days: int = 14) -> DataFrame:
+    """Transactions first delivered more than ``days`` days after their date, per load and month of the sale.
+
+    ``revenue_before`` is what earlier loads had brought for that month, so the
+    report shows by how much a load restates it.  Later deliveries of the same
+    transaction id do not count.
+    """
+    others = [c for c in deliveries.columns if c not in ("load_id", "transaction_id")]
+    first = (
+        deliveries.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.min(F.struct(F.to_date("loaded_at").alias("load_date"), "load_id", *others)).alias("first"))
+        .select("first.*")
+    )
+    day = calendar_day("transaction_date")
+    is_late = F.date_diff("load_date", day) > days
+    loads = (
+        first.where(day.isNotNull())
+        .withColumn("amount", zero_filled_money("revenue_ngn"))
+        .groupBy("load_id", "load_date", F.year(day).alias("year"), F.month(day).alias("month"))
+        .agg(
+            F.count_if(is_late).alias("transactions"),
+            exact_sum(F.when(is_late, F.col("amount"))).alias("revenue"),
+            exact_sum("amount").alias("all_revenue"),
+        )
+    )
+    # One row per load and month, so a month's window is as long as the number of loads.
+    earlier = Window.partitionBy("year", "month").orderBy("load_date", "load_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        loads.withColumn("month_closed", F.last_day(F.make_date("year", "month", F.lit(1))) < F.col("load_date"))
+        .withColumn("revenue_before", F.coalesce(F.sum("all_revenue").over(earlier), F.lit(0)).cast(TOTAL))
+        .where("transactions > 0")
+        .drop("all_revenue")
+    )
+
+
+def layer_revenue_reconciliation(raw_transactions: DataFrame, sales: DataFrame) -> DataFrame:
+    """Rows and revenue per month in the raw sheet, the staged table and the sales mart.
+
+    Shows what staging drops (rows without an id) and what the mart counts more
+    than once (sales whose product, distributor or salesperson is listed again).
+    """
+    amount, has_id = zero_filled_money("revenue_ngn"), F.col("transaction_id").isNotNull()
+    month = [F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month")]
+    raw = raw_transactions.groupBy(*month).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        exact_sum(amount).alias("raw_revenue"),
+        exact_sum(F.when(~has_id, amount)).alias("dropped_revenue"),
+        F.count_if(has_id).alias("staged_rows"),
+        exact_sum(F.when(has_id, amount)).alias("staged_revenue"),
+    )
+    # The mart has a year and month of its own, from the calendar sheet.
+    mart = sales.select("transaction_date", "revenue_ngn").groupBy(*month).agg(
+        F.count(F.lit(1)).alias("mart_rows"), exact_sum("revenue_ngn").alias("mart_revenue")
+    )
+    joined = _null_safe_join(raw, mart, ["year", "month"], "left")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("raw_rows", "staged_rows", "mart_rows")}
+    sums = {f"{c}_revenue": F.coalesce(f"{c}_revenue", F.lit(0)).cast(TOTAL) for c in ("raw", "dropped", "staged", "mart")}
+    return joined.withColumns(counts | sums).withColumn(
+        "added_revenue", (F.col("mart_revenue") - F.col("staged_revenue")).cast(TOTAL)
+    )

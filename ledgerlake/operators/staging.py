@@ -21,7 +21,7 @@ UNKNOWN_DISTRIBUTOR_NAME = "Unknown Distributor"
 UNKNOWN_REGION = "Unknown"
 
 
-def _zero_filled_money(c: str):
+def zero_filled_money(c: str):
     """Fill a missing amount with 0, then take it as an exact decimal."""
     return money(F.coalesce(F.col(c), F.lit(0.0)))
 
@@ -41,11 +41,11 @@ def stg_transactions(raw: DataFrame) -> DataFrame:
         F.col("salesperson_id"),
         F.col("quantity"),
         money("unit_price_ngn").alias("unit_price_ngn"),
-        _zero_filled_money("discount_pct").alias("discount_pct"),
-        _zero_filled_money("discount_amount_ngn").alias("discount_amount_ngn"),
-        _zero_filled_money("revenue_ngn").alias("revenue_ngn"),
-        _zero_filled_money("cogs_ngn").alias("cogs_ngn"),
-        _zero_filled_money("gross_profit_ngn").alias("gross_profit_ngn"),
+        zero_filled_money("discount_pct").alias("discount_pct"),
+        zero_filled_money("discount_amount_ngn").alias("discount_amount_ngn"),
+        zero_filled_money("revenue_ngn").alias("revenue_ngn"),
+        zero_filled_money("cogs_ngn").alias("cogs_ngn"),
+        zero_filled_money("gross_profit_ngn").alias("gross_profit_ngn"),
         trim_spaces("payment_method").alias("payment_method"),
         trim_spaces("delivery_status").alias("delivery_status"),
         trim_spaces("transaction_status").alias("transaction_status"),

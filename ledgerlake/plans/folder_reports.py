@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import approx, marts, models, quality, reports, staging
-from ledgerlake.schemas import RAW_SCHEMAS
+from ledgerlake.schemas import WORKBOOK_TABLES
 from ledgerlake.sources.tables import SheetFolder
 
 
@@ -264,7 +264,7 @@ def status_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and NULLs of every column of every table; one aggregation pass per table."""
     f = _f(spark, folder)
-    return quality.null_profile({name: f.raw(name) for name in RAW_SCHEMAS})
+    return quality.null_profile({name: f.raw(name) for name in (*WORKBOOK_TABLES, "transaction_updates")})
 
 
 def calendar_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,3 +335,20 @@ def region_quarter_target_attainment(spark: SparkSession, folder: str) -> DataFr
     """Targets, reported actuals and transaction revenue per target region and calendar quarter."""
     f = _f(spark, folder)
     return reports.region_quarter_target_attainment(f.targets(), f.transactions())
+
+
+def distributor_churn_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Selling distributors per region and month, and those that sold for the last time then."""
+    f = _f(spark, folder)
+    return reports.distributor_churn_by_region(f.transactions(), f.distributors())
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions delivered long after their own date, per load and month of the sale."""
+    return reports.late_arrival_report(_f(spark, folder).raw("transaction_deliveries"))
+
+
+def layer_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and revenue per month in the raw sheet, the staged table and the sales mart."""
+    f = _f(spark, folder)
+    return reports.layer_revenue_reconciliation(f.raw("transactions"), f.sales())

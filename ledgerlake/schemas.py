@@ -93,6 +93,11 @@ DATE_TABLE = T.StructType(
 
 # Raw table name -> declared schema.  A later transactions sheet
 # (transaction_updates) has the same columns as the fact sheet.
+# A log of all deliveries of the fact sheet: which load brought which row, and when.
+TRANSACTION_DELIVERIES = T.StructType(
+    [T.StructField("load_id", T.LongType()), T.StructField("loaded_at", T.TimestampNTZType()), *TRANSACTIONS.fields]
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "transactions": TRANSACTIONS,
     "products": PRODUCTS,
@@ -101,6 +106,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "monthly_targets": MONTHLY_TARGETS,
     "date_table": DATE_TABLE,
     "transaction_updates": TRANSACTIONS,
+    "transaction_deliveries": TRANSACTION_DELIVERIES,
 }
 
 # The six sheets of one workbook, in load order.  The fact table is the only
