@@ -2,28 +2,32 @@
 
 A text is spelled as its words, each closed by a space, and an end sign.  Every
 byte is eight binary decisions.  At each, all contexts of the last 0 to
-``DEPTH`` bytes of the word have a Krichevsky-Trofimov estimate, and the tree's
-weights mix them by how well each depth codes the training text.  The tree
-keeps contexts that hold at least a fixed share of the training bytes, so its
-size has a bound while its counts cover all texts.
+``DEPTH`` bytes of the word have a Krichevsky-Trofimov estimate, and the tree's weights mix
+them by how well each depth codes the training text.
+
+Every context of the training text is kept, so the tree grows with the corpus.
+It lies in a table: contexts that share their last three bytes form a branch,
+and a task weighs whole branches.  Only the top, contexts of up to two bytes,
+is weighed in one place, from sums over the branches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
-from ledgerlake.llm.word_table import WordTable
-from ledgerlake.llm.words import find_words, text_slices, word_hashes
+from ledgerlake.llm.words import TextSlice, Words, find_words, mix, text_slices, word_hashes
 
 DEPTH = 6
-CONTEXT_SHARE = 1 / 65536
+TOP_DEPTH = 2
+CHUNK_BYTES = 1 << 25
+BRANCH_GROUPS = 8
 FREQUENT_SHARE = 1 / 2_000_000
 SPACE, END = 0x20, 0x00
 _U = np.uint64
@@ -31,22 +35,29 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _context_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each closed word, the last ``DEPTH`` bytes (latest first) and the byte, as one code.
+def context_grams(part: TextSlice, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each spelled byte, the last ``DEPTH`` bytes (latest first) and the byte, as one code.
 
-    Also the index of each byte's word.  Before a word there are only spaces.
+    Also where each text's codes begin, with the end.  Before a word there are only spaces.
     """
-    pad = b" " * DEPTH
-    data = np.frombuffer(pad + b"".join(w + pad for w in words), np.uint8).astype(_U)
+    lengths, of_word = words.ends - words.starts, words.text_of_each()
+    sizes = np.bincount(of_word, lengths + 1, len(part)).astype(np.int64) + 1
+    ends = np.cumsum(sizes + DEPTH)
+    spelled = np.full(ends[-1], SPACE, np.uint8)
+    spelled[ends - 1] = END
+    shifts = np.arange(len(lengths)) + of_word * (DEPTH + 1) + DEPTH - words.starts + np.cumsum(lengths) - lengths
+    source = np.repeat(words.starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    spelled[source + np.repeat(shifts, lengths)] = _LOWER[part.data[source]]
+    place = np.arange(len(spelled))
+    begins = np.append(True, spelled[:-1] == SPACE)
+    inside = (place - np.maximum.accumulate(np.where(begins, place, 0)))[DEPTH:]
+    data = spelled.astype(_U)
     codes = np.zeros(len(data) - DEPTH, _U)
     for back in range(1, DEPTH + 1):
-        codes = (codes << _U(8)) | data[DEPTH - back : len(data) - back]
+        codes = (codes << _U(8)) | np.where(back <= inside, data[DEPTH - back : len(data) - back], _U(SPACE))
     codes = (codes << _U(8)) | data[DEPTH:]
-    lengths = np.array([len(w) for w in words], np.int64)
-    starts = np.cumsum(lengths + DEPTH) - lengths - DEPTH
-    of_word = np.repeat(np.arange(len(words)), lengths + 1)
-    inside = np.arange(len(of_word)) - np.repeat(np.cumsum(lengths + 1) - lengths - 1, lengths + 1)
-    return codes[np.repeat(starts, lengths + 1) + inside], of_word
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    return codes[np.arange(bounds[-1]) + np.repeat(np.arange(len(part)) * DEPTH, sizes)], bounds
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -82,107 +93,151 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return log, (ones + 0.5) / (zeros + ones + 1)
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at the 255 binary decisions that spell a byte, from counts of bytes."""
-    halves = [counts.reshape(len(counts), 1 << bit, 2, 128 >> bit).sum(axis=3) for bit in range(8)]
-    both = np.concatenate(halves, axis=1)
-    return both[:, :, 0], both[:, :, 1]
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """The kept contexts of each depth, and log10 probabilities of the next byte in each."""
-
-    contexts: list[np.ndarray]
-    first: list[int]
-    chances: np.ndarray
-
-    def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with the space that closes it."""
-        codes, of_word = _context_grams(words)
-        return np.bincount(of_word, self._chances(codes), len(words))
-
-    def end_score(self) -> float:
-        start = int.from_bytes(b" " * DEPTH, "big") << 8 | END
-        return float(self._chances(np.array([start], _U))[0])
-
-    def _chances(self, codes: np.ndarray) -> np.ndarray:
-        row = np.zeros(len(codes), np.int64)
-        for depth in range(1, DEPTH + 1):
-            known, sought = self.contexts[depth], codes >> _U(8 * (DEPTH - depth + 1))
-            place = np.minimum(np.searchsorted(known, sought), max(len(known) - 1, 0))
-            if len(known):
-                row = np.where(known[place] == sought, self.first[depth] + place, row)
-        return self.chances[row, (codes & _U(255)).astype(np.int64)]
-
-
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """Weigh a tree given, for each depth, sorted contexts and the counts of bytes after each."""
-    log_weighted, state = None, []
-    for depth in range(len(levels) - 1, -1, -1):
-        contexts, counts = levels[depth]
-        log_here, chance_here = _estimate(*_decisions(counts))
-        below, rest = np.zeros_like(log_here), counts
-        if log_weighted is not None and len(levels[depth + 1][0]):
-            deeper, deeper_counts = levels[depth + 1]
-            parent = np.searchsorted(contexts, deeper >> _U(8))
-            np.add.at(below, parent, log_weighted)
-            rest = counts.copy()
-            np.subtract.at(rest, parent, deeper_counts)
-        log_rest, chance_rest = _estimate(*_decisions(rest))
-        split = below + log_rest
-        if depth == len(levels) - 1:
-            split = log_here
-        log_weighted = np.logaddexp(log_here, split) - np.log(2)
-        stay = np.exp(log_here - np.log(2) - log_weighted)
-        state.append((chance_here, chance_rest, stay))
-    state.reverse()
-    tables, mixed, left = [], np.zeros((1, 255)), np.ones((1, 255))
-    for depth, (chance_here, chance_rest, stay) in enumerate(state):
-        if depth:
-            parent = np.searchsorted(levels[depth - 1][0], levels[depth][0] >> _U(8))
-            mixed, left = mixed[parent], left[parent]
-        mixed, left = mixed + left * stay * chance_here, left * (1 - stay)
-        one = mixed + left * chance_rest
-        table = np.zeros((len(one), 1))
-        for bit in range(8):
-            own = one[:, (1 << bit) - 1 : (2 << bit) - 1]
-            table = (table[:, :, None] + np.log10(np.stack([1 - own, own], axis=2))).reshape(len(one), 2 << bit)
-        tables.append(table.astype(np.float32))
-    sizes = np.cumsum([0, *[len(t) for t in tables]]).tolist()
-    return ContextTree([c for c, _ in levels], sizes[:-1], np.concatenate(tables))
-
-
-def train(word_counts: DataFrame, texts: int) -> ContextTree:
-    """Fit a tree to ``word_counts`` (word, times) and the ends of ``texts`` texts."""
+def _sums(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, which = np.unique(codes, return_inverse=True)
+    return distinct, np.bincount(which, times, len(distinct)).astype(np.int64)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which compresses well for sorted values."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    rows = (np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1) for x in column)
+    return [np.ascontiguousarray(x.T).view(kind).ravel() for x in rows]
+
+
+def _chunks(documents: DataFrame, groups: int) -> DataFrame:
+    """``documents`` (doc_id, held_out, text) in chunks, and the distinct grams of each chunk.
+
+    A row has either a text, or a group of branches with the chunk's grams in
+    it and their times in texts that are not held out.
+    """
+    schema = "chunk bigint, doc_id bigint, held_out boolean, text string, branches int, codes binary, times binary"
+    names = [column.split()[0] for column in schema.split(", ")]
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.string(), pa.int32(), pa.binary(), pa.binary()]
+
+    def rows(count: int, **columns: pa.Array) -> pa.RecordBatch:
+        arrays = [columns[n].cast(k) if n in columns else pa.nulls(count, k) for n, k in zip(names, kinds, strict=True)]
+        return pa.RecordBatch.from_arrays(arrays, names)
+
+    def grams(chunk: int, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        codes, times = _sums(*(np.concatenate(x) for x in zip(*found, strict=True)))
+        group = (mix(codes >> _U(8 * (DEPTH - TOP_DEPTH))) % _U(groups)).astype(np.int32)
+        order = np.argsort(group, kind="stable")
+        present, first = np.unique(group[order], return_index=True)
+        parts = [[_packed(x) for x in np.split(values[order], first[1:])] for values in (codes, times)]
+        packed = {"codes": pa.array(parts[0], pa.binary()), "times": pa.array(parts[1], pa.binary())}
+        return rows(len(present), chunk=pa.array(np.full(len(present), chunk)), branches=pa.array(present), **packed)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size, found = TaskContext.get().partitionId() << 32, 0, []
         for batch in batches:
-            codes, of_word = _context_grams(batch.column("word").to_pylist())
-            distinct, which = np.unique(codes, return_inverse=True)
-            times = np.bincount(which, np.asarray(batch.column("times"))[of_word], len(distinct)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(times)], ["code", "times"])
-
-    grams = word_counts.select("word", "times").mapInArrow(convert, "code bigint, times bigint")
-    grams = stored(grams.groupBy("code").agg(F.sum("times").alias("times")), "context-grams")
-    total = grams.agg(F.sum("times")).first()[0] or 0
+            held_out = np.asarray(batch.column("held_out").cast(pa.int8())).astype(bool)
+            for part in text_slices(batch.column("text"), CHUNK_BYTES // 4):
+                codes, bounds = context_grams(part, find_words(part))
+                hidden = np.repeat(held_out[part.first : part.first + len(part)], np.diff(bounds))
+                found.append(np.unique(codes[~hidden], return_counts=True))
+                unseen = np.unique(codes[hidden])
+                found.append((unseen, np.zeros(len(unseen), np.int64)))
+                texts = batch.slice(part.first, len(part))
+                columns = {n: texts.column(n) for n in ("doc_id", "held_out", "text")}
+                yield rows(len(part), chunk=pa.array(np.full(len(part), chunk)), **columns)
+                size += len(codes)
+                if size >= CHUNK_BYTES:
+                    yield grams(chunk, found)
+                    chunk, size, found = chunk + 1, 0, []
+        if found:
+            yield grams(chunk, found)
+
+    return documents.mapInArrow(convert, schema)
+
+
+Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def spell_decisions(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight decisions of each code: nodes (context, then the bits so far after a one) and the bits taken."""
+    context, byte = codes & ~_U(255), codes & _U(255)
+    nodes = np.stack([context | _U(1 << bit) | (byte >> _U(8 - bit)) for bit in range(8)])
+    return nodes, np.stack([(byte >> _U(7 - bit)) & _U(1) for bit in range(8)]).astype(bool)
+
+
+def climb(
+    nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, depths: int
+) -> tuple[tuple[np.ndarray, ...], list[Level]]:
+    """Weigh distinct ``nodes`` and those of shorter contexts above them, for some depths.
+
+    ``below`` has the log weights of longer contexts.  Returns nodes, zeros,
+    ones and log weights for the next depth up, and what ``descend`` needs.
+    """
     levels = []
-    for depth in range(DEPTH + 1):
-        code = F.shiftrightunsigned("code", 8 * (DEPTH - depth + 1))
-        here = grams.select(code.alias("context"), F.expr("code & 255").alias("byte"), "times")
-        # Contexts with at least this share of all bytes: no more than its inverse.
-        often = here.groupBy("context").agg(F.sum("times").alias("all")).filter(F.col("all") >= CONTEXT_SHARE * total)
-        rows = here.join(F.broadcast(often.select("context")), "context").groupBy("context", "byte")
-        table = rows.agg(F.sum("times").alias("times")).toArrow()
-        contexts, which = np.unique(np.asarray(table.column("context"), np.int64).view(_U), return_inverse=True)
-        if not depth and not len(contexts):
-            contexts = np.zeros(1, _U)
-        counts = np.zeros((len(contexts), 256))
-        counts[which, np.asarray(table.column("byte"), np.int64)] = np.asarray(table.column("times"), float)
-        spaces = _U(int.from_bytes(b" " * depth, "big"))
-        counts[contexts == spaces, END] += texts
-        levels.append((contexts, counts))
-    return build_tree(levels)
+    for _ in range(depths):
+        log_here, chance = _estimate(zeros, ones)
+        log = log_here if below is None else np.logaddexp(log_here, below) - np.log(2)
+        stay = np.exp(log_here - np.log(2) - log)
+        # The context's oldest byte stands just before the bits.
+        nodes, parent = np.unique((nodes >> _U(16) << _U(8)) | (nodes & _U(255)), return_inverse=True)
+        levels.append((parent, stay, chance, zeros + ones > 0))
+        zeros, ones, below = (np.bincount(parent, x, len(nodes)) for x in (zeros, ones, log))
+    return (nodes, zeros, ones, below), levels
+
+
+def descend(levels: list[Level], mixed: np.ndarray, left: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Mix the estimates from short contexts to long ones.
+
+    ``mixed`` is the chance of a one so far, ``left`` the weight of longer
+    contexts, and ``last`` the estimate of the longest context met in training.
+    That one also stands for longer contexts that were not met.
+    """
+    for parent, stay, chance, met in reversed(levels):
+        mixed, left, last = mixed[parent], left[parent], last[parent]
+        stay = np.where(met, stay, 0)
+        mixed, left, last = mixed + left * stay * chance, left * (1 - stay), np.where(met, chance, last)
+    return mixed, left, last
+
+
+def _weigh_branches(codes: np.ndarray, times: np.ndarray) -> tuple[tuple[np.ndarray, ...], list[Level], np.ndarray, np.ndarray]:
+    spelled, bits = spell_decisions(codes)
+    nodes, which = np.unique(spelled, return_inverse=True)
+    which = which.reshape(bits.shape)
+    zeros, ones = (np.bincount(which.ravel(), (times * taken).ravel(), len(nodes)) for taken in (~bits, bits))
+    return *climb(nodes, zeros, ones, None, DEPTH - TOP_DEPTH), which, bits
+
+
+def score_grams(grams: DataFrame) -> DataFrame:
+    """chunk, codes and scores (log10 probability of each code's byte after its context).
+
+    ``grams`` has chunk, branches, codes and times; the tree is fitted to all times.
+    """
+
+    def merged(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        codes = _unpacked(table.column("codes"), _U)
+        return codes, *_sums(np.concatenate(codes), np.concatenate(_unpacked(table.column("times"), np.int64)))
+
+    def summarise(table: pa.Table) -> pa.Table:
+        (nodes, *sums), *_ = _weigh_branches(*merged(table)[1:])
+        return pa.table([pa.array(nodes.view(np.int64)), *map(pa.array, sums)], ["node", "zeros", "ones", "below"])
+
+    sums = grams.groupBy("branches").applyInArrow(summarise, "node bigint, zeros double, ones double, below double")
+    top = sums.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow().sort_by("node")
+    known, zeros, ones, below = (np.asarray(top.column(c)) for c in ("node", "zeros", "ones", "below"))
+    (roots, *_), levels = climb(known.view(_U), zeros, ones, below, TOP_DEPTH + 1)
+    start = descend(levels, np.zeros(len(roots)), np.ones(len(roots)), np.full(len(roots), 0.5))
+
+    def score(table: pa.Table) -> pa.Table:
+        each, codes, times = merged(table)
+        (nodes, *_), levels, which, bits = _weigh_branches(codes, times)
+        place = np.searchsorted(known, nodes.view(np.int64))
+        mixed, left, last = descend(levels, *(x[place] for x in start))
+        one = (mixed + left * last)[which]
+        scores = np.log10(np.where(bits, one, 1 - one)).sum(axis=0).astype(np.float32)
+        packed = [_packed(scores[np.searchsorted(codes, x)]) for x in each]
+        return pa.table([table.column("chunk"), table.column("codes"), pa.array(packed, pa.binary())], ["chunk", "codes", "scores"])
+
+    return grams.groupBy("branches").applyInArrow(score, "chunk bigint, codes binary, scores binary")
 
 
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -201,46 +256,54 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     texts = training.count()
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     total, distinct = n_words + texts, n_distinct + (texts > 0)
-    tree = train(counts, texts)
     is_frequent = F.col("times") >= FREQUENT_SHARE * total
     # Words with at least this share of all tokens: no more than its inverse.
     frequent = counts.filter(is_frequent).select("hash", "times").toArrow().sort_by("hash")
     known = np.asarray(frequent.column("hash"), np.int64)
     known_logs = np.log10(np.asarray(frequent.column("times"), float) + 1)
-    end_log, end_score = float(np.log10(texts + 1)), tree.end_score()
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(lambda words: (np.ones(len(words), np.int64), tree.word_scores([w.lower() for w in words])))
-        for batch in batches:
-            for part in text_slices(batch.column("text")):
-                words = find_words(part)
-                hashes = word_hashes(part, words, lower_case=True)
-                scores, _ = table.spell(table.find(part, words.starts, words.ends, hashes))
-                signed = hashes.view(np.int64)
-                place = np.minimum(np.searchsorted(known, signed), max(len(known) - 1, 0))
-                met = known[place] == signed if len(known) else np.zeros(len(signed), bool)
-                logs = np.where(met, known_logs[place] if len(known) else 0.0, 0.0)
-                sums = [np.concatenate([[0], np.cumsum(x)]) for x in (scores, logs, met)]
-                scores, logs, n_met = (x[words.first[1:]] - x[words.first[:-1]] for x in sums)
-                rare_before = (words.first - sums[2][words.first]).astype(np.int32)
-                rows = slice(part.first, part.first + len(part))
-                yield pa.RecordBatch.from_arrays(
+    end_log = float(np.log10(texts + 1))
+
+    def score(documents: pa.Table, grams: pa.Table) -> pa.Table:
+        codes, chances = np.concatenate(_unpacked(grams.column("codes"), _U)), np.concatenate(_unpacked(grams.column("scores"), np.float32))
+        order = np.argsort(codes)
+        codes, chances = codes[order], chances[order].astype(float)
+        found = []
+        for part in text_slices(documents.column("text")):
+            words = find_words(part)
+            spelled, bounds = context_grams(part, words)
+            distinct, which = np.unique(spelled, return_inverse=True)
+            scores = np.add.reduceat(chances[np.searchsorted(codes, distinct)][which], bounds[:-1])
+            signed = word_hashes(part, words, lower_case=True).view(np.int64)
+            place = np.minimum(np.searchsorted(known, signed), max(len(known) - 1, 0))
+            met = known[place] == signed if len(known) else np.zeros(len(signed), bool)
+            logs = np.where(met, known_logs[place] if len(known) else 0.0, 0.0)
+            sums = [np.concatenate([[0], np.cumsum(x)]) for x in (logs, met)]
+            logs, n_met = (x[words.first[1:]] - x[words.first[:-1]] for x in sums)
+            rare_before = (words.first - sums[1][words.first]).astype(np.int32)
+            rows = documents.slice(part.first, len(part)).combine_chunks()
+            found.append(
+                pa.table(
                     [
-                        batch.column("doc_id")[rows],
-                        batch.column("held_out")[rows],
+                        rows.column("doc_id"),
+                        rows.column("held_out"),
                         pa.array(words.counts + 1),
                         pa.array(n_met.astype(np.int64) + (texts > 0)),
                         pa.array(logs + end_log),
-                        pa.array(scores + end_score),
-                        pa.array(words.counts + np.bincount(
-                            words.text_of_each(), words.ends - words.starts, len(part)).astype(np.int64) + 1),
+                        pa.array(scores),
+                        pa.array(np.diff(bounds)),
                         pa.ListArray.from_arrays(pa.array(rare_before), pa.array(signed[~met])),
                     ],
                     ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "n_bytes", "rare"],
                 )
+            )
+        return pa.concat_tables(found)
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double, n_bytes bigint"
-    scored = columns.mapInArrow(convert, f"{schema}, rare array<bigint>")
+    groups = BRANCH_GROUPS * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = stored(_chunks(columns, groups), "text-chunks")
+    grams = score_grams(chunks.filter("branches is not null").select("chunk", "branches", "codes", "times"))
+    spelled = chunks.filter("branches is null").select("chunk", "doc_id", "held_out", "text")
+    scored = spelled.groupBy("chunk").cogroup(grams.groupBy("chunk")).applyInArrow(score, f"{schema}, rare array<bigint>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     rare = (
         scored.select("row", F.explode("rare").alias("hash"))

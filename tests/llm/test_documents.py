@@ -226,7 +226,7 @@ def test_all_segmentations_count():
     assert found == pytest.approx([*map(brute_force, words), brute_force("ab" * 16) * brute_force("aba")])
 
 
-def test_context_tree_is_a_probability_and_learns(documents, texts, empty):
+def test_context_tree_learns(documents, texts, empty):
     scored = {r["doc_id"]: r for r in language_model.score_documents(documents, F.col("doc_id") % 5 == 2).collect()}
     tokens = {i: [*WORD.findall((t or "").translate(LOWER)), ""] for i, t in texts.items()}
     known = Counter(w for i, x in tokens.items() if i % 5 != 2 for w in x)
@@ -236,10 +236,24 @@ def test_context_tree_is_a_probability_and_learns(documents, texts, empty):
         assert scored[i]["base_score"] == pytest.approx(sum(np.log10((known[w] + 1) / size) for w in x))
     assert scored[42]["bits_per_byte"] < 4
     assert language_model.score_documents(empty, F.lit(False)).count() == 0
-    counts = np.random.default_rng(1).integers(0, 9, (1, 256)).astype(float)
-    deeper = (np.array([97, 98], np.uint64), np.vstack([counts[0] // 2, counts[0] // 3]))
-    tree = language_model.build_tree([(np.zeros(1, np.uint64), counts), deeper])
-    assert (10.0 ** tree.chances.astype(float)).sum(axis=1) == pytest.approx(np.ones(3), abs=1e-4)
+
+
+def test_chances_of_all_bytes_add_up_to_one(spark):
+    codes = np.arange(256, dtype=np.uint64) | np.uint64(int.from_bytes(b"abcdef", "big") << 8)
+    times = np.random.default_rng(1).integers(0, 9, 256)
+    columns = "chunk bigint, branches int, codes binary, times binary"
+    rows = [(0, 0, language_model._packed(codes), language_model._packed(times))]
+    scores = language_model.score_grams(spark.createDataFrame(rows, columns)).first()["scores"]
+    scores = np.frombuffer(scores, np.uint8).reshape(4, 256).T.copy().view(np.float32)
+    assert (10.0 ** scores.astype(float)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_rare_contexts_count(spark):
+    rows = [(i, "the same common words again " * 300) for i in range(100)]
+    rows += [(100, "zqxjkvw"), (101, "zqxjkvw"), (102, "zqxjkvw"), (103, "zwvkjxq")]
+    scored = language_model.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") > 101)
+    found = {r["doc_id"]: r["score"] for r in scored.filter("doc_id > 101").collect()}
+    assert found[102] > found[103] + 3
 
 
 def test_hilbert_steps_are_single():
