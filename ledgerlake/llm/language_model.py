@@ -1,8 +1,8 @@
-"""Context-tree weighting over the bytes of words.
+"""Context-tree weighting over the bytes of running text.
 
 A text is spelled as its words, each closed by a space, and an end sign.  Every
 byte is eight binary decisions.  At each, all contexts of the last 0 to
-``DEPTH`` bytes of the word have a Krichevsky-Trofimov estimate, and the tree's weights mix
+``DEPTH`` bytes have a Krichevsky-Trofimov estimate, and the tree's weights mix
 them by how well each depth codes the training text.
 
 Every context of the training text is kept, so the tree grows with the corpus.
@@ -38,7 +38,7 @@ _LOWER[65:91] += 32
 def context_grams(part: TextSlice, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each spelled byte, the last ``DEPTH`` bytes (latest first) and the byte, as one code.
 
-    Also where each text's codes begin, with the end.  Before a word there are only spaces.
+    Also where each text's codes begin, with the end.  Before a text there are only spaces.
     """
     lengths, of_word = words.ends - words.starts, words.text_of_each()
     sizes = np.bincount(of_word, lengths + 1, len(part)).astype(np.int64) + 1
@@ -48,13 +48,10 @@ def context_grams(part: TextSlice, words: Words) -> tuple[np.ndarray, np.ndarray
     shifts = np.arange(len(lengths)) + of_word * (DEPTH + 1) + DEPTH - words.starts + np.cumsum(lengths) - lengths
     source = np.repeat(words.starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
     spelled[source + np.repeat(shifts, lengths)] = _LOWER[part.data[source]]
-    place = np.arange(len(spelled))
-    begins = np.append(True, spelled[:-1] == SPACE)
-    inside = (place - np.maximum.accumulate(np.where(begins, place, 0)))[DEPTH:]
     data = spelled.astype(_U)
     codes = np.zeros(len(data) - DEPTH, _U)
     for back in range(1, DEPTH + 1):
-        codes = (codes << _U(8)) | np.where(back <= inside, data[DEPTH - back : len(data) - back], _U(SPACE))
+        codes = (codes << _U(8)) | data[DEPTH - back : len(data) - back]
     codes = (codes << _U(8)) | data[DEPTH:]
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     return codes[np.arange(bounds[-1]) + np.repeat(np.arange(len(part)) * DEPTH, sizes)], bounds

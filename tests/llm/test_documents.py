@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import math
 import os
 import random
 import re
@@ -238,6 +240,52 @@ def test_context_tree_learns(documents, texts, empty):
     assert language_model.score_documents(empty, F.lit(False)).count() == 0
 
 
+def _tree_score(training: list[bytes], text: bytes) -> float:
+    """log10 probability of ``text`` by context-tree weighting, one decision after another."""
+    depth, counts, children = 6, {}, {}
+    spell = lambda t: [(t[i - depth : i], f"{t[i]:08b}") for i in range(depth, len(t))]
+    for context, bits in (x for t in training for x in spell(b" " * depth + t)):
+        for k in range(8):
+            for d in range(depth + 1):
+                node = (context[depth - d :], bits[:k])
+                counts.setdefault(node, [0, 0])[int(bits[k])] += 1
+                if d:
+                    children.setdefault((node[0][1:], node[1]), set()).add(node)
+
+    def own(node) -> float:
+        a, b = counts[node]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @functools.cache
+    def weight(node) -> float:
+        if len(node[0]) == depth:
+            return own(node)
+        return np.logaddexp(own(node), sum(map(weight, children[node]))) - math.log(2)
+
+    total = 0.0
+    for context, bits in spell(b" " * depth + text):
+        for k in range(8):
+            mixed, left, last = 0.0, 1.0, 0.5
+            for node in ((context[depth - d :], bits[:k]) for d in range(depth + 1)):
+                if node in counts:
+                    last = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+                    stay = math.exp(own(node) - math.log(2) - weight(node))
+                    mixed, left = mixed + left * stay * last, left * (1 - stay)
+            one = mixed + left * last
+            total += math.log10(one if bits[k] == "1" else 1 - one)
+    return total
+
+
+def test_context_tree_matches_plain_version(documents, texts):
+    small = {i: t for i, t in texts.items() if i < 20 or 70 <= i < 78 or i in (80, 82)}
+    scored = language_model.score_documents(documents.filter(F.col("doc_id").isin(list(small))), F.col("doc_id") % 5 == 2)
+    spelled = {i: "".join(w + " " for w in WORD.findall((t or "").translate(LOWER))).encode() + b"\0" for i, t in small.items()}
+    training = [t for i, t in spelled.items() if i % 5 != 2]
+    found = {r["doc_id"]: r["score"] for r in scored.collect()}
+    for i in (2, 3, 7, 12, 70, 72, 77, 80, 82):
+        assert found[i] == pytest.approx(_tree_score(training, spelled[i]), rel=1e-5)
+
+
 def test_chances_of_all_bytes_add_up_to_one(spark):
     codes = np.arange(256, dtype=np.uint64) | np.uint64(int.from_bytes(b"abcdef", "big") << 8)
     times = np.random.default_rng(1).integers(0, 9, 256)
@@ -256,6 +304,13 @@ def test_rare_contexts_count(spark):
     assert found[102] > found[103] + 3
 
 
+def test_earlier_words_condition_later_ones(spark):
+    rows = [(i, "red apple blue stone " * 20) for i in range(10)] + [(10, "red apple blue stone"), (11, "red stone blue apple")]
+    scored = language_model.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") > 9)
+    found = {r["doc_id"]: r["score"] for r in scored.filter("doc_id > 9").collect()}
+    assert found[10] > found[11] + 1
+
+
 def test_hilbert_steps_are_single():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = hilbert_keys(grid, 3)
