@@ -6,7 +6,7 @@ are hashes, so all tasks give equal strings equal names without asking.  With
 each symbol goes the stretch of words that decided it.  A window that holds
 this stretch holds the symbol, in whatever text it stands, so equal windows
 agree on the least of their symbols: their anchor.  Windows are sent to their
-anchor's name and compared there.
+anchor's name and compared there, by two hashes of unlike make.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import find_words, mix, sequence_hashes, text_slices, word_hashes
+from ledgerlake.llm.words import TextSlice, Words, find_words, mix, sequence_hashes, text_slices, word_hashes
 
 WINDOW_WORDS = 20
 ROUNDS = 2
-HASH_BYTES = 6
+FIRST_BYTES, HASH_BYTES = 6, 14
 _U = np.uint64
 _NONE = _U(0xFFFFFFFFFFFFFFFF)
 _FAR = 1 << 40
@@ -92,6 +92,18 @@ def choose_anchors(values: np.ndarray, text: np.ndarray, width: int) -> tuple[np
     return least, place
 
 
+def second_hashes(part: TextSlice, words: Words) -> np.ndarray:
+    """One more hash per word: a sum with a value of its own for each byte at each place.
+
+    Words that ``word_hashes`` confuses, as polynomials can, still differ here.
+    """
+    lengths = words.ends - words.starts
+    first = np.cumsum(lengths) - lengths
+    inside = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    data = part.data[inside + np.repeat(words.starts, lengths)]
+    return np.add.reduceat(mix((inside.astype(_U) << _U(8)) + data + _U(1)), first)
+
+
 def _anchored_windows(documents: DataFrame, width: int) -> DataFrame:
     """anchor, doc_id, start and the hashes of the windows from there on that share the anchor."""
 
@@ -108,7 +120,10 @@ def _anchored_windows(documents: DataFrame, width: int) -> DataFrame:
                 starts = np.arange(len(text))
                 starts = starts[starts + width <= words.first[1:][text]]
                 hashes = sequence_hashes(values, starts, starts + width)
-                data = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
+                second = sequence_hashes(second_hashes(part, words), starts, starts + width)
+                data = np.empty((len(starts), HASH_BYTES), np.uint8)
+                data[:, :FIRST_BYTES] = hashes.view(np.uint8).reshape(-1, 8)[:, :FIRST_BYTES]
+                data[:, FIRST_BYTES:] = second.view(np.uint8).reshape(-1, 8)
                 changes = np.ones(len(starts), bool)
                 changes[1:] = (places[starts[1:]] != places[starts[:-1]]) | (text[starts[1:]] != text[starts[:-1]])
                 heads = np.flatnonzero(changes)
@@ -134,29 +149,36 @@ def _later_windows(windows: DataFrame) -> DataFrame:
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, seen, last = None, np.zeros(0, _U), None
+        anchor, seen, last = None, np.zeros((2, 0), _U), None
         for batch in batches:
             anchors, ids, starts = (np.asarray(batch.column(c)) for c in ("anchor", "doc_id", "start"))
             offsets = np.frombuffer(batch.column("hashes").buffers()[1], np.int32)[: len(anchors) + 1].astype(np.int64)
             data = np.frombuffer(batch.column("hashes").buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
             counts = np.diff(offsets) // HASH_BYTES
-            hashes = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
-            hashes[:, :HASH_BYTES] = data.reshape(-1, HASH_BYTES)
-            hashes = hashes.view(_U).ravel()
+            data = data.reshape(-1, HASH_BYTES)
+            hashes = np.zeros((2, len(data), 8), np.uint8)
+            hashes[0, :, :FIRST_BYTES], hashes[1] = data[:, :FIRST_BYTES], data[:, FIRST_BYTES:]
+            hashes = hashes.view(_U)[:, :, 0]
             row = np.repeat(np.arange(len(anchors)), counts)
             start = starts[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            keys = mix(hashes ^ mix(anchors.view(_U))[row])
+            hashes[0] = mix(hashes[0] ^ mix(anchors.view(_U))[row])
             if anchor != anchors[0]:
-                seen = keys[:0]
+                seen = seen[:, :0]
             # A row that is there twice is one document's, and not its own copy.
             again = np.zeros(len(anchors), bool)
             again[1:] = (anchors[1:] == anchors[:-1]) & (ids[1:] == ids[:-1]) & (starts[1:] == starts[:-1])
             again[0] = last == (anchors[0], ids[0], starts[0])
-            _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-            later = ((first[which] != np.arange(len(keys))) | np.isin(keys, seen)) & ~again[row]
+            keys = np.concatenate([seen, hashes], axis=1)
+            # Equal keys stand side by side, the earliest first.
+            order = np.lexsort(keys[::-1])
+            new = np.ones(len(order), bool)
+            new[1:] = (keys[:, order[1:]] != keys[:, order[:-1]]).any(axis=0)
+            is_first = np.empty(len(order), bool)
+            is_first[order] = new
+            later = ~is_first[seen.shape[1] :] & ~again[row]
+            own = np.append(np.full(seen.shape[1], anchor == anchors[-1]), anchors[row] == anchors[-1])
             anchor, last = anchors[-1], (anchors[-1], ids[-1], starts[-1])
-            own = keys[anchors[row] == anchor]
-            seen = np.union1d(seen, own) if anchor == anchors[0] else np.unique(own)
+            seen = keys[:, is_first & own]
             found = np.flatnonzero(later)
             breaks = np.ones(len(found), bool)
             breaks[1:] = (np.diff(found) != 1) | (row[found[1:]] != row[found[:-1]])

@@ -125,6 +125,16 @@ def test_repeated_row_is_no_copy_of_itself(spark):
     assert [r["n_removed"] for r in repeats.remove_repeats(rows).collect()] == [0, 0]
 
 
+def test_windows_with_equal_polynomial_hashes_stay(spark):
+    # Two made-up words that every polynomial hash modulo a power of two confuses.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(map(str, range(19)))
+    rows = [(1, f"{rest} {one}"), (2, f"{rest} {other}"), (3, f"{rest} {other}")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {1: 0, 2: 0, 3: 20}
+
+
 def test_pieces_match_the_library(documents, texts, empty):
     import sentencepiece
 
