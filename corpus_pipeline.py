@@ -8,7 +8,9 @@ sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import quality, queries, secret_scan
@@ -23,19 +25,29 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality.select_documents(docs, model, queries.GOOD)
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return docs.join(decisions.filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _kept(docs: DataFrame, order: Column, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``decide`` keeps, judged one by one.
+
+    Ids may be missing or repeated, so each row gets a key of its own, in the
+    order of ids.
+    """
+    keyed = docs.orderBy(order, F.xxhash64("text")).withColumn("row_key", F.monotonically_increasing_id())
+    keyed = stored(keyed, "keyed-documents")
+    decisions = decide(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    kept = decisions.filter("kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text: that with the largest id, or one without an id if there is no other."""
     path = scratch_path(spark, "digest-index")
-    return _kept(docs, DigestIndex(spark, path.rpartition("/")[2].replace("-", "_"), path).add(docs))
+    index = DigestIndex(spark, path.rpartition("/")[2].replace("-", "_"), path)
+    return _kept(docs, F.col("doc_id").asc_nulls_first(), index.add)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _kept(docs, near_duplicates(docs))
+    """Keep one document of each group of near copies: that with the least id, or one without an id if there is no other."""
+    return _kept(docs, F.col("doc_id").asc_nulls_last(), near_duplicates)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

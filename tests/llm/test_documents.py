@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import language_id, language_model, neighbours, packing, pieces, quality, repeats, secret_scan
 from ledgerlake.llm.exact_dedup import DigestIndex
 from ledgerlake.llm.hilbert import hilbert_keys
@@ -81,6 +82,19 @@ def test_exact_copies_and_second_batch(spark, documents, texts, empty):
     assert index.add(empty).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_text(spark):
+    def prose(word: str) -> str:
+        return " ".join(f"{word}{i}" for i in range(40))
+
+    rows = [(None, prose("a")), (None, prose("b")), (None, prose("b")), (1, prose("c")), (1, prose("c")), (1, prose("d"))]
+    rows += [(2, prose("e")), (3, prose("e")), (None, prose("e"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    expected = [(None, prose("a")), (None, prose("b")), (1, prose("c")), (1, prose("d"))]
+    for stage, stays in ((corpus_pipeline.drop_exact_copies, 3), (corpus_pipeline.drop_near_copies, 2)):
+        found = sorted(map(tuple, stage(spark, docs, "").collect()), key=lambda r: r[1])
+        assert found == [*expected, (stays, prose("e"))]
+
+
 def _components(texts: dict[int, str | None], width: int) -> dict[int, int]:
     sets = {}
     for i, t in texts.items():
@@ -253,7 +267,10 @@ def test_context_tree_learns(documents, texts, empty):
 def _tree_score(training: list[bytes], text: bytes) -> float:
     """log10 probability of ``text`` by context-tree weighting, one decision after another."""
     depth, counts, children = 6, {}, {}
-    spell = lambda t: [(t[i - depth : i], f"{t[i]:08b}") for i in range(depth, len(t))]
+
+    def spell(t: bytes) -> list[tuple[bytes, str]]:
+        return [(t[i - depth : i], f"{t[i]:08b}") for i in range(depth, len(t))]
+
     for context, bits in (x for t in training for x in spell(b" " * depth + t)):
         for k in range(8):
             for d in range(depth + 1):
