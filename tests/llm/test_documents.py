@@ -325,7 +325,7 @@ def test_chances_of_all_bytes_add_up_to_one(spark):
 
 def test_rare_contexts_count(spark):
     rows = [(i, "the same common words again " * 300) for i in range(100)]
-    rows += [(100, "zqxjkvw"), (101, "zqxjkvw"), (102, "zqxjkvw"), (103, "zwvkjxq")]
+    rows += [(100, "zqxjkvp"), (101, "zqxjkvp"), (102, "zqxjkvp"), (103, "zpvkjxq")]
     scored = language_model.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") > 101)
     found = {r["doc_id"]: r["score"] for r in scored.filter("doc_id > 101").collect()}
     assert found[102] > found[103] + 3
