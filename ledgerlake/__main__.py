@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     transform.add_argument("--warehouse", required=True)
     transform.add_argument("--no-fail-on-check", action="store_true")
 
-    compact = commands.add_parser("compact", help="rewrite a stored table as one version (after many appends or merges)")
+    compact = commands.add_parser("compact", help="merge the small files of a stored table (after many loads or merges)")
     compact.add_argument("--warehouse", required=True)
     compact.add_argument("table", help="layer and name, for example raw.transactions")
 
@@ -74,8 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "compact":
         layer, name = args.table.split(".", 1)
         warehouse = Warehouse(spark, args.warehouse)
-        partition_by = ("year",) if (layer, name) == (pipeline.MART, pipeline.SALES_MART) else ()
-        warehouse.compact(layer, name, partition_by)
+        warehouse.compact(layer, name)
         result = pipeline.count_objects([(layer, name, warehouse.read(layer, name))])
     elif args.command == "run-transform":
         result = pipeline.run_transform(spark, Warehouse(spark, args.warehouse), fail_on_check=not args.no_fail_on_check)

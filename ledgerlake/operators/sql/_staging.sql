@@ -1,5 +1,5 @@
 -- Staging models as common table expressions: trims strip U+0020 only,
--- money is an exact decimal at two places.
+-- money is an exact decimal at two places, and an empty cell (NaN included) is 0 where it is filled.
 stg_transactions AS (
     SELECT
         transaction_id,
@@ -9,11 +9,11 @@ stg_transactions AS (
         salesperson_id,
         quantity,
         TRY_CAST(unit_price_ngn AS DECIMAL(18, 2)) AS unit_price_ngn,
-        TRY_CAST(COALESCE(discount_pct, 0) AS DECIMAL(18, 2)) AS discount_pct,
-        TRY_CAST(COALESCE(discount_amount_ngn, 0) AS DECIMAL(18, 2)) AS discount_amount_ngn,
-        TRY_CAST(COALESCE(revenue_ngn, 0) AS DECIMAL(18, 2)) AS revenue_ngn,
-        TRY_CAST(COALESCE(cogs_ngn, 0) AS DECIMAL(18, 2)) AS cogs_ngn,
-        TRY_CAST(COALESCE(gross_profit_ngn, 0) AS DECIMAL(18, 2)) AS gross_profit_ngn,
+        COALESCE(TRY_CAST(discount_pct AS DECIMAL(18, 2)), 0)::DECIMAL(18, 2) AS discount_pct,
+        COALESCE(TRY_CAST(discount_amount_ngn AS DECIMAL(18, 2)), 0)::DECIMAL(18, 2) AS discount_amount_ngn,
+        COALESCE(TRY_CAST(revenue_ngn AS DECIMAL(18, 2)), 0)::DECIMAL(18, 2) AS revenue_ngn,
+        COALESCE(TRY_CAST(cogs_ngn AS DECIMAL(18, 2)), 0)::DECIMAL(18, 2) AS cogs_ngn,
+        COALESCE(TRY_CAST(gross_profit_ngn AS DECIMAL(18, 2)), 0)::DECIMAL(18, 2) AS gross_profit_ngn,
         trim(payment_method, ' ') AS payment_method,
         trim(delivery_status, ' ') AS delivery_status,
         trim(transaction_status, ' ') AS transaction_status,

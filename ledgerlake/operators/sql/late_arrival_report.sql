@@ -7,7 +7,7 @@ WITH ranked AS (
     FROM transaction_deliveries WHERE transaction_id IS NOT NULL
 ), firsts AS (
     SELECT load_id, load_date, CAST(transaction_date AS DATE) AS day,
-        TRY_CAST(COALESCE(revenue_ngn, 0) AS DECIMAL(18, 2)) AS amount
+        COALESCE(TRY_CAST(revenue_ngn AS DECIMAL(18, 2)), 0)::DECIMAL(18, 2) AS amount
     FROM ranked WHERE place = 1 AND transaction_date IS NOT NULL
 ), late AS (
     SELECT load_id, load_date, date_trunc('month', day) AS m, COUNT(*) AS transactions, SUM(amount) AS revenue

@@ -1,5 +1,5 @@
 WITH layers AS (
-    SELECT 'raw' AS layer, transaction_id, transaction_date, TRY_CAST(COALESCE(revenue_ngn, 0) AS DECIMAL(18, 2)) AS amount
+    SELECT 'raw' AS layer, transaction_id, transaction_date, COALESCE(TRY_CAST(revenue_ngn AS DECIMAL(18, 2)), 0)::DECIMAL(18, 2) AS amount
     FROM transactions
     UNION ALL SELECT 'staged', transaction_id, transaction_date, revenue_ngn FROM stg_transactions
     UNION ALL SELECT 'mart', transaction_id, transaction_date, revenue_ngn FROM mart_sales_performance

@@ -7,7 +7,7 @@
   load mode as originally coded).
 * incremental: only fact rows not stored already are appended, so a re-run
   adds nothing.
-* upsert: incoming rows replace stored rows with the same transaction id.
+* upsert: incoming rows take the place of stored rows with the same transaction id.
 * quarantine: rows that fail validation go to a quarantine table with a reason.
 
 The row-selection steps are pure DataFrame functions; the policies wrap them
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.quality import quarantine_reasons
 from ledgerlake.operators.staging import stg_date, stg_distributors, stg_products, stg_salespersons
-from ledgerlake.plans.warehouse import LOADS, Warehouse, bucket_of
+from ledgerlake.plans.warehouse import LOADS, Warehouse
 from ledgerlake.schemas import FACT_TABLE, RAW_SCHEMAS, schema_for
 from ledgerlake.session import reliable_checkpoint
 
@@ -113,18 +113,9 @@ def upsert_rows(stored: DataFrame, incoming: DataFrame, key: str = KEY) -> DataF
 # --- policies over a warehouse ------------------------------------------------
 
 
-def fact_layout(warehouse: Warehouse, key: str = KEY) -> dict:
-    """Hash buckets on the transaction id, as many as the session's shuffle partitions.
-
-    Bucketing lets a merge rewrite only the buckets that hold merged ids.
-    """
-    return {"bucket_key": key, "buckets": int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))}
-
-
 def load_create(warehouse: Warehouse, table: str, sheet: DataFrame) -> None:
-    """Create a raw table from its sheet; refused if it exists.  The fact table is bucketed by id."""
-    layout = fact_layout(warehouse) if table == FACT_TABLE else None
-    warehouse.create(RAW, table, conform(sheet, table), layout=layout)
+    """Create a raw table from its sheet, written as it is read; refused if it exists."""
+    warehouse.create(RAW, table, conform(sheet, table), key=KEY if table == FACT_TABLE else None)
 
 
 def load_skip_existing(warehouse: Warehouse, table: str, sheet: DataFrame) -> bool:
@@ -155,40 +146,20 @@ def load_incremental(warehouse: Warehouse, table: str, sheet: DataFrame, key: st
 
 
 def upsert(warehouse: Warehouse, table: str, sheet: DataFrame, key: str = KEY) -> DataFrame:
-    """Merge a later sheet into the stored table, rewriting only the buckets it touches.
-
-    The stored table is hash-bucketed on ``key``.  The buckets to rewrite
-    are those of the incoming ids, plus, until the table is known to hold
-    one row per id, every bucket that still has a repeated or NULL id (the
-    merged table keeps one row per id and no NULL ids).  Their new content
-    is written as one patch commit; all other buckets are left as they are.
-    A table that is not bucketed on ``key`` yet is rewritten once as a
-    bucketed version.
+    """Merge a later sheet into the stored table by ``key``, without rewriting it.
+
+    Only the incoming rows are written, one per id; they supersede the stored
+    rows with their ids.  The merged table has one row per id and none without
+    an id, so a table that may hold ids repeatedly first has those looked up,
+    by id alone, and one version of each is written along.
     """
     incoming = conform(sheet, table)
-    layout = warehouse.layout(RAW, table)
-    if layout.get("bucket_key") != key:
-        merged = reliable_checkpoint(upsert_rows(warehouse.read(RAW, table), incoming, key))
-        warehouse.replace(RAW, table, merged, layout={
-            **fact_layout(warehouse, key), "unique_key": True, LOADS: sorted(warehouse.notes(RAW, table, LOADS))
-        })
-        return warehouse.read(RAW, table)
-    bucket = bucket_of(F.col(key), int(layout["buckets"]))
-    touched = incoming.where(F.col(key).isNotNull()).select(bucket.alias("b"))
-    if not warehouse.is_unique(RAW, table):
-        dirty = (
-            warehouse.read(RAW, table)
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("__n"))
-            .where((F.col("__n") > 1) | F.col(key).isNull())
-            .select(bucket.alias("b"))
-        )
-        touched = touched.unionByName(dirty)
-    # At most one value per bucket.
-    buckets = sorted(r["b"] for r in touched.distinct().collect())
-    if buckets:
-        current = warehouse.read(RAW, table, buckets=buckets)
-        warehouse.patch(RAW, table, upsert_rows(current, incoming, key), buckets, unique_key=True)
+    stored = warehouse.read(RAW, table)
+    repeated = stored.limit(0)
+    if not warehouse.live_commits(RAW, table)[-1].unique:
+        ids = stored.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__id")).count().where("count > 1")
+        repeated = stored.join(ids, F.col(key) == F.col("__id"), "left_semi")
+    warehouse.merge(RAW, table, upsert_rows(repeated, incoming, key))
     return warehouse.read(RAW, table)
 
 
@@ -247,7 +218,7 @@ def load_with_quarantine(
     load = sheet_digest(classified.drop("reason"))
     for name, rows in ((table, good), (quarantine_table, bad)):
         if not warehouse.exists(RAW, name):
-            warehouse.create(RAW, name, rows, layout={LOADS: [load]})
+            warehouse.create(RAW, name, rows, notes={LOADS: [load]}, key=KEY)
         elif load not in warehouse.notes(RAW, name, LOADS):
             warehouse.append(RAW, name, rows, notes={LOADS: [load]})
     counts = classified.groupBy(F.col("reason").isNull().alias("loaded")).count().collect()

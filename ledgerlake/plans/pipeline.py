@@ -43,14 +43,14 @@ def _noop(layer: str, name: str) -> None:
 
 
 def publish_staging_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Staging models over the stored raw tables, registered as session views.
+    """Register the staging models over the stored raw tables as session views.
 
-    The views follow the stored tables: each load or rewrite through
-    ``warehouse`` moves them before it removes old files.
+    Each read of a view finds the rows stored at that moment, whoever loaded
+    them.  Returns the models over the rows that are stored now.
     """
-    return {
-        view: warehouse.follow(RAW, table, view, model) for view, (table, model) in staging.STAGING_MODELS.items()
-    }
+    for view, model in staging.STAGING_MODELS.items():
+        warehouse.create_view(view, model.sql(warehouse.live_sql(RAW, model.table)))
+    return {view: model(warehouse.read(RAW, model.table)) for view, model in staging.STAGING_MODELS.items()}
 
 
 def build_sales_mart(views: dict[str, DataFrame]) -> DataFrame:
@@ -65,8 +65,8 @@ def build_sales_mart(views: dict[str, DataFrame]) -> DataFrame:
 
 def publish_sales_mart(warehouse: Warehouse, views: dict[str, DataFrame]) -> DataFrame:
     """Rebuild the sales mart as a new version partitioned by year and switch readers to it."""
-    loads = [c.name for c in warehouse.live_commits(RAW, FACT_TABLE)]
-    return warehouse.publish(SALES_MART, build_sales_mart(views), partition_by=("year",), notes={LOADS: loads})
+    loads = [load for c in warehouse.live_commits(RAW, FACT_TABLE) for load in c.holds]
+    return warehouse.publish(SALES_MART, build_sales_mart(views), partition_by=["year"], notes={LOADS: loads})
 
 
 def refresh_sales_mart(warehouse: Warehouse, views: dict[str, DataFrame]) -> DataFrame:
@@ -74,26 +74,24 @@ def refresh_sales_mart(warehouse: Warehouse, views: dict[str, DataFrame]) -> Dat
 
     The mart notes which loads its rows come from, so a refresh also catches up
     on loads of earlier runs that stopped before theirs.  Only the missing loads
-    are staged and joined to the dimensions; the result is one more commit of
+    are staged and joined to the dimensions; the result is one more load of
     the stored mart, which stays readable throughout.  The outcome equals a full
     rebuild as long as the dimensions are unchanged, which the skip-existing
-    policy guarantees.  After a merge or another rewrite of stored facts, the
-    mart is rebuilt.
+    policy guarantees.  After a merge by key or a replacement of stored facts,
+    the mart is rebuilt.
     """
-    loads = warehouse.live_commits(RAW, FACT_TABLE)
     present = warehouse.notes(MART, SALES_MART, LOADS)
-    missing = [c for c in loads if c.name not in present]
-    if not present or present - {c.name for c in loads} or any(c.kind != "append" for c in missing):
+    live = warehouse.live_commits(RAW, FACT_TABLE)
+    missing = [c for c in live if not present.issuperset(c.holds)]
+    replaced = present - {load for c in live for load in c.holds}
+    if not present or replaced or any(c.merges or present.intersection(c.holds) for c in missing):
         return publish_sales_mart(warehouse, views)
     if missing:
         new_rows = build_sales_mart(
-            views | {"stg_transactions": staging.stg_transactions(warehouse.read_commits(RAW, FACT_TABLE, missing))}
+            views | {"stg_transactions": staging.stg_transactions(warehouse.read(RAW, FACT_TABLE, missing))}
         )
-        notes = {LOADS: [c.name for c in missing]}
-        warehouse.append(MART, SALES_MART, new_rows, partition_by=("year",), notes=notes)
-    published = warehouse.read(MART, SALES_MART)
-    published.createOrReplaceTempView(SALES_MART)
-    return published
+        warehouse.append(MART, SALES_MART, new_rows, notes={LOADS: [load for c in missing for load in c.holds]})
+    return warehouse.read(MART, SALES_MART)
 
 
 def count_objects(objects: list[tuple[str, str, DataFrame]]) -> DataFrame:

@@ -1,402 +1,305 @@
-"""Stored tables with atomic commits, kept in a folder on shared storage.
-
-Each table is a folder of commit subfolders named ``<seq>-<kind>-<id>``.
-A commit is written by one Spark job, and Spark's output committer writes
-the ``_SUCCESS`` marker only after every task's files are in place, so a
-commit without the marker (an interrupted load) is ignored by readers and
-by later loads.  A ``base`` commit replaces everything before it (a full
-rebuild or a merged rewrite); ``append`` commits add rows to the latest base.
-
-A table may be hash-bucketed on a key column (``__bucket`` partition
-folders).  Then a ``patch`` commit replaces only the buckets it names, so a
-merge rewrites the buckets that hold the merged keys instead of the whole
-table; a reader takes, per bucket, the latest base or patch and the appends
-after it.
-
-Existence is decided from storage, never from a session catalog, so a new
-session sees the tables that earlier runs committed.  Published tables are
-also registered as temporary views under their public names.
-
-Each table has one writer at a time (as with one scheduled run per job);
-readers may run concurrently and always see complete commits.
-
-Folder listing and marker checks use the Hadoop FileSystem of the session,
-so the same code works on local disks, HDFS and object stores.
+"""Stored tables: plain Parquet folders in which each load counts whole or not at all.
+
+A load writes one subfolder ``ledger_commit=<number>-<id>`` of its table.  It counts
+once a line for it is in the table's ``_log``, which happens after Spark's job
+has ended, so an interrupted load is ignored by readers and by later loads.  A
+line may say that the load replaces earlier ones: a full rebuild replaces all,
+merged small files replace those that they hold.
+
+The subfolders make one partitioned table, so a reader scans all loads at once,
+and the same rule can be written as SQL: views made that way find the loads of
+whoever wrote them, each time they are read.
+
+Rows merged by key are stored apart from the rows that they supersede.  Their
+keys lie in ``_merged``, and readers leave out older rows with these keys.
+
+Each table has one writer at a time; readers may run at any time.  Files are
+listed through the Hadoop FileSystem of the session, so the same code works on
+local disks, HDFS and object stores.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Callable
-from functools import reduce
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.session import ensure_checkpoint_dir
 
-SUCCESS_MARKER = "_SUCCESS"
-SCHEMA_FILE = "_schema.json"
-LAYOUT_FILE = "_layout.json"
-BUCKET_COLUMN = "__bucket"
-# The note that names the loads whose rows a commit holds.
+COMMIT = "ledger_commit"
+FILE_BYTES = 256 << 20
+# The note that names the sheets whose rows a commit holds.
 LOADS = "loads"
+# Folders written by this process: the only ones that it removes.
+_written: set[str] = set()
 
 
 class TableExistsError(RuntimeError):
-    """Raised when a table that must be new already has a committed load."""
+    """Raised when a table that must be new already has a finished load."""
 
 
 class TableMissingError(RuntimeError):
-    """Raised when a table has no committed load."""
+    """Raised when a table has no finished load."""
 
 
 @dataclass(frozen=True)
 class Commit:
-    seq: int
-    kind: str
-    path: str
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
+    """One finished load.  Names sort by age."""
+
+    name: str
+    schema: dict
+    # The loads whose rows it holds: its own, or those that it took over.
+    holds: list[str]
+    replaces: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
+    # The column by which rows can be merged, whether these rows supersede older ones,
+    # and whether the table then has each key once.
+    key: str | None = None
+    merges: bool = False
+    unique: bool = False
+    notes: dict[str, list[str]] = field(default_factory=dict)
 
 
 def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> str:
-    """A new, unique folder under the session's reliable checkpoint folder.
-
-    On a cluster the checkpoint folder is shared storage, so executors and
-    the driver all see the scratch folder.
-    """
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/ledgerlake-{purpose}/{uuid.uuid4().hex}"
-
-
-def bucket_of(key: Column | str, buckets: int) -> Column:
-    """The hash bucket of a key: a stable 64-bit hash modulo the bucket count."""
-    column = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+    """A new, unique folder in the session's checkpoint folder, which all machines share."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerlake-{purpose}/{uuid.uuid4().hex}"
 
 
 class Warehouse:
-    """Raw tables, marts and their commits under one root folder."""
+    """Raw tables and marts under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._created: set[str] = set()
-        self._followers: dict[tuple[str, str], dict[str, Callable[[], object]]] = {}
 
-    def follow(self, layer: str, name: str, view: str, model: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Register ``model`` of a table as the session view ``view``, and again after each commit to the table."""
+    # --- files ----------------------------------------------------------------
 
-        def refresh() -> DataFrame:
-            df = model(self.read(layer, name))
-            df.createOrReplaceTempView(view)
-            return df
+    def _path(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
-        self._followers.setdefault((layer, name), {})[view] = refresh
-        return refresh()
-
-    # --- layout -------------------------------------------------------------
+    def _children(self, path: str) -> list[str]:
+        files, folder = self._path(path)
+        return sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
 
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def commits(self, layer: str, name: str, committed_only: bool = True) -> list[Commit]:
-        """Commits of a table in sequence order; by default only those with the marker."""
-        fs, folder = _hadoop_path(self.spark, self.table_path(layer, name))
-        if not fs.exists(folder):
-            return []
-        found = []
-        for status in fs.listStatus(folder):
-            if not status.isDirectory():
-                continue
-            child = status.getPath()
-            parts = child.getName().split("-")
-            if len(parts) != 3 or not parts[0].isdigit():
-                continue
-            marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, SUCCESS_MARKER)
-            if committed_only and not fs.exists(marker):
-                continue
-            found.append(Commit(int(parts[0]), parts[1], child.toString()))
-        return sorted(found, key=lambda c: c.seq)
+    def _folder(self, layer: str, name: str, commit: str) -> str:
+        return f"{self.table_path(layer, name)}/{COMMIT}={commit}"
+
+    def _read_line(self, path: str) -> dict:
+        files, file = self._path(path)
+        stream = files.open(file)
+        try:
+            return json.loads(bytes(stream.readAllBytes()).decode())
+        finally:
+            stream.close()
+
+    # --- loads ----------------------------------------------------------------
+
+    def commits(self, layer: str, name: str) -> list[Commit]:
+        """All finished loads of a table, oldest first."""
+        log = f"{self.table_path(layer, name)}/_log"
+        return [Commit(**self._read_line(f"{log}/{line}")) for line in self._children(log) if line.endswith(".json")]
 
     def live_commits(self, layer: str, name: str) -> list[Commit]:
-        """The latest committed base and the appends committed after it."""
+        """The loads that make up the table now."""
         commits = self.commits(layer, name)
-        bases = [i for i, c in enumerate(commits) if c.kind == "base"]
-        return commits[bases[-1]:] if bases else commits
+        replaced = {old for c in commits for old in c.replaces}
+        return [c for c in commits if c.name not in replaced]
 
     def exists(self, layer: str, name: str) -> bool:
-        return bool(self.commits(layer, name))
+        return bool(self._children(f"{self.table_path(layer, name)}/_log"))
 
-    # --- reading ------------------------------------------------------------
+    def tables(self, layer: str) -> list[str]:
+        """Names of the tables of ``layer`` that have a finished load."""
+        return [name for name in self._children(f"{self.root}/{layer}") if self.exists(layer, name)]
 
-    def _read_json(self, commit: Commit, file_name: str):
-        fs, path = _hadoop_path(self.spark, f"{commit.path}/{file_name}")
-        if not fs.exists(path):
-            return None
-        stream = fs.open(path)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = reader.readLine()
-        finally:
-            stream.close()
-        return json.loads(text)
+    def notes(self, layer: str, name: str, key: str) -> set[str]:
+        """What the live loads of a table have noted under ``key``, such as the sheets that they hold."""
+        return {note for c in self.live_commits(layer, name) for note in c.notes.get(key, [])}
 
-    def stored_schema(self, commit: Commit) -> T.StructType | None:
-        value = self._read_json(commit, SCHEMA_FILE)
-        return None if value is None else T.StructType.fromJson(value)
+    # --- reading --------------------------------------------------------------
 
-    def commit_layout(self, commit: Commit) -> dict:
-        return self._read_json(commit, LAYOUT_FILE) or {}
+    def read(self, layer: str, name: str, commits: list[Commit] | None = None) -> DataFrame:
+        """All rows of a table, or those that some of its live loads wrote, as they are stored now."""
+        live = self.live_commits(layer, name) if commits is None else commits
+        if not live:
+            raise TableMissingError(f"{layer}.{name} has no finished load")
+        schema, table = T.StructType.fromJson(live[0].schema), self.table_path(layer, name)
+        rows = (
+            self.spark.read.schema(T.StructType([*schema.fields, T.StructField(COMMIT, T.StringType())]))
+            .option("basePath", table)
+            .parquet(*[self._folder(layer, name, c.name) for c in live])
+        )
+        merges = [f"{table}/_merged/since={c.name}" for c in live if c.merges]
+        if merges:
+            merged = self.spark.read.option("basePath", f"{table}/_merged").parquet(*merges)
+            older = F.col(live[0].key).eqNullSafe(F.col("merged_key")) & (F.col(COMMIT) < F.col("since"))
+            rows = rows.join(merged, older, "left_anti")
+        return rows.select(*[f"`{c}`" for c in schema.fieldNames()])
+
+    def live_sql(self, layer: str, name: str) -> str:
+        """A query, in brackets, for the rows that the table has whenever it is evaluated."""
+        live, table = self.live_commits(layer, name), self.table_path(layer, name)
+        columns = ", ".join(
+            f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in T.StructType.fromJson(live[0].schema).fields
+        )
+        lines = f"SELECT from_json(value, 'name STRING, replaces ARRAY<STRING>') AS c FROM text.`{table}/_log`"
+        names = f"(SELECT array_except(collect_list(c.name), flatten(collect_list(c.replaces))) FROM ({lines}))"
+        rows = f"SELECT {columns} FROM parquet.`{table}` AS t"
+        if live[0].key:
+            merged = f"SELECT merged_key, since FROM parquet.`{table}/_merged` WHERE array_contains({names}, since)"
+            rows += f" LEFT ANTI JOIN ({merged}) AS m ON t.`{live[0].key}` <=> m.merged_key AND t.{COMMIT} < m.since"
+        return f"({rows} WHERE array_contains({names}, t.{COMMIT}))"
+
+    def create_view(self, view: str, query: str) -> None:
+        """A session view that is evaluated anew on each read."""
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS {query}")
 
-    def layout(self, layer: str, name: str) -> dict:
-        """Bucketing of a table (``bucket_key``, ``buckets``), from its latest base; empty if none."""
-        live = self.live_commits(layer, name)
-        return self.commit_layout(live[0]) if live else {}
+    def register_views(self, layers: tuple[str, ...] = ("raw", "mart")) -> list[str]:
+        """Expose every table of ``layers`` as a live session view under its name."""
+        found = [(layer, name) for layer in layers for name in self.tables(layer)]
+        for layer, name in found:
+            self.create_view(name, f"SELECT * FROM {self.live_sql(layer, name)}")
+        return [name for _, name in found]
 
-    def is_unique(self, layer: str, name: str) -> bool:
-        """True when the newest commit records that every key occurs once and none is NULL."""
-        live = self.live_commits(layer, name)
-        return bool(live) and bool(self.commit_layout(live[-1]).get("unique_key"))
+    # --- writing --------------------------------------------------------------
 
-    def notes(self, layer: str, name: str, key: str) -> set[str]:
-        """What the live commits of a table have noted under ``key``, such as the loads that they hold."""
-        return {note for c in self.live_commits(layer, name) for note in self.commit_layout(c).get(key, [])}
-
-    def _bucket_dirs(self, commit: Commit) -> dict[int, str]:
-        fs, folder = _hadoop_path(self.spark, commit.path)
-        found = {}
-        for status in fs.listStatus(folder):
-            child = status.getPath().getName()
-            if status.isDirectory() and child.startswith(f"{BUCKET_COLUMN}="):
-                found[int(child.split("=", 1)[1])] = status.getPath().toString()
-        return found
-
-    def _sources(self, layer: str, name: str, buckets: list[int] | None) -> list[tuple[Commit, list[str] | None]]:
-        """What to read: whole commits, or for a bucketed table the live folder of each bucket."""
-        live = self.live_commits(layer, name)
-        if not live or not self.commit_layout(live[0]).get("bucket_key"):
-            return [(c, None) for c in live]
-        per_bucket: dict[int, list[tuple[Commit, str]]] = {}
-        for commit in live:
-            dirs = self._bucket_dirs(commit)
-            if commit.kind == "base":
-                per_bucket = {b: [(commit, d)] for b, d in dirs.items()}
-            elif commit.kind == "patch":
-                for b in self.commit_layout(commit).get("replaces", []):
-                    per_bucket[b] = [(commit, dirs[b])] if b in dirs else []
-            else:
-                for b, d in dirs.items():
-                    per_bucket.setdefault(b, []).append((commit, d))
-        wanted = per_bucket if buckets is None else {b: per_bucket.get(b, []) for b in buckets}
-        by_commit: dict[str, tuple[Commit, list[str]]] = {}
-        for entries in wanted.values():
-            for commit, folder in entries:
-                by_commit.setdefault(commit.path, (commit, []))[1].append(folder)
-        return sorted(by_commit.values(), key=lambda item: item[0].seq)
-
-    def read(
-        self, layer: str, name: str, schema: T.StructType | None = None, buckets: list[int] | None = None
-    ) -> DataFrame:
-        """All live rows of a table (or of some of its buckets), columns in their stored order."""
-        live = self.live_commits(layer, name)
-        if not live:
-            raise TableMissingError(f"{layer}.{name} has no committed load")
-        schema = schema or self.stored_schema(live[0])
-        sources = self._sources(layer, name, buckets)
-        parts = []
-        for commit, folders in sources:
-            if folders is None:
-                reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-                parts.append(reader.parquet(commit.path))
-            elif folders:
-                with_bucket = T.StructType(schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
-                parts.append(self.spark.read.schema(with_bucket).option("basePath", commit.path).parquet(*folders))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        # Each commit is its own partitioned folder, so commits are read one
-        # by one and unioned; partition pruning still applies to each scan.
-        if schema is not None:
-            parts = [p.select(*schema.fieldNames()) for p in parts]
-        return reduce(DataFrame.unionByName, parts)
-
-    def read_commits(self, layer: str, name: str, commits: list[Commit]) -> DataFrame:
-        """The rows that some commits of a table wrote."""
-        schema = self.stored_schema(self.live_commits(layer, name)[0])
-        parts = [self.spark.read.schema(schema).parquet(c.path).select(*schema.fieldNames()) for c in commits]
-        return reduce(DataFrame.unionByName, parts)
-
-    # --- writing ------------------------------------------------------------
-
-    def _next_seq(self, layer: str, name: str) -> int:
-        every = self.commits(layer, name, committed_only=False)
-        return (every[-1].seq + 1) if every else 0
-
-    def _write_json(self, path: str, file_name: str, value) -> None:
-        fs, target = _hadoop_path(self.spark, f"{path}/{file_name}")
-        out = fs.create(target, True)
+    def write_commit(self, layer: str, name: str, df: DataFrame, **about) -> Commit:
+        """Write ``df`` as one load; readers see it when all its files are in place.
+
+        ``about`` has fields of the ``Commit``.
+        """
+        table = self.table_path(layer, name)
+        lines = self._children(f"{table}/_log")
+        number = int(lines[-1].partition("-")[0]) + 1 if lines else 0
+        label = f"{number:08d}-{uuid.uuid4().hex[:12]}"
+        commit = Commit(**{"name": label, "schema": df.schema.jsonValue(), "holds": [label]} | about)
+        path = self._folder(layer, name, label)
+        self._created.add(path)
+        _written.add(path)
+        df.write.mode("append").partitionBy(*commit.partition_by).parquet(path)
+        if commit.merges or (commit.key and not lines):
+            # A first load supersedes nothing, but its views need the table of keys.
+            keys = self.spark.read.schema(df.schema).parquet(path).select(F.col(commit.key).alias("merged_key"))
+            no_key = keys.sparkSession.range(1).select(F.lit(None).cast(df.schema[commit.key].dataType).alias("merged_key"))
+            keys = keys.unionByName(no_key).where(F.lit(commit.merges))
+            keys.write.mode("append").parquet(f"{table}/_merged/since={label}")
+        files, line = self._path(f"{table}/_log/{label}.json")
+        stream = files.create(line, False)
         try:
-            out.write(bytearray(json.dumps(value).encode("utf-8")))
+            stream.write(bytearray(json.dumps(asdict(commit)).encode()))
         finally:
-            out.close()
-
-    def write_commit(
-        self,
-        layer: str,
-        name: str,
-        df: DataFrame,
-        kind: str,
-        partition_by: tuple[str, ...] = (),
-        layout: dict | None = None,
-    ) -> Commit:
-        """Write ``df`` as one new commit; it becomes visible when Spark's job commit finishes.
-
-        With a ``bucket_key`` in ``layout`` the rows are clustered into
-        ``buckets`` hash buckets, one folder (and one file) per bucket.
-        """
-        layout = dict(layout or {})
-        seq = self._next_seq(layer, name)
-        path = f"{self.table_path(layer, name)}/{seq:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        schema = df.schema
-        if layout.get("bucket_key"):
-            buckets = int(layout["buckets"])
-            df = df.withColumn(BUCKET_COLUMN, bucket_of(layout["bucket_key"], buckets)).repartition(buckets, BUCKET_COLUMN)
-            partition_by = (BUCKET_COLUMN,)
-        # The folder name is new and unique, so appending into it never mixes
-        # with other commits.
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        # The side files go in first: the commit only counts once the data
-        # job has written its marker.
-        self._write_json(path, SCHEMA_FILE, schema.jsonValue())
-        self._write_json(path, LAYOUT_FILE, layout)
-        writer.parquet(path)
-        fs, hpath = _hadoop_path(self.spark, path)
-        # Listings return fully qualified paths; remember the commit the same way.
-        qualified = fs.makeQualified(hpath).toString()
-        self._created.add(qualified)
-        for refresh in self._followers.get((layer, name), {}).values():
-            refresh()
-        return Commit(seq, kind, qualified)
-
-    def create(
-        self, layer: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), layout: dict | None = None
-    ) -> Commit:
-        """First load of a table; refused when the table already has a committed load."""
-        if self.exists(layer, name):
-            raise TableExistsError(f"{layer}.{name} already exists")
-        return self.write_commit(layer, name, df, "base", partition_by, layout)
-
-    def append(
-        self, layer: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), notes: dict | None = None
-    ) -> Commit:
-        """Add rows to an existing table as a new commit, with ``notes`` kept beside them."""
-        if not self.exists(layer, name):
-            raise TableMissingError(f"{layer}.{name} has no committed load")
-        layout = {k: v for k, v in self.layout(layer, name).items() if k in ("bucket_key", "buckets")}
-        return self.write_commit(layer, name, df, "append", partition_by, layout | (notes or {}))
-
-    def replace(
-        self,
-        layer: str,
-        name: str,
-        df: DataFrame,
-        partition_by: tuple[str, ...] = (),
-        layout: dict | None = None,
-        view: str | None = None,
-    ) -> Commit:
-        """Write a complete new version; readers switch to it only once it is committed.
-
-        The session view ``view`` moves to the new version before any file of the old one goes.
-
-        Earlier commits that this warehouse object wrote itself are removed
-        after the switch; commits of other runs are left in place (they are
-        no longer read).
-        """
-        previous = self.commits(layer, name, committed_only=False)
-        commit = self.write_commit(layer, name, df, "base", partition_by, layout)
-        if view:
-            self.read(layer, name).createOrReplaceTempView(view)
-        for old in previous:
-            if old.path in self._created:
-                fs, path = _hadoop_path(self.spark, old.path)
-                fs.delete(path, True)
-                self._created.discard(old.path)
+            stream.close()
         return commit
 
-    def patch(self, layer: str, name: str, df: DataFrame, buckets: list[int], unique_key: bool = False) -> Commit:
-        """Replace the named buckets of a bucketed table with the rows of ``df``.
+    def create(self, layer: str, name: str, df: DataFrame, **about) -> Commit:
+        """First load of a table; refused when the table already has one."""
+        if self.exists(layer, name):
+            raise TableExistsError(f"{layer}.{name} already exists")
+        return self.write_commit(layer, name, df, **about)
 
-        ``df`` must hold the complete new content of those buckets; buckets
-        not named keep their rows.  ``unique_key`` records that afterwards
-        every key of the table occurs once and none is NULL.
-        """
-        layout = self.layout(layer, name)
-        if not layout.get("bucket_key"):
-            raise ValueError(f"{layer}.{name} is not bucketed")
-        spec = {"bucket_key": layout["bucket_key"], "buckets": layout["buckets"], "replaces": sorted(buckets), "unique_key": unique_key}
-        return self.write_commit(layer, name, df, "patch", (), spec)
-
-    def compact(self, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> Commit:
-        """Rewrite the live rows of a table as one new base, keeping its bucketing.
-
-        After many appends or merges a table is spread over many commits and
-        small files; compaction reads it once and writes it back as one
-        version, switching readers only when that version is complete.
-        """
-        from ledgerlake.session import reliable_checkpoint
+    def append(self, layer: str, name: str, df: DataFrame, **about) -> Commit:
+        """Add rows to an existing table."""
+        live = self.live_commits(layer, name)
+        if not live:
+            raise TableMissingError(f"{layer}.{name} has no finished load")
+        return self.write_commit(layer, name, df, **{"partition_by": live[0].partition_by, "key": live[0].key} | about)
 
-        layout = {k: v for k, v in self.layout(layer, name).items() if k in ("bucket_key", "buckets")}
-        if self.is_unique(layer, name):
-            layout["unique_key"] = True
-        layout[LOADS] = sorted(self.notes(layer, name, LOADS))
-        return self.replace(layer, name, reliable_checkpoint(self.read(layer, name)), partition_by, layout)
+    def merge(self, layer: str, name: str, df: DataFrame) -> Commit:
+        """Add rows that take the place of all stored rows with their key, and of those without a key.
 
-    def tables(self, layer: str) -> list[str]:
-        """Names of the tables of ``layer`` that have a committed load."""
-        fs, folder = _hadoop_path(self.spark, f"{self.root}/{layer}")
-        if not fs.exists(folder):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
-        return sorted(n for n in names if self.exists(layer, n))
+        Afterwards each key is there once if ``df`` has each key once, and all keys that were stored repeatedly.
+        """
+        return self.append(layer, name, df, merges=True, unique=True)
 
-    def register_views(self, layers: tuple[str, ...] = ("raw", "mart")) -> list[str]:
-        """Expose every committed table of ``layers`` as a session view under its name.
+    def replace(self, layer: str, name: str, df: DataFrame, **about) -> Commit:
+        """Write a complete new version; readers switch to it once it is finished.
 
-        A new session sees the stored tables this way without any catalog;
-        each view reads the newest committed version.
+        Versions that this object wrote are then removed; ``remove_unread`` finds the others.
         """
-        registered = []
-        for layer in layers:
-            for name in self.tables(layer):
-                self.read(layer, name).createOrReplaceTempView(name)
-                registered.append(name)
-        return registered
-
-    def publish(
-        self,
-        name: str,
-        df: DataFrame,
-        partition_by: tuple[str, ...] = (),
-        layer: str = "mart",
-        notes: dict | None = None,
-    ) -> DataFrame:
+        commit = self.write_commit(layer, name, df, replaces=[c.name for c in self.live_commits(layer, name)], **about)
+        self.remove_unread(layer, name, self._created)
+        return commit
+
+    def publish(self, name: str, df: DataFrame, layer: str = "mart", **about) -> DataFrame:
         """Rebuild a model in full as a new version and expose it under its public name."""
-        self.replace(layer, name, df, partition_by, notes, view=name)
-        return self.read(layer, name)
+        self.replace(layer, name, df, **about)
+        published = self.read(layer, name)
+        if self._size(layer, name, self.live_commits(layer, name)[0])[0]:
+            self.create_view(name, f"SELECT * FROM {self.live_sql(layer, name)}")
+        else:  # without a file there is nothing that a query could take the columns from
+            published.createOrReplaceTempView(name)
+        return published
+
+    # --- maintenance ------------------------------------------------------------
+
+    def _size(self, layer: str, name: str, commit: Commit) -> tuple[int, int, int]:
+        """Data files, bytes and partition folders of a load."""
+        files, folder = self._path(self._folder(layer, name, commit.name))
+        found = files.getContentSummary(folder)
+        return found.getFileCount() - 1, found.getLength(), max(found.getDirectoryCount() - 1, 1)
+
+    def compact(self, layer: str, name: str, file_bytes: int = FILE_BYTES) -> bool:
+        """Merge small files, so that their number follows the table's size and not its number of loads.
+
+        Only loads with small files are rewritten, as one.  After merges by key
+        the whole table is, which leaves out superseded rows for good.  The old
+        files stay for readers that are under way, until ``remove_unread``.
+        Returns whether there was anything to do.
+        """
+        live = self.live_commits(layer, name)
+        sizes = {c.name: self._size(layer, name, c) for c in live}
+        small = [c for c in live if sizes[c.name][0] * file_bytes > 2 * sizes[c.name][1]]
+        if any(c.merges for c in live):
+            small = live
+        if not small:
+            return False
+        files, length, folders = (f(sizes[c.name][i] for c in small) for i, f in enumerate((sum, sum, max)))
+        needed = max(math.ceil(length / file_bytes), 1)
+        if files <= needed * folders and len(small) == 1:
+            return False
+        self.write_commit(
+            layer,
+            name,
+            self.read(layer, name, small).coalesce(needed),
+            replaces=[c.name for c in small],
+            holds=[load for c in small for load in c.holds],
+            partition_by=small[0].partition_by,
+            key=small[0].key,
+            unique=live[-1].unique,
+            notes={key: sorted({x for c in small for x in c.notes.get(key, [])}) for c in small for key in c.notes},
+        )
+        return True
+
+    def unread(self, layer: str, name: str) -> list[str]:
+        """Folders of replaced versions and interrupted loads, which no reader needs."""
+        live = {f"{COMMIT}={c.name}" for c in self.live_commits(layer, name)}
+        table = self.table_path(layer, name)
+        return [f"{table}/{child}" for child in self._children(table) if child.startswith(f"{COMMIT}=") and child not in live]
+
+    def remove_unread(self, layer: str, name: str, written: set[str] = _written) -> list[str]:
+        """Remove unread folders that this process has written; returns those that it leaves to their owner."""
+        left = []
+        for path in self.unread(layer, name):
+            if path in written:
+                files, folder = self._path(path)
+                files.delete(folder, True)
+            else:
+                left.append(path)
+        return left
+
+    def maintain(self, layers: tuple[str, ...] = ("raw", "mart"), file_bytes: int = FILE_BYTES) -> list[str]:
+        """Merge small files and remove unread versions of all tables; returns folders left to their owner."""
+        tables = [(layer, name) for layer in layers for name in self.tables(layer)]
+        for layer, name in tables:
+            self.compact(layer, name, file_bytes)
+        return [path for layer, name in tables for path in self.remove_unread(layer, name)]

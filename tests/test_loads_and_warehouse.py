@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import staging
 from ledgerlake.plans import load, pipeline
-from ledgerlake.plans.warehouse import TableExistsError, Warehouse
+from ledgerlake.plans.warehouse import COMMIT, TableExistsError, Warehouse
 from ledgerlake.schemas import TRANSACTIONS
 from ledgerlake.sources.tables import read_sheet
 
@@ -75,9 +76,13 @@ def test_uncommitted_files_are_ignored(spark, scratch):
     warehouse = Warehouse(spark, scratch)
     sheet = spark.createDataFrame([_row("T1")], TRANSACTIONS)
     load.load_create(warehouse, "transactions", sheet)
-    partial = os.path.join(scratch, "raw", "transactions", "00000005-append-interrupted")
-    sheet.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(partial)
-    assert warehouse.read("raw", "transactions").count() == 1
+    warehouse.create_view("stored", f"SELECT * FROM {warehouse.live_sql('raw', 'transactions')}")
+    partial = os.path.join(scratch, "raw", "transactions", f"{COMMIT}=00000005-interrupted")
+    sheet.write.parquet(partial)
+    assert warehouse.read("raw", "transactions").count() == spark.table("stored").count() == 1
+    # The folder is not this warehouse's own, so it is named and left alone.
+    assert [os.path.basename(path) for path in warehouse.remove_unread("raw", "transactions")] == [os.path.basename(partial)]
+    assert os.path.exists(partial)
 
 
 def test_failed_rebuild_keeps_the_previous_mart(spark, scratch, sf_small):
@@ -90,7 +95,7 @@ def test_failed_rebuild_keeps_the_previous_mart(spark, scratch, sf_small):
         "quantity", F.when(F.col("transaction_id").isNotNull(), F.raise_error("stop")).cast("long")
     )
     with pytest.raises(Exception):
-        warehouse.publish("mart_sales_performance", failing, partition_by=("year",))
+        warehouse.publish("mart_sales_performance", failing, partition_by=["year"])
     assert Warehouse(spark, scratch).read("mart", "mart_sales_performance").count() == before
 
 
@@ -150,25 +155,33 @@ def test_elt_rerun_changes_nothing(spark, scratch, sf_small):
         pipeline.run_transform(spark, Warehouse(spark, scratch), fail_on_check=True)
 
 
-def test_merge_rewrites_only_touched_buckets(spark, scratch, sf_small):
+def _same_rows(a, b) -> bool:
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_merge_writes_only_the_rows_it_receives(spark, scratch, sf_small):
     warehouse = Warehouse(spark, scratch)
     stored = read_sheet(spark, sf_small, "transactions")
     updates = read_sheet(spark, sf_small, "transaction_updates")
     load.load_create(warehouse, "transactions", stored)
-    first = load.upsert(warehouse, "transactions", updates)
+    warehouse.create_view("stored", f"SELECT * FROM {warehouse.live_sql('raw', 'transactions')}")
     expected = load.upsert_rows(stored, updates)
-    assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
-    # A second, small merge only touches the buckets of its two ids.
+    assert _same_rows(load.upsert(warehouse, "transactions", updates), expected)
+    assert _same_rows(spark.table("stored"), expected)
     small = updates.where(F.col("transaction_id").isNotNull()).orderBy("transaction_id").limit(2).withColumn(
         "transaction_status", F.lit("Returned")
     )
-    second = load.upsert(warehouse, "transactions", small)
-    patch = warehouse.live_commits("raw", "transactions")[-1]
-    layout = warehouse.commit_layout(patch)
-    assert patch.kind == "patch" and 1 <= len(layout["replaces"]) <= 2
-    assert layout["replaces"] == sorted(r[0] for r in small.select(load.bucket_of("transaction_id", layout["buckets"])).distinct().collect())
-    expected_second = load.upsert_rows(expected, small)
-    assert second.exceptAll(expected_second).count() == 0 and expected_second.exceptAll(second).count() == 0
+    merged = load.upsert(warehouse, "transactions", small)
+    newest = warehouse.live_commits("raw", "transactions")[-1]
+    written = spark.read.parquet(f"{warehouse.table_path('raw', 'transactions')}/{COMMIT}={newest.name}")
+    assert written.count() == small.select("transaction_id").distinct().count()
+    assert _same_rows(merged, load.upsert_rows(expected, small))
+    # Merging small files leaves out superseded rows for good; later loads are not hidden by earlier merges.
+    assert warehouse.compact("raw", "transactions")
+    assert len(warehouse.live_commits("raw", "transactions")) == 1
+    assert _same_rows(spark.table("stored"), load.upsert_rows(expected, small))
+    load.load_append(warehouse, "transactions", small)
+    assert spark.table("stored").count() == merged.count() + small.count()
 
 
 def test_data_test_results_are_stored(spark, scratch, sf_small):
@@ -192,18 +205,47 @@ def test_a_new_session_finds_the_stored_tables(spark, scratch, sf_small):
     assert len(top) == 5
 
 
-def test_compaction_keeps_rows_and_bucketing(spark, scratch, sf_small):
+def _stored_files(warehouse, layer, name) -> int:
+    return sum(warehouse._size(layer, name, c)[0] for c in warehouse.live_commits(layer, name))
+
+
+def test_number_of_files_follows_the_size_and_not_the_number_of_loads(spark, scratch, sf_small):
     warehouse = Warehouse(spark, scratch)
-    load.load_create(warehouse, "transactions", read_sheet(spark, sf_small, "transactions"))
-    load.upsert(warehouse, "transactions", read_sheet(spark, sf_small, "transaction_updates"))
-    load.load_incremental(warehouse, "transactions", read_sheet(spark, sf_small, "transaction_updates"))
+    sheet = read_sheet(spark, sf_small, "transactions")
+    load.load_create(warehouse, "transactions", sheet.limit(0))
+    part = F.pmod(F.xxhash64("transaction_id", "notes"), F.lit(12))
+    for i in range(12):
+        load.load_append(warehouse, "transactions", sheet.where(part == i))
     before = warehouse.read("raw", "transactions").collect()
-    assert len(warehouse.live_commits("raw", "transactions")) > 1
-    warehouse.compact("raw", "transactions")
-    assert len(warehouse.live_commits("raw", "transactions")) == 1
-    assert warehouse.layout("raw", "transactions")["bucket_key"] == "transaction_id"
+    assert warehouse.compact("raw", "transactions")
+    assert _stored_files(warehouse, "raw", "transactions") == 1
+    assert not warehouse.compact("raw", "transactions")
     after = warehouse.read("raw", "transactions").collect()
     assert sorted(map(tuple, before), key=repr) == sorted(map(tuple, after), key=repr)
+    # With a smaller file size the large file is left alone, and only new small ones are merged.
+    large = warehouse.live_commits("raw", "transactions")[0].name
+    size = warehouse._size("raw", "transactions", warehouse.live_commits("raw", "transactions")[0])[1]
+    for i in range(3):
+        load.load_append(warehouse, "transactions", sheet.where(part == i).limit(5))
+    assert warehouse.compact("raw", "transactions", file_bytes=size)
+    assert [c.name for c in warehouse.live_commits("raw", "transactions")][0] == large
+    assert len(warehouse.live_commits("raw", "transactions")) == 2
+
+
+def test_views_follow_loads_of_another_warehouse_object(spark, scratch, sf_small):
+    first = Warehouse(spark, scratch)
+    for name in ("transactions", "products", "distributors", "salespersons", "monthly_targets", "date_table"):
+        load.load_create(first, name, read_sheet(spark, sf_small, name))
+    pipeline.publish_staging_views(first)
+    other = Warehouse(spark.newSession(), scratch)
+    added = load.load_incremental(other, "transactions", read_sheet(other.spark, sf_small, "transaction_updates"))
+    assert added.count() > 0
+    expected = staging.stg_transactions(Warehouse(spark, scratch).read("raw", "transactions"))
+    assert _same_rows(spark.table("stg_transactions"), expected)
+    other.compact("raw", "transactions")
+    assert spark.table("stg_transactions").count() == added.where("transaction_id IS NOT NULL").count() + staging.stg_transactions(
+        read_sheet(spark, sf_small, "transactions")
+    ).count()
 
 
 def test_replace_removes_only_versions_this_object_wrote(spark, scratch):
@@ -212,10 +254,19 @@ def test_replace_removes_only_versions_this_object_wrote(spark, scratch):
     first_run.create("mart", "m", sheet)
     first_run.replace("mart", "m", sheet)
     # The first version was written by this object in this run, so it is gone.
-    assert len(first_run.commits("mart", "m", committed_only=False)) == 1
+    assert first_run.unread("mart", "m") == []
     second_run = Warehouse(spark, scratch)
     second_run.replace("mart", "m", sheet)
     # The version of the earlier run stays on disk; readers use the newest.
-    assert len(second_run.commits("mart", "m", committed_only=False)) == 2
+    assert len(second_run.unread("mart", "m")) == 1
     assert len(second_run.live_commits("mart", "m")) == 1
     assert second_run.read("mart", "m").count() == 1
+    # Maintenance removes it, as this process wrote it.
+    assert second_run.maintain() == [] and second_run.unread("mart", "m") == []
+
+
+def test_nan_amounts_are_staged_as_zero(spark):
+    rows = [_row("T1", revenue=float("nan")), _row("T2", revenue=None), _row("T3", revenue=2.675)]
+    staged = staging.stg_transactions(spark.createDataFrame(rows, TRANSACTIONS))
+    assert [str(r[0]) for r in staged.orderBy("transaction_id").select("revenue_ngn").collect()] == ["0.00", "0.00", "2.68"]
+    assert staged.first()["unit_price_ngn"] is None
