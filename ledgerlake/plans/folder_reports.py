@@ -9,9 +9,11 @@ defaults of the original business questions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import approx, marts, models, quality, reports, staging
+from ledgerlake.operators import approx, baskets, corrections, deliveries, marts, models, quality, reports, staging, trends
 from ledgerlake.schemas import WORKBOOK_TABLES
 from ledgerlake.sources.tables import SheetFolder
 
@@ -352,3 +354,32 @@ def layer_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and revenue per month in the raw sheet, the staged table and the sales mart."""
     f = _f(spark, folder)
     return reports.layer_revenue_reconciliation(f.raw("transactions"), f.sales())
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that distributors buy on one day, with how much more often than by chance."""
+    return baskets.product_affinity(_f(spark, folder).transactions())
+
+
+def orphan_key_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Mistyped product, distributor and salesperson ids of the fact, and the ids that they mean."""
+    f = _f(spark, folder)
+    dimensions = {"product_id": f.products(), "distributor_id": f.distributors(), "salesperson_id": f.salespersons()}
+    return corrections.orphan_key_repair(f.transactions(), dimensions)
+
+
+def miskeyed_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenues keyed ten times too large or small or with the wrong sign, and the likely right amount."""
+    f = _f(spark, folder)
+    return corrections.miskeyed_amounts(f.transactions(), f.products())
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's month-over-month revenue change, split into price, volume, mix and product range."""
+    return trends.revenue_change_drivers(_f(spark, folder).sales())
+
+
+def revenue_as_reported(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sales month's revenue as it was known at every month end from January 2024 to February 2026."""
+    feed = _f(spark, folder).raw("transaction_deliveries")
+    return deliveries.revenue_as_reported(feed, dt.date(2024, 1, 1), dt.date(2026, 2, 1))

@@ -42,14 +42,20 @@ def _noop(layer: str, name: str) -> None:
     return None
 
 
+def publish_staging_view(warehouse: Warehouse, view: str) -> None:
+    """Register one staging model over its stored raw table as a session view, evaluated anew on each read."""
+    model = staging.STAGING_MODELS[view]
+    warehouse.create_view(view, model.sql(warehouse.live_sql(RAW, model.table)))
+
+
 def publish_staging_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Register the staging models over the stored raw tables as session views.
 
     Each read of a view finds the rows stored at that moment, whoever loaded
     them.  Returns the models over the rows that are stored now.
     """
-    for view, model in staging.STAGING_MODELS.items():
-        warehouse.create_view(view, model.sql(warehouse.live_sql(RAW, model.table)))
+    for view in staging.STAGING_MODELS:
+        publish_staging_view(warehouse, view)
     return {view: model(warehouse.read(RAW, model.table)) for view, model in staging.STAGING_MODELS.items()}
 
 

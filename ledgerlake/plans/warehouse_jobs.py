@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import marts
-from ledgerlake.plans import load, pipeline
+from ledgerlake.operators import marts, reach, staging, trends
+from ledgerlake.plans import backfill, load, pipeline
 from ledgerlake.plans.warehouse import Warehouse, scratch_folder
 from ledgerlake.schemas import FACT_TABLE, WORKBOOK_TABLES
 from ledgerlake.sources.tables import read_sheet
@@ -143,13 +143,22 @@ def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def stg_transactions_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the fact sheet and publish it as the ``stg_transactions`` view, read through that view.
+    """Store the fact sheet and publish its staging model as a view, read through that view."""
+    warehouse = new_warehouse(spark)
+    load.load_create(warehouse, FACT_TABLE, read_sheet(spark, folder, FACT_TABLE))
+    pipeline.publish_staging_view(warehouse, "stg_transactions")
+    return spark.table("stg_transactions")
 
-    The view is evaluated on each read, so it always reflects the stored
-    raw table.
-    """
-    warehouse = _loaded_warehouse(spark, folder)
-    pipeline.publish_staging_views(warehouse)
+
+def live_staging_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staged fact as a view, load more rows and merge the files, then read the same view."""
+    warehouse = new_warehouse(spark)
+    load.load_create(warehouse, FACT_TABLE, read_sheet(spark, folder, FACT_TABLE))
+    pipeline.publish_staging_view(warehouse, "stg_transactions")
+    # The view belongs to no warehouse object: the load may come from anywhere.
+    other = Warehouse(spark, warehouse.root)
+    load.load_incremental(other, FACT_TABLE, read_sheet(spark, folder, "transaction_updates"))
+    other.maintain()
     return spark.table("stg_transactions")
 
 
@@ -165,3 +174,27 @@ def mart_distributor_summary_stored(spark: SparkSession, folder: str) -> DataFra
     pipeline.publish_sales_mart(warehouse, pipeline.publish_staging_views(warehouse))
     summary = marts.mart_distributor_summary(warehouse.read(pipeline.MART, pipeline.SALES_MART))
     return warehouse.publish(pipeline.SUMMARY_MART, summary)
+
+
+def mart_business_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the sales mart, rebuild the monthly KPI mart in full from it, and read it back."""
+    warehouse = new_warehouse(spark)
+    for name, sheet in sheets_from_folder(spark, folder).items():
+        if name != staging.stg_targets.table:
+            load.load_sheet(warehouse, name, sheet)
+    models = {view: m for view, m in staging.STAGING_MODELS.items() if m is not staging.stg_targets}
+    sales = pipeline.publish_sales_mart(warehouse, {v: m(warehouse.read(load.RAW, m.table)) for v, m in models.items()})
+    return warehouse.publish("mart_business_kpis", trends.business_kpis(sales))
+
+
+def distributor_reach_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one summary of the buying distributors per day, then answer all periods from the summaries."""
+    warehouse = new_warehouse(spark)
+    daily = warehouse.publish("daily_reach", reach.daily_reach(staging.stg_transactions(read_sheet(spark, folder, FACT_TABLE))))
+    return reach.reach_by_period(daily, staging.stg_date(read_sheet(spark, folder, "date_table")).select("date"))
+
+
+def run_elt_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Build an empty warehouse from a history of deliveries; the log of what each load did."""
+    sheets = sheets_from_folder(spark, folder, [t for t in WORKBOOK_TABLES if t != FACT_TABLE])
+    return backfill.run_backfill(spark, read_sheet(spark, folder, "transaction_deliveries"), sheets, new_warehouse(spark))
