@@ -114,8 +114,17 @@ def upsert_rows(stored: DataFrame, incoming: DataFrame, key: str = KEY) -> DataF
 
 
 def load_create(warehouse: Warehouse, table: str, sheet: DataFrame) -> None:
-    """Create a raw table from its sheet, written as it is read; refused if it exists."""
-    warehouse.create(RAW, table, conform(sheet, table), key=KEY if table == FACT_TABLE else None)
+    """Create a raw table from its sheet; refused if it exists.
+
+    Rows are written as they are read.  Only a fact sheet that comes in fewer
+    parts than there are cores is dealt out first, as later jobs read in
+    parallel what is stored in parallel.
+    """
+    rows, is_fact = conform(sheet, table), table == FACT_TABLE
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    if is_fact and rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    warehouse.create(RAW, table, rows, key=KEY if is_fact else None)
 
 
 def load_skip_existing(warehouse: Warehouse, table: str, sheet: DataFrame) -> bool:

@@ -14,6 +14,7 @@ readers only ever see complete mart versions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +55,9 @@ def publish_staging_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     Each read of a view finds the rows stored at that moment, whoever loaded
     them.  Returns the models over the rows that are stored now.
     """
-    for view in staging.STAGING_MODELS:
-        publish_staging_view(warehouse, view)
+    # Spark looks at the files of each table once; the tables needn't wait for each other.
+    with ThreadPoolExecutor(len(staging.STAGING_MODELS)) as pool:
+        list(pool.map(lambda view: publish_staging_view(warehouse, view), staging.STAGING_MODELS))
     return {view: model(warehouse.read(RAW, model.table)) for view, model in staging.STAGING_MODELS.items()}
 
 
