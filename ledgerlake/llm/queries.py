@@ -11,13 +11,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import language_id, language_model, neighbours, packing, pieces, quality, repeats, secret_scan
+from ledgerlake.llm import (
+    alignment,
+    language_id,
+    language_model,
+    license_scan,
+    neighbours,
+    packing,
+    pieces,
+    quality,
+    repeats,
+    secret_scan,
+)
 from ledgerlake.llm.exact_dedup import DigestIndex
 from ledgerlake.llm.near_dedup import near_duplicates
 from ledgerlake.llm.storage import scratch_path, stored
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER, BYTE_RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 END_ID = 2
 GOOD = 2
 
@@ -123,3 +135,41 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of every document, how many repeat an earlier passage, and a digest of the rest."""
     kept = repeats.remove_repeats(read_documents(spark, sf_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token groups of every document under two tokenizers, and how common its links between ids are."""
+    files = [tokenizer_file(name) for name in (BYTE_TOKENIZER, BYTE_RANKS, PIECE_MODEL)]
+    second_size = len(alignment.piece_tokenizer(files[2])[0].tokens)
+
+    def tokenizers() -> tuple:
+        return alignment.byte_level_tokenizer(*files[:2]), alignment.piece_tokenizer(files[2])
+
+    aligned = alignment.align_documents(read_documents(spark, sf_dir), tokenizers)
+    # A link closes each group, so there are as many.
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    n_groups = (F.octet_length("links") / 4).cast("bigint")
+    shown = stored(aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), digest.alias("groups_sha256"), "links"), "aligned-tokens")
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return alignment.rate_links(shown, second_size).select(columns)
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places where each document names a common licence, and all licences that it names or quotes."""
+    found = license_scan.find_licenses(read_documents(spark, sf_dir))
+    base = F.filter("places", lambda p: p["template"].isin(list(license_scan.COMMON_NAMES)))
+    starts = F.transform(base, lambda p: p["start"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["score"])), F.lit(0.0)).alias("score"),
+    )

@@ -38,7 +38,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=_U) * _U(_BASE))
+# Values of all bytes at the first places of a word; further ones are worked out when needed.
+_PLACES = 64
+_PLACED = mix(np.arange(1, 256 * _PLACES + 1, dtype=_U))
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -111,8 +113,9 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def find_words(part: TextSlice) -> Words:
-    inside = _IS_WORD[part.data]
+def find_words(part: TextSlice, is_word: np.ndarray = _IS_WORD) -> Words:
+    """The runs of bytes that ``is_word`` allows, text by text."""
+    inside = is_word[part.data]
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     finishes[:-1] &= ~inside[1:]
@@ -134,6 +137,25 @@ def detach_stops(part: TextSlice, words: Words) -> Words:
 
 
 def word_hashes(part: TextSlice, words: Words, lower_case: bool) -> np.ndarray:
-    """One hash per word; with ``lower_case``, A-Z count as a-z."""
+    """One hash per word; with ``lower_case``, A-Z count as a-z.
+
+    It is a sum with a value of its own for each byte at each place.  Unlike a
+    polynomial, which some long patterned words would get the same value from,
+    it confuses two words only by chance, about once in 2^64 pairs.
+    """
+    if not len(words.starts):
+        return np.zeros(0, _U)
     data = _LOWER[part.data] if lower_case else part.data
-    return sequence_hashes(_BYTE_VALUES[data], words.starts, words.ends)
+    lengths = words.ends - words.starts
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    code = (place << 8) + data[place + np.repeat(words.starts, lengths)]
+    far = np.flatnonzero(place >= _PLACES)
+    values = _PLACED[np.minimum(code, len(_PLACED) - 1)]
+    values[far] = mix(code[far].astype(_U) + _U(1))
+    return np.add.reduceat(values, first)
+
+
+def word_ids(part: TextSlice, words: Words) -> np.ndarray:
+    """A number from 0 for each word of the slice; equal words share it."""
+    return np.unique(word_hashes(part, words, lower_case=False), return_inverse=True)[1]
