@@ -13,6 +13,7 @@ pairs are joined to their counts.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -52,6 +53,17 @@ class Vocabulary:
 Encoder = Callable[[list[str]], list[np.ndarray]]
 
 
+@functools.cache
+def _exact_tokenizer(file: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(file)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+@functools.cache
 def byte_level_tokenizer(file: str, ranks_file: str) -> tuple[Vocabulary, Encoder]:
     """A byte-level tokenizer; special tokens inside a text count as plain text.
 
@@ -59,27 +71,21 @@ def byte_level_tokenizer(file: str, ranks_file: str) -> tuple[Vocabulary, Encode
     tell letters from other signs by different releases of the character
     tables, so texts with rare characters go through the first.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import tiktoken
-    from tokenizers import Tokenizer
 
-    exact = Tokenizer.from_file(file)
-    exact.encode_special_tokens = True
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("ranks", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
-    tokens = [b""] * exact.get_vocab_size()
-    for token, i in ranks.items():
-        tokens[i] = token
 
     def encode(text: str) -> np.ndarray:
         if _SETTLED.fullmatch(text):
             return np.array(fast.encode_ordinary(text), np.int64)
-        return np.array(exact.encode(text, add_special_tokens=False).ids, np.int64)
+        return np.array(_exact_tokenizer(file).encode(text, add_special_tokens=False).ids, np.int64)
 
-    return Vocabulary(tokens), lambda texts: [encode(f" {t}") for t in texts]
+    return Vocabulary(sorted(ranks, key=ranks.__getitem__)), lambda texts: [encode(f" {t}") for t in texts]
 
 
+@functools.cache
 def piece_tokenizer(file: str) -> tuple[Vocabulary, Encoder]:
     """A SentencePiece tokenizer that puts a space in front of each text by itself."""
     import sentencepiece
@@ -180,7 +186,7 @@ Tokenizers = Callable[[], tuple[tuple[Vocabulary, Encoder], tuple[Vocabulary, En
 def align_documents(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """Tokenise ``documents`` (doc_id, text) twice, and group the tokens between places where both end one.
 
-    ``tokenizers`` is called in each task.  Returns doc_id, n_a, n_b, groups
+    ``tokenizers`` is called in each task; a worker keeps what it has loaded.  Returns doc_id, n_a, n_b, groups
     (``a1,a2|b1;a3|b2,b3``: ids of both, in order) and links (the ids that end
     together, as unsigned 32-bit numbers: the first times the size of the second
     vocabulary, plus the second), one row per input row.  A text that is NULL or
