@@ -91,8 +91,20 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _sums(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, which = np.unique(codes, return_inverse=True)
-    return distinct, np.bincount(which, times, len(distinct)).astype(np.int64)
+    """The distinct ``codes`` in order, with the sum of their ``times``; quick for parts that are in order already."""
+    if not len(codes):
+        return codes, times
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    heads = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    return codes[heads], np.add.reduceat(times[order], heads)
+
+
+def _add(found: list[tuple[np.ndarray, np.ndarray]], codes: np.ndarray, times: np.ndarray) -> None:
+    """Put counts on the pile ``found``, whose parts shrink by half at least, so it is never much larger than its sum."""
+    found.append((codes, times))
+    while len(found) > 1 and len(found[-2][0]) < 2 * len(found[-1][0]):
+        found[-2:] = [_sums(*(np.concatenate(x) for x in zip(*found[-2:], strict=True)))]
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -133,12 +145,12 @@ def _chunks(documents: DataFrame, groups: int) -> DataFrame:
         chunk, size, found = TaskContext.get().partitionId() << 32, 0, []
         for batch in batches:
             held_out = np.asarray(batch.column("held_out").cast(pa.int8())).astype(bool)
-            for part in text_slices(batch.column("text"), CHUNK_BYTES // 4):
+            for part in text_slices(batch.column("text")):
                 codes, bounds = context_grams(part, find_words(part))
                 hidden = np.repeat(held_out[part.first : part.first + len(part)], np.diff(bounds))
-                found.append(np.unique(codes[~hidden], return_counts=True))
+                _add(found, *np.unique(codes[~hidden], return_counts=True))
                 unseen = np.unique(codes[hidden])
-                found.append((unseen, np.zeros(len(unseen), np.int64)))
+                _add(found, unseen, np.zeros(len(unseen), np.int64))
                 texts = batch.slice(part.first, len(part))
                 columns = {n: texts.column(n) for n in ("doc_id", "held_out", "text")}
                 yield rows(len(part), chunk=pa.array(np.full(len(part), chunk)), **columns)
@@ -156,7 +168,10 @@ Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def spell_decisions(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The eight decisions of each code: nodes (context, then the bits so far after a one) and the bits taken."""
+    """The eight decisions of each code: nodes (context, then the bits so far after a one) and the bits taken.
+
+    The nodes of one bit are in order if the codes are.
+    """
     context, byte = codes & ~_U(255), codes & _U(255)
     nodes = np.stack([context | _U(1 << bit) | (byte >> _U(8 - bit)) for bit in range(8)])
     return nodes, np.stack([(byte >> _U(7 - bit)) & _U(1) for bit in range(8)]).astype(bool)
@@ -198,8 +213,9 @@ def descend(levels: list[Level], mixed: np.ndarray, left: np.ndarray, last: np.n
 
 def _weigh_branches(codes: np.ndarray, times: np.ndarray) -> tuple[tuple[np.ndarray, ...], list[Level], np.ndarray, np.ndarray]:
     spelled, bits = spell_decisions(codes)
-    nodes, which = np.unique(spelled, return_inverse=True)
-    which = which.reshape(bits.shape)
+    new = np.ones(spelled.shape, bool)
+    new[:, 1:] = spelled[:, 1:] != spelled[:, :-1]
+    nodes, which = spelled[new], np.cumsum(new).reshape(bits.shape) - 1
     zeros, ones = (np.bincount(which.ravel(), (times * taken).ravel(), len(nodes)) for taken in (~bits, bits))
     return *climb(nodes, zeros, ones, None, DEPTH - TOP_DEPTH), which, bits
 
@@ -243,7 +259,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     Words are lower-cased (A-Z only); each text also has an end, which counts as
     a token.  Returns doc_id, held_out, n_tokens, n_known (tokens met in
     training), train_tokens, base_score (log10 probability by single words with
-    one added to each count), score (by the context tree) and bits_per_byte,
+    one added to each count, unseen words taken together as one more), score (by the context tree) and bits_per_byte,
     one row per input row.  A NULL text counts as empty, and a NULL id as held
     out.  Other columns of ``documents`` are ignored.
     """
@@ -268,8 +284,10 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         for part in text_slices(documents.column("text")):
             words = find_words(part)
             spelled, bounds = context_grams(part, words)
-            distinct, which = np.unique(spelled, return_inverse=True)
-            scores = np.add.reduceat(chances[np.searchsorted(codes, distinct)][which], bounds[:-1])
+            order = np.argsort(spelled)
+            each = np.empty(len(spelled))
+            each[order] = chances[np.searchsorted(codes, spelled[order])]
+            scores = np.add.reduceat(each, bounds[:-1])
             signed = word_hashes(part, words, lower_case=True).view(np.int64)
             place = np.minimum(np.searchsorted(known, signed), max(len(known) - 1, 0))
             met = known[place] == signed if len(known) else np.zeros(len(signed), bool)
@@ -316,7 +334,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         (F.col("n_known") + F.coalesce("rare_known", nothing)).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (
-            F.col("logs") + F.coalesce("rare_logs", nothing) - F.col("n_tokens") * float(np.log10(max(total + distinct, 1)))
+            F.col("logs") + F.coalesce("rare_logs", nothing) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
         ).alias("base_score"),
         "score",
         (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),

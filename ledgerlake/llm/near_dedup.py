@@ -200,9 +200,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     wanted = classes.join(lists.select("set_key").distinct(), "set_key", "left_semi").select(
         F.col("first_id").alias("doc_id"), F.col("set_key").alias("wanted")
     )
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text").join(
-        wanted.select("doc_id").distinct(), "doc_id", "left_semi"
-    )
+    columns = documents.select(F.col("doc_id").cast("bigint"), "text")
+    # Texts without an id can't be looked up; all of theirs are taken.
+    texts = columns.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").unionByName(columns.filter("doc_id IS NULL"))
     sets = stored(
         _hashed(texts, shingle_words, None).select("set_key", "hashes").dropDuplicates(["set_key"]), "shingle-sets"
     )

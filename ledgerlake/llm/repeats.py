@@ -5,8 +5,13 @@ symbols gets a name, then pairs do whose halves fall on different sides.  Names
 are hashes, so all tasks give equal strings equal names without asking.  With
 each symbol goes the stretch of words that decided it.  A window that holds
 this stretch holds the symbol, in whatever text it stands, so equal windows
-agree on the least of their symbols: their anchor.  Windows are sent to their
-anchor's name and compared there, by two hashes of unlike make.
+agree on the least of their symbols: their anchor.
+
+Neighbouring windows with one anchor form a run.  Spark brings together the runs
+whose anchors were decided by the same words.  Runs that are equal as a whole
+repeat the first of them, which settles the inside of long passages.  Only
+where runs differ around the same anchor, at the ends of a passage, are single
+windows compared, and only for those runs is the text read again.
 """
 
 from __future__ import annotations
@@ -15,16 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import TextSlice, Words, find_words, mix, sequence_hashes, text_slices, word_hashes
+from ledgerlake.llm.storage import stored
+from ledgerlake.llm.words import find_words, mix, sequence_hashes, text_slices, word_hashes
 
 WINDOW_WORDS = 20
 ROUNDS = 2
-FIRST_BYTES, HASH_BYTES = 6, 14
 _U = np.uint64
 _NONE = _U(0xFFFFFFFFFFFFFFFF)
+_OTHER = _U(0xA0761D6478BD642F)
 _FAR = 1 << 40
 
 
@@ -65,11 +71,15 @@ def rename(names: np.ndarray, text: np.ndarray, rounds: int) -> tuple[np.ndarray
     return names, low, high
 
 
-def choose_anchors(values: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the window that starts at each word: its anchor's name and a number for that very symbol.
+def anchored_runs(values: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring windows with one anchor: first word, number of windows, and two hashes.
 
-    A window without a symbol of its own takes its least word.
+    ``values`` has the words of several texts, which begin at ``first`` (with
+    the end).  One hash is that of the words that decided the anchor, the other
+    that of all words of the run.  A window without a symbol of its own is a run
+    by itself.
     """
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     names, low, high = rename(values, text, ROUNDS)
     fitting = high - low <= width
     names, low, high = names[fitting], low[fitting], high[fitting]
@@ -81,118 +91,99 @@ def choose_anchors(values: np.ndarray, text: np.ndarray, width: int) -> tuple[np
     least = np.full(len(values), _NONE)
     np.minimum.at(least, start, names[symbol])
     best = least[start] == names[symbol]
-    place = np.full(len(values), -1)
-    place[start[best][::-1]] = symbol[best][::-1]
-    bare = np.flatnonzero(place < 0)
-    bare = bare[bare + width <= len(values)]
-    if len(bare):
-        words = np.lib.stride_tricks.sliding_window_view(values, width)[bare]
-        at = words.argmin(axis=1)
-        least[bare], place[bare] = mix(words[np.arange(len(bare)), at]), len(names) + bare + at
-    return least, place
-
-
-def second_hashes(part: TextSlice, words: Words) -> np.ndarray:
-    """One more hash per word: a sum with a value of its own for each byte at each place.
-
-    Words that ``word_hashes`` confuses, as polynomials can, still differ here.
-    """
-    lengths = words.ends - words.starts
-    first = np.cumsum(lengths) - lengths
-    inside = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    data = part.data[inside + np.repeat(words.starts, lengths)]
-    return np.add.reduceat(mix((inside.astype(_U) << _U(8)) + data + _U(1)), first)
-
-
-def _anchored_windows(documents: DataFrame, width: int) -> DataFrame:
-    """anchor, doc_id, start and the hashes of the windows from there on that share the anchor."""
+    anchor = len(names) + np.arange(len(values))
+    anchor[start[best][::-1]] = symbol[best][::-1]
+
+    windows = np.arange(len(values))
+    windows = windows[windows + width <= first[1:][text]]
+    if not len(windows):
+        return (windows,) * 4
+    opens = np.ones(len(windows), bool)
+    opens[1:] = (anchor[windows[1:]] != anchor[windows[:-1]]) | (text[windows[1:]] != text[windows[:-1]])
+    heads = np.flatnonzero(opens)
+    begins, sizes = windows[heads], np.diff(np.append(heads, len(windows)))
+    decided_from, decided_to = (np.append(x, np.zeros(len(values), np.int64)) for x in (low, high))
+    alone = anchor[begins] >= len(names)
+    decided_from = np.where(alone, begins, decided_from[anchor[begins]])
+    decided_to = np.where(alone, begins + width, decided_to[anchor[begins]])
+    whole = sequence_hashes(mix(values ^ _OTHER), begins, begins + sizes - 1 + width)
+    return begins, sizes, sequence_hashes(values, decided_from, decided_to), whole
+
+
+def _runs(documents: DataFrame, width: int) -> DataFrame:
+    """anchor, whole, doc_id, start and count of the runs of all texts."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.asarray(batch.column("doc_id"))
             for part in text_slices(batch.column("text")):
                 words = find_words(part)
-                text = words.text_of_each()
-                if not len(text):
-                    continue
-                values = word_hashes(part, words, lower_case=False)
-                anchors, places = choose_anchors(values, text, width)
-                starts = np.arange(len(text))
-                starts = starts[starts + width <= words.first[1:][text]]
-                hashes = sequence_hashes(values, starts, starts + width)
-                second = sequence_hashes(second_hashes(part, words), starts, starts + width)
-                data = np.empty((len(starts), HASH_BYTES), np.uint8)
-                data[:, :FIRST_BYTES] = hashes.view(np.uint8).reshape(-1, 8)[:, :FIRST_BYTES]
-                data[:, FIRST_BYTES:] = second.view(np.uint8).reshape(-1, 8)
-                changes = np.ones(len(starts), bool)
-                changes[1:] = (places[starts[1:]] != places[starts[:-1]]) | (text[starts[1:]] != text[starts[:-1]])
-                heads = np.flatnonzero(changes)
-                offsets = (np.append(heads, len(starts)) * HASH_BYTES).astype(np.int32)
-                first = starts[heads]
+                starts, counts, anchors, wholes = anchored_runs(word_hashes(part, words, lower_case=False), words.first, width)
+                text = np.searchsorted(words.first, starts, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(anchors[first].view(np.int64)),
-                        pa.array(ids[part.first + text[first]]),
-                        pa.array((first - words.first[text[first]]).astype(np.int32)),
-                        pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer(offsets), pa.py_buffer(data)]),
+                        pa.array(anchors.view(np.int64)),
+                        pa.array(wholes.view(np.int64)),
+                        pa.array(ids[part.first + text]),
+                        pa.array((starts - words.first[text]).astype(np.int32)),
+                        pa.array(counts.astype(np.int32)),
                     ],
-                    ["anchor", "doc_id", "start", "hashes"],
+                    ["anchor", "whole", "doc_id", "start", "count"],
                 )
 
-    return documents.mapInArrow(convert, "anchor bigint, doc_id bigint, start int, hashes binary")
+    return documents.mapInArrow(convert, "anchor bigint, whole bigint, doc_id bigint, start int, count int")
 
 
-def _later_windows(windows: DataFrame) -> DataFrame:
-    """doc_id, start and count of windows that have an equal one before them.
-
-    ``windows`` must come sorted by anchor, doc_id and start within partitions.
-    """
+def _windows(documents: DataFrame, width: int) -> DataFrame:
+    """Two hashes, doc_id and start of the windows of ``documents`` (doc_id, text, runs) that lie in the given runs."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, seen, last = None, np.zeros((2, 0), _U), None
         for batch in batches:
-            anchors, ids, starts = (np.asarray(batch.column(c)) for c in ("anchor", "doc_id", "start"))
-            offsets = np.frombuffer(batch.column("hashes").buffers()[1], np.int32)[: len(anchors) + 1].astype(np.int64)
-            data = np.frombuffer(batch.column("hashes").buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-            counts = np.diff(offsets) // HASH_BYTES
-            data = data.reshape(-1, HASH_BYTES)
-            hashes = np.zeros((2, len(data), 8), np.uint8)
-            hashes[0, :, :FIRST_BYTES], hashes[1] = data[:, :FIRST_BYTES], data[:, FIRST_BYTES:]
-            hashes = hashes.view(_U)[:, :, 0]
-            row = np.repeat(np.arange(len(anchors)), counts)
-            start = starts[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            hashes[0] = mix(hashes[0] ^ mix(anchors.view(_U))[row])
-            if anchor != anchors[0]:
-                seen = seen[:, :0]
-            # A row that is there twice is one document's, and not its own copy.
-            again = np.zeros(len(anchors), bool)
-            again[1:] = (anchors[1:] == anchors[:-1]) & (ids[1:] == ids[:-1]) & (starts[1:] == starts[:-1])
-            again[0] = last == (anchors[0], ids[0], starts[0])
-            keys = np.concatenate([seen, hashes], axis=1)
-            # Equal keys stand side by side, the earliest first.
-            order = np.lexsort(keys[::-1])
-            new = np.ones(len(order), bool)
-            new[1:] = (keys[:, order[1:]] != keys[:, order[:-1]]).any(axis=0)
-            is_first = np.empty(len(order), bool)
-            is_first[order] = new
-            later = ~is_first[seen.shape[1] :] & ~again[row]
-            own = np.append(np.full(seen.shape[1], anchor == anchors[-1]), anchors[row] == anchors[-1])
-            anchor, last = anchors[-1], (anchors[-1], ids[-1], starts[-1])
-            seen = keys[:, is_first & own]
-            found = np.flatnonzero(later)
-            breaks = np.ones(len(found), bool)
-            breaks[1:] = (np.diff(found) != 1) | (row[found[1:]] != row[found[:-1]])
-            heads = np.flatnonzero(breaks)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids[row[found[heads]]]),
-                    pa.array(start[found[heads]].astype(np.int32)),
-                    pa.array(np.diff(np.append(heads, len(found))).astype(np.int32)),
-                ],
-                ["doc_id", "start", "count"],
-            )
-
-    return windows.mapInArrow(convert, "doc_id bigint, start int, count int")
+            ids, runs = np.asarray(batch.column("doc_id")), batch.column("runs")
+            for part in text_slices(batch.column("text")):
+                words = find_words(part)
+                values = word_hashes(part, words, lower_case=False)
+                lists = runs.slice(part.first, len(part))
+                text = np.repeat(np.arange(len(part)), np.diff(np.asarray(lists.offsets)))
+                begin, count = (np.asarray(lists.flatten().field(c)).astype(np.int64) for c in ("start", "count"))
+                # Rows that share an id may have texts of unlike lengths.
+                begin = np.repeat(begin, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                text = np.repeat(text, count)
+                fits = begin + width <= words.counts[text]
+                begin, text = begin[fits], text[fits]
+                at = begin + words.first[text]
+                hashes = [sequence_hashes(v, at, at + width).view(np.int64) for v in (values, mix(values ^ _OTHER))]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, hashes), pa.array(ids[part.first + text]), pa.array(begin.astype(np.int32))],
+                    ["window", "other", "doc_id", "start"],
+                )
+
+    return documents.mapInArrow(convert, "window bigint, other bigint, doc_id bigint, start int")
+
+
+def _repeated_spans(documents: DataFrame, width: int) -> DataFrame:
+    """doc_id, start and count of windows that have an equal one before them."""
+    place = F.struct("doc_id", "start")
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    equal, near = Window.partitionBy("anchor", "whole"), Window.partitionBy("anchor")
+    runs = (
+        _runs(documents, width)
+        .repartition(parts, "anchor")
+        .select(
+            "doc_id",
+            "start",
+            "count",
+            (place > F.min(place).over(equal)).alias("is_later"),
+            (F.min("whole").over(near) != F.max("whole").over(near)).alias("has_others"),
+        )
+        .filter("is_later OR has_others")
+    )
+    runs = stored(runs, "repeated-runs")
+    edges = runs.filter("NOT is_later").groupBy("doc_id").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
+    windows = _windows(documents.join(edges, "doc_id"), width)
+    first = F.min(place).over(Window.partitionBy("window", "other"))
+    later = windows.select("doc_id", "start", F.lit(1).alias("count"), (place > first).alias("is_later"))
+    return runs.filter("is_later").select("doc_id", "start", "count").unionByName(later.filter("is_later").drop("is_later"))
 
 
 def remove_repeats(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -210,10 +201,7 @@ def remove_repeats(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame
     """
     unnamed = -(1 << 63)
     columns = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(unnamed)).alias("doc_id"), "text")
-    windows = _anchored_windows(columns, width)
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    windows = windows.repartition(parts, "anchor").sortWithinPartitions("anchor", "doc_id", "start")
-    spans = _later_windows(windows).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+    spans = _repeated_spans(columns, width).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

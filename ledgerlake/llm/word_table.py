@@ -25,21 +25,22 @@ class WordTable:
     bounded; common words soon return.
     """
 
-    def __init__(self, encode: Encoder, limit: int = 1_500_000):
+    def __init__(self, encode: Encoder, limit: int = 400_000):
         self.encode = encode
         self.limit = limit
         self._reset()
 
     def _reset(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
-        self.rows = np.zeros(0, np.int64)
+        self.rows = np.zeros(0, np.int32)
         self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
+        self.counts = np.zeros(0, np.int32)
         self.values = None
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         counts, values = self.encode(words)
-        rows = len(self.starts) + np.arange(len(words))
+        counts, values = counts.astype(np.int32), values.astype(np.int32)
+        rows = len(self.starts) + np.arange(len(words), dtype=np.int32)
         used = 0 if self.values is None else len(self.values)
         self.starts = np.concatenate([self.starts, used + np.cumsum(counts) - counts])
         self.counts = np.concatenate([self.counts, counts])
@@ -64,5 +65,5 @@ class WordTable:
 
     def spell(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of all ``rows`` in one array, and where each row's begin (with the end)."""
-        values = np.zeros(0, np.int64) if self.values is None else self.values
+        values = np.zeros(0, np.int32) if self.values is None else self.values
         return joined(self.starts[rows], self.counts[rows], values)

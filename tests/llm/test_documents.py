@@ -149,6 +149,50 @@ def test_windows_with_equal_polynomial_hashes_stay(spark):
     assert {r["doc_id"]: r["n_removed"] for r in found} == {1: 0, 2: 0, 3: 20}
 
 
+def _confusable_words() -> tuple[str, str]:
+    """Two made-up words that every polynomial hash modulo a power of two confuses."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    return one, one.translate(str.maketrans("ab", "ba"))
+
+
+def test_patterned_words_are_told_apart(spark):
+    one, other = _confusable_words()
+    rows = spark.createDataFrame([(1, one), (2, other)], "doc_id bigint, text string").coalesce(1)
+    encoded = pieces.encode_documents(rows, _tokenizer("piece_bpe_32k.model")).collect()
+    assert {r["doc_id"]: r["decoded"] for r in encoded} == {1: one, 2: other}
+    tokens = packing.token_pieces(rows, _tokenizer("word_bpe_49k.json"), 2).collect()
+    assert len({r["ids"] for r in tokens}) == 2
+    assert near_duplicates(rows).filter("kept").count() == 2
+    scored = language_model.score_documents(rows, F.col("doc_id") == 2).collect()
+    # The second word is unknown; its end is the only token met in training.
+    assert {r["doc_id"]: r["n_known"] for r in scored} == {1: 2, 2: 1}
+    known = {r["doc_id"]: r["base_score"] for r in scored}
+    assert known[2] == pytest.approx(math.log10(1 / 5) + math.log10(2 / 5))
+
+
+def test_near_copy_without_an_id_is_linked(spark):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(None, " ".join(words)), (7, " ".join([*words[:-1], "x"])), (9, "something else")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"] is None, r["component_id"]) for r in found) == [(False, 7), (False, 9), (True, 7)]
+
+
+def test_long_repeats_with_edges_match_brute_force(spark):
+    rng = random.Random(5)
+    passage, texts = [f"p{i}" for i in range(90)], {}
+    for i in range(60):
+        part = passage[rng.randint(0, 40) : rng.randint(50, 90)]
+        texts[i] = " ".join([f"a{rng.randrange(50)}" for _ in range(rng.randint(0, 30))] + part + [f"b{i}"] * rng.randint(0, 30))
+    seen, found = set(), {r["doc_id"]: r["text"] for r in repeats.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()}
+    for i, text in texts.items():
+        words, gone = text.split(), set()
+        for k in range(len(words) - 19):
+            window = tuple(words[k : k + 20])
+            gone |= set(range(k, k + 20)) if window in seen else set()
+            seen.add(window)
+        assert found[i] == " ".join(w for k, w in enumerate(words) if k not in gone)
+
+
 def test_pieces_match_the_library(documents, texts, empty):
     import sentencepiece
 
@@ -256,7 +300,7 @@ def test_context_tree_learns(documents, texts, empty):
     scored = {r["doc_id"]: r for r in language_model.score_documents(documents, F.col("doc_id") % 5 == 2).collect()}
     tokens = {i: [*WORD.findall((t or "").translate(LOWER)), ""] for i, t in texts.items()}
     known = Counter(w for i, x in tokens.items() if i % 5 != 2 for w in x)
-    size = sum(known.values()) + len(known)
+    size = sum(known.values()) + len(known) + 1
     for i, x in tokens.items():
         assert scored[i]["n_known"] == sum(known[w] > 0 for w in x)
         assert scored[i]["base_score"] == pytest.approx(sum(np.log10((known[w] + 1) / size) for w in x))
