@@ -25,29 +25,31 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality.select_documents(docs, model, queries.GOOD)
 
 
-def _kept(docs: DataFrame, order: Column, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows of ``docs`` that ``decide`` keeps, judged one by one.
+def _kept(docs: DataFrame, group: str, best: Callable[[Column], Column], compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row of ``docs`` of each ``group`` that ``compare`` finds: the one with the ``best`` id.
 
-    Ids may be missing or repeated, so each row gets a key of its own, in the
-    order of ids.
+    Ids may be missing or repeated, so rows are compared under numbers of their own.
     """
-    keyed = docs.orderBy(order, F.xxhash64("text")).withColumn("row_key", F.monotonically_increasing_id())
-    keyed = stored(keyed, "keyed-documents")
-    decisions = decide(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    kept = decisions.filter("kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    row = "row_key"
+    while row in docs.columns:
+        row += "_"
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    groups = compare(keyed.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), group)
+    kept = keyed.select(row, "doc_id").join(groups, row).groupBy(group).agg(best(F.col(row))[row].alias(row))
+    return keyed.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text: that with the largest id, or one without an id if there is no other."""
     path = scratch_path(spark, "digest-index")
     index = DigestIndex(spark, path.rpartition("/")[2].replace("-", "_"), path)
-    return _kept(docs, F.col("doc_id").asc_nulls_first(), index.add)
+    return _kept(docs, "keep_id", lambda row: F.max(F.struct("doc_id", row)), index.add)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: that with the least id, or one without an id if there is no other."""
-    return _kept(docs, F.col("doc_id").asc_nulls_last(), near_duplicates)
+    without_id = F.col("doc_id").isNull().alias("without_id")
+    return _kept(docs, "component_id", lambda row: F.min(F.struct(without_id, "doc_id", row)), near_duplicates)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
