@@ -26,7 +26,7 @@ from ledgerlake.llm.words import TextSlice, Words, find_words, mix, text_slices,
 
 DEPTH = 6
 TOP_DEPTH = 2
-CHUNK_BYTES = 1 << 25
+CHUNK_BYTES = 3 << 23
 BRANCH_GROUPS = 8
 FREQUENT_SHARE = 1 / 2_000_000
 SPACE, END = 0x20, 0x00
@@ -158,6 +158,7 @@ def _chunks(documents: DataFrame, groups: int) -> DataFrame:
                 if size >= CHUNK_BYTES:
                     yield grams(chunk, found)
                     chunk, size, found = chunk + 1, 0, []
+                    pa.default_memory_pool().release_unused()
         if found:
             yield grams(chunk, found)
 
@@ -277,9 +278,10 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     end_log = float(np.log10(texts + 1))
 
     def score(documents: pa.Table, grams: pa.Table) -> pa.Table:
-        codes, chances = np.concatenate(_unpacked(grams.column("codes"), _U)), np.concatenate(_unpacked(grams.column("scores"), np.float32))
-        order = np.argsort(codes)
-        codes, chances = codes[order], chances[order].astype(float)
+        codes = np.concatenate(_unpacked(grams.column("codes"), _U))
+        order = np.argsort(codes, kind="stable")
+        codes, chances = codes[order], np.concatenate(_unpacked(grams.column("scores"), np.float32))[order]
+        del grams, order
         found = []
         for part in text_slices(documents.column("text")):
             words = find_words(part)
@@ -311,6 +313,8 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                     ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "n_bytes", "rare"],
                 )
             )
+        # What other groups left unused would add up in a worker that lives on.
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(found)
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double, n_bytes bigint"
