@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import approx, baskets, corrections, deliveries, marts, models, quality, reports, staging, trends
+from ledgerlake.operators import approx, baskets, corrections, deliveries, marts, models, quality, recommendations, reports, staging, trends
 from ledgerlake.schemas import WORKBOOK_TABLES
 from ledgerlake.sources.tables import SheetFolder
 
@@ -383,3 +383,9 @@ def revenue_as_reported(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales month's revenue as it was known at every month end from January 2024 to February 2026."""
     feed = _f(spark, folder).raw("transaction_deliveries")
     return deliveries.revenue_as_reported(feed, dt.date(2024, 1, 1), dt.date(2026, 2, 1))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products for each distributor that it had not bought by October 2025 and is likely to buy next."""
+    f = _f(spark, folder)
+    return recommendations.product_recommendations(f.transactions(), f.products(), f.distributors(), dt.date(2025, 10, 1))

@@ -20,10 +20,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import marts, quality, staging
-from ledgerlake.plans.load import RAW, load_incremental, load_sheet
+from ledgerlake.operators import marts, quality, restatement, staging
+from ledgerlake.plans.load import KEY, RAW, conform, load_incremental, load_sheet, upsert
 from ledgerlake.plans.warehouse import LOADS, Warehouse
 from ledgerlake.schemas import FACT_TABLE, WORKBOOK_TABLES
+from ledgerlake.session import reliable_checkpoint
 
 MART = "mart"
 SALES_MART = "mart_sales_performance"
@@ -74,34 +75,43 @@ def build_sales_mart(views: dict[str, DataFrame]) -> DataFrame:
 def publish_sales_mart(warehouse: Warehouse, views: dict[str, DataFrame]) -> DataFrame:
     """Rebuild the sales mart as a new version partitioned by year and switch readers to it."""
     loads = [load for c in warehouse.live_commits(RAW, FACT_TABLE) for load in c.holds]
-    return warehouse.publish(SALES_MART, build_sales_mart(views), partition_by=["year"], notes={LOADS: loads})
+    return warehouse.publish(SALES_MART, build_sales_mart(views), partition_by=["year"], key=KEY, notes={LOADS: loads})
 
 
 def refresh_sales_mart(warehouse: Warehouse, views: dict[str, DataFrame]) -> DataFrame:
-    """Append the mart rows of the fact loads that the stored mart lacks, without a rebuild.
+    """Add the mart rows of the fact loads that the stored mart lacks, without a rebuild.
 
     The mart notes which loads its rows come from, so a refresh also catches up
     on loads of earlier runs that stopped before theirs.  Only the missing loads
     are staged and joined to the dimensions; the result is one more load of
     the stored mart, which stays readable throughout.  The outcome equals a full
     rebuild as long as the dimensions are unchanged, which the skip-existing
-    policy guarantees.  After a merge by key or a replacement of stored facts,
-    the mart is rebuilt.
+    policy guarantees.  Facts merged by id are merged into the mart by id.  If
+    they came together with appended ones, or stored facts were replaced, the
+    mart is rebuilt.
     """
     present = warehouse.notes(MART, SALES_MART, LOADS)
     live = warehouse.live_commits(RAW, FACT_TABLE)
     missing = [c for c in live if not present.issuperset(c.holds)]
     replaced = present - {load for c in live for load in c.holds}
-    if not present or replaced or any(c.merges or present.intersection(c.holds) for c in missing):
+    merged = bool(missing) and all(c.merges for c in missing) and warehouse.live_commits(MART, SALES_MART)[0].key == KEY
+    if not present or replaced or any((c.merges and not merged) or present.intersection(c.holds) for c in missing):
         return publish_sales_mart(warehouse, views)
     if missing:
         new_rows = build_sales_mart(
             views | {"stg_transactions": staging.stg_transactions(warehouse.read(RAW, FACT_TABLE, missing))}
         )
-        warehouse.append(MART, SALES_MART, new_rows, notes={LOADS: [load for c in missing for load in c.holds]})
+        write = warehouse.merge if merged else warehouse.append
+        # An id can have several mart rows, so the mart never promises to have each once.
+        write(MART, SALES_MART, new_rows, unique=False, notes={LOADS: [load for c in missing for load in c.holds]})
     return warehouse.read(MART, SALES_MART)
 
 
+def publish_summary_mart(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the distributor summary from the stored sales mart and switch readers to it."""
+    return warehouse.publish(SUMMARY_MART, marts.mart_distributor_summary(warehouse.read(MART, SALES_MART)))
+
+
 def count_objects(objects: list[tuple[str, str, DataFrame]]) -> DataFrame:
     """Row counts of several tables computed together as one Spark job."""
     counted = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -126,7 +136,7 @@ def run_transform(
     on_step("staging", "views")
     sales = publish_sales_mart(warehouse, views)
     on_step(MART, SALES_MART)
-    summary = warehouse.publish(SUMMARY_MART, marts.mart_distributor_summary(warehouse.read(MART, SALES_MART)))
+    summary = publish_summary_mart(warehouse)
     on_step(MART, SUMMARY_MART)
     checks = quality.check_suite(views["stg_transactions"], views["stg_products"], views["stg_distributors"])
     results = checks.collect()
@@ -171,3 +181,21 @@ def load_updates_and_refresh(warehouse: Warehouse, updates: DataFrame) -> DataFr
     """Incrementally load a later fact sheet and append only new rows to the sales mart."""
     load_incremental(warehouse, FACT_TABLE, updates)
     return refresh_sales_mart(warehouse, publish_staging_views(warehouse))
+
+
+def merge_updates_and_restate(warehouse: Warehouse, updates: DataFrame, views: Callable[[], dict[str, DataFrame]]) -> DataFrame:
+    """Merge a later fact sheet by transaction id, bring both marts up to date, and report the change per published month.
+
+    ``views`` gives the staging models over the rows stored when it is called.
+    What was published is summed up before anything changes.  The sales mart
+    receives the rows of merged transactions only and can be read throughout.
+    Merging a sheet again reports no change.
+    """
+    published = warehouse.read(MART, SALES_MART)
+    before = reliable_checkpoint(restatement.published_figures(published))
+    ids = conform(updates, FACT_TABLE).where(F.col(KEY).isNotNull()).select(KEY).distinct()
+    new_ids = reliable_checkpoint(ids.join(published.select(KEY), KEY, "left_anti"))
+    upsert(warehouse, FACT_TABLE, updates)
+    sales = refresh_sales_mart(warehouse, views())
+    publish_summary_mart(warehouse)
+    return restatement.restated_figures(before, sales, new_ids)

@@ -187,7 +187,7 @@ class Warehouse:
         self._created.add(path)
         _written.add(path)
         df.write.mode("append").partitionBy(*commit.partition_by).parquet(path)
-        if commit.merges or (commit.key and not lines):
+        if commit.merges or (commit.key and not self._children(f"{table}/_merged")):
             # A first load supersedes nothing, but its views need the table of keys.
             keys = self.spark.read.schema(df.schema).parquet(path).select(F.col(commit.key).alias("merged_key"))
             no_key = keys.sparkSession.range(1).select(F.lit(None).cast(df.schema[commit.key].dataType).alias("merged_key"))
@@ -214,12 +214,12 @@ class Warehouse:
             raise TableMissingError(f"{layer}.{name} has no finished load")
         return self.write_commit(layer, name, df, **{"partition_by": live[0].partition_by, "key": live[0].key} | about)
 
-    def merge(self, layer: str, name: str, df: DataFrame) -> Commit:
+    def merge(self, layer: str, name: str, df: DataFrame, **about) -> Commit:
         """Add rows that take the place of all stored rows with their key, and of those without a key.
 
         Afterwards each key is there once if ``df`` has each key once, and all keys that were stored repeatedly.
         """
-        return self.append(layer, name, df, merges=True, unique=True)
+        return self.append(layer, name, df, **{"merges": True, "unique": True} | about)
 
     def replace(self, layer: str, name: str, df: DataFrame, **about) -> Commit:
         """Write a complete new version; readers switch to it once it is finished.

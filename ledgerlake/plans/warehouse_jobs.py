@@ -12,12 +12,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import marts, reach, staging, trends
+from ledgerlake.operators import load_quality, reach, staging, trends
 from ledgerlake.plans import backfill, load, pipeline
 from ledgerlake.plans.warehouse import Warehouse, scratch_folder
 from ledgerlake.schemas import FACT_TABLE, WORKBOOK_TABLES
 from ledgerlake.sources.tables import read_sheet
 
+MART_SHEETS = tuple(name for name in WORKBOOK_TABLES if name != staging.stg_targets.table)
+
 
 def sheets_from_folder(spark: SparkSession, folder: str, names=WORKBOOK_TABLES) -> dict[str, DataFrame]:
     return {name: read_sheet(spark, folder, name) for name in names}
@@ -172,18 +174,20 @@ def mart_distributor_summary_stored(spark: SparkSession, folder: str) -> DataFra
     """Publish the sales mart, rebuild the distributor summary in full from the stored mart, read it back."""
     warehouse = _loaded_warehouse(spark, folder)
     pipeline.publish_sales_mart(warehouse, pipeline.publish_staging_views(warehouse))
-    summary = marts.mart_distributor_summary(warehouse.read(pipeline.MART, pipeline.SALES_MART))
-    return warehouse.publish(pipeline.SUMMARY_MART, summary)
+    return pipeline.publish_summary_mart(warehouse)
+
+
+def _mart_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The staging models that the sales mart is made of, over the rows stored now."""
+    return {view: m(warehouse.read(load.RAW, m.table)) for view, m in staging.STAGING_MODELS.items() if m.table in MART_SHEETS}
 
 
 def mart_business_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the sales mart, rebuild the monthly KPI mart in full from it, and read it back."""
     warehouse = new_warehouse(spark)
-    for name, sheet in sheets_from_folder(spark, folder).items():
-        if name != staging.stg_targets.table:
-            load.load_sheet(warehouse, name, sheet)
-    models = {view: m for view, m in staging.STAGING_MODELS.items() if m is not staging.stg_targets}
-    sales = pipeline.publish_sales_mart(warehouse, {v: m(warehouse.read(load.RAW, m.table)) for v, m in models.items()})
+    for name, sheet in sheets_from_folder(spark, folder, MART_SHEETS).items():
+        load.load_sheet(warehouse, name, sheet)
+    sales = pipeline.publish_sales_mart(warehouse, _mart_models(warehouse))
     return warehouse.publish("mart_business_kpis", trends.business_kpis(sales))
 
 
@@ -198,3 +202,24 @@ def run_elt_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Build an empty warehouse from a history of deliveries; the log of what each load did."""
     sheets = sheets_from_folder(spark, folder, [t for t in WORKBOOK_TABLES if t != FACT_TABLE])
     return backfill.run_backfill(spark, read_sheet(spark, folder, "transaction_deliveries"), sheets, new_warehouse(spark))
+
+
+def restate_published_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish both marts, merge the later sheet's corrections, and report how much each published month changed."""
+    warehouse = new_warehouse(spark)
+    sheets = sheets_from_folder(spark, folder, MART_SHEETS)
+    fact = sheets.pop(FACT_TABLE)
+    warehouse.create(load.RAW, FACT_TABLE, load.upsert_rows(fact, fact.limit(0)), key=load.KEY, unique=True)
+    for name, sheet in sheets.items():
+        load.load_create(warehouse, name, sheet)
+    pipeline.publish_sales_mart(warehouse, _mart_models(warehouse))
+    pipeline.publish_summary_mart(warehouse)
+    updates = read_sheet(spark, folder, "transaction_updates")
+    return pipeline.merge_updates_and_restate(warehouse, updates, lambda: _mart_models(warehouse))
+
+
+def load_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every delivery, store the measurements, and flag those that depart from the deliveries before."""
+    dimensions = {f"{name[:-1]}_id": read_sheet(spark, folder, name) for name in ("products", "distributors", "salespersons")}
+    measured = load_quality.load_measurements(read_sheet(spark, folder, "transaction_deliveries"), dimensions)
+    return new_warehouse(spark).publish("load_quality", load_quality.load_alerts(measured))
