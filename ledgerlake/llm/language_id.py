@@ -63,9 +63,12 @@ def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 class Lattice:
     """All ways to cut many words into pieces.
 
-    Words are taken in parts of at most ``PART`` characters.  A step holds the
-    pieces of one length that end at one place, with the part of each.  A
-    character without a piece of its own counts as the piece -1.
+    Words are walked in parts of ``PART`` characters, the first parts of all
+    words together.  A step holds the pieces of one length that end at one place
+    of the parts with one number; a piece may begin in the part before.  Figures
+    of a part are relative to the chance of getting to the end of the part
+    before, so no word is too long for them.  A character without a piece of
+    its own counts as the piece -1.
     """
 
     def __init__(self, words: list[str], vocabulary: Vocabulary):
@@ -73,11 +76,13 @@ class Lattice:
         lengths = np.diff(ends, prepend=0)
         counts = -(-lengths // PART)
         self.word = np.repeat(np.arange(len(words)), counts)
-        before = (np.arange(len(self.word)) - np.repeat(np.cumsum(counts) - counts, counts)) * PART
-        self.sizes = np.minimum(lengths[self.word] - before, PART)
+        number = np.arange(len(self.word)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.sizes = np.minimum(lengths[self.word] - number * PART, PART)
+        self.is_last = number == counts[self.word] - 1
         part = np.repeat(np.arange(len(self.word)), self.sizes)
-        inside = np.arange(len(part)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
-        room = self.sizes[part] - inside
+        end = np.arange(len(part)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes) + 1
+        end += number[part] * (PART + 1)
+        room = np.repeat(ends, lengths) - np.arange(len(characters))
         found = []
         for length in range(1, max(min(vocabulary.longest, PART), 1) + 1):
             at = np.flatnonzero(room >= length)
@@ -88,22 +93,33 @@ class Lattice:
                 all_pieces = np.full(len(at), -1)
                 all_pieces[known] = piece
                 piece = all_pieces
-            found.append(((inside[at] + length) * (PART + 1) + length, part[at], piece))
+            last = at + length - 1
+            found.append((end[last] * (PART + 1) + length, part[last], piece))
         keys, parts, pieces = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.argsort(keys.astype(np.uint16), kind="stable")
-        steps, first = np.unique(keys[order], return_index=True)
-        bounds = np.append(first, len(order)).tolist()
-        self.steps = [
-            (*divmod(step, PART + 1), parts[order[a:b]], pieces[order[a:b]])
-            for step, a, b in zip(steps.tolist(), bounds[:-1], bounds[1:], strict=True)
-        ]
+        # Short keys sort much faster, and only very long words need others.
+        order = np.argsort(keys.astype(np.uint16) if keys.max(initial=0) < 1 << 16 else keys, kind="stable")
+        self.parts, self.pieces = parts[order], pieces[order]
+        self.keys, first = np.unique(keys[order], return_index=True)
+        self.bounds = np.append(first, len(order))
+
+    def _steps(self, backward: bool = False) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Number, end and start of a step, its parts, the parts in which its pieces start, and the pieces."""
+        for i in range(len(self.keys))[:: -1 if backward else 1]:
+            place, length = divmod(int(self.keys[i]), PART + 1)
+            number, end = divmod(place, PART + 1)
+            part, piece = self.parts[self.bounds[i] : self.bounds[i + 1]], self.pieces[self.bounds[i] : self.bounds[i + 1]]
+            if length > end:
+                yield number, end, end - length + PART, part, part - 1, piece
+            else:
+                yield number, end, end - length, part, part, piece
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
         """For each place in a part: the chance of all ways to get there, for each column of ``chances``."""
         reached = np.zeros((PART + 1, len(self.sizes), chances.shape[1]))
         reached[0] = 1
-        for end, length, part, piece in self.steps:
-            reached[end, part] += reached[end - length, part] * chances[piece]
+        for _, end, start, part, source, piece in self._steps():
+            ways = reached[start, source] * chances[piece]
+            reached[end, part] += ways if source is part else ways / reached[PART, source]
         return reached
 
     def log_chances(self, chances: np.ndarray) -> np.ndarray:
@@ -115,15 +131,20 @@ class Lattice:
 
     def expected_uses(self, chances: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece is used in words that occur ``times`` times."""
-        every = np.arange(len(self.sizes))
+        last = np.flatnonzero(self.is_last)
         reached = self.forward(chances[:, None])[:, :, 0]
         ahead = np.zeros_like(reached)
-        ahead[self.sizes, every] = times[self.word] / reached[self.sizes, every]
+        ahead[self.sizes[last], last] = times[self.word[last]] / reached[self.sizes[last], last]
         uses = np.zeros(len(chances))
-        for end, length, part, piece in reversed(self.steps):
+        for number, end, start, part, source, piece in self._steps(backward=True):
             share = chances[piece] * ahead[end, part]
-            ahead[end - length, part] += share
-            uses += np.bincount(piece % len(chances), reached[end - length, part] * share, len(chances))
+            if source is not part:
+                share /= reached[PART, source]
+            ahead[start, source] += share
+            uses += np.bincount(piece % len(chances), reached[start, source] * share, len(chances))
+            if number and end == 1 and source is part:
+                # The step that ends a part's way back: its start is the end of the part before.
+                ahead[PART, part - 1] += ahead[0, part] / reached[PART, part - 1]
         return uses
 
 

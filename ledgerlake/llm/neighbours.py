@@ -71,45 +71,46 @@ def nearest(embeddings: DataFrame, is_query: Column, count: int = 5) -> DataFram
     Returns query_id, rank (from 1), vec_id and score (cosine in double
     precision), nearest first and ties by id; rows with the query's own id do
     not count.  Vectors that are NULL, zero, or hold a NULL or non-finite part
-    take no part, nor do those shorter than the longest.  Other columns of
+    take no part.  Only vectors of equal length are compared.  Other columns of
     ``embeddings`` are ignored.
     """
     vector = F.col("embedding").cast("array<double>")
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = embeddings.select(F.col("vec_id").cast("bigint"), vector.alias("vector"), is_query.alias("is_query"))
     vectors = vectors.filter(sound & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull())
-    vectors = vectors.dropDuplicates(["vec_id"])
-    longest = vectors.agg(F.max(F.size("vector"))).first()[0]
+    vectors = stored(vectors.dropDuplicates(["vec_id"]), "vectors")
     # Of equal vectors, only those with the least ids can be among the nearest.
     copies = Window.partitionBy(F.xxhash64("vector"), F.element_at("vector", 1)).orderBy("vec_id")
-    vectors = stored(vectors.filter(F.size("vector") == F.lit(longest)), "vectors")
     first = vectors.select("vec_id", F.row_number().over(copies).alias("copy")).filter(F.col("copy") <= count + 1)
     vectors = vectors.join(first, "vec_id", "left").filter("is_query or copy is not null")
     vectors = stored(vectors.withColumn("is_row", F.col("copy").isNotNull()).drop("copy"), "distinct-vectors")
 
     def on_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = _matrix(batch.column("vector"))
-            matrix = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-            for curve in range(CURVES):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id"), pa.array([curve] * len(matrix), pa.int32()), pa.array(_curve_keys(matrix, curve))],
-                    ["vec_id", "curve", "key"],
-                )
-
-    keys = vectors.select("vec_id", "vector").mapInArrow(on_curves, "vec_id bigint, curve int, key bigint")
-    placed = running_totals(keys, [F.col("key"), F.col("vec_id")], group=["curve"])
-    placed = placed.select("vec_id", "curve", F.floor(F.col("position") / BLOCK_ROWS).alias("block")).join(vectors, "vec_id")
+            sizes = pc.list_value_length(batch.column("vector"))
+            for size in sizes.unique():
+                part = batch.filter(pc.equal(sizes, size))
+                matrix = _matrix(part.column("vector"))
+                matrix = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+                for curve in range(CURVES):
+                    same = [pa.array([x] * len(matrix), pa.int32()) for x in (size.as_py(), curve)]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("vec_id"), *same, pa.array(_curve_keys(matrix, curve))], ["vec_id", "size", "curve", "key"]
+                    )
+
+    keys = vectors.select("vec_id", "vector").mapInArrow(on_curves, "vec_id bigint, size int, curve int, key bigint")
+    placed = running_totals(keys, [F.col("key"), F.col("vec_id")], group=["size", "curve"])
+    placed = placed.select("vec_id", "size", "curve", F.floor(F.col("position") / BLOCK_ROWS).alias("block")).join(vectors, "vec_id")
     reach = math.ceil(WINDOW_SHARE * vectors.count() / BLOCK_ROWS)
     around = F.explode(F.sequence(F.col("block") - reach, F.col("block") + reach))
-    columns = ["curve", "block", "vec_id", "vector", "asks"]
+    columns = ["size", "curve", "block", "vec_id", "vector", "asks"]
     queries = placed.filter("is_query").withColumn("block", around).withColumn("asks", F.lit(True))
     rows = placed.filter("is_row").withColumn("asks", F.lit(False))
 
     def compare(block: pa.Table) -> pa.Table:
         return _best(block.filter(block["asks"]), block.filter(pc.invert(block["asks"])), count)
 
-    together = queries.select(columns).unionByName(rows.select(columns)).groupBy("curve", "block")
+    together = queries.select(columns).unionByName(rows.select(columns)).groupBy("size", "curve", "block")
     found = together.applyInArrow(compare, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)

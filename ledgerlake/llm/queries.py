@@ -67,10 +67,13 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of secrets of each basic kind, a digest of their spans, and all spans."""
     base = [rule.kind for rule in secret_scan.BASE_RULES]
     found = secret_scan.find_secrets(read_documents(spark, sf_dir))
-    shown = lambda spans: F.array_join(
-        F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ","
-    )
-    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("bigint")
+
+    def shown(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("bigint")
+
     return found.select(
         "doc_id",
         *[count(kind).alias(f"n_{kind}") for kind in base],

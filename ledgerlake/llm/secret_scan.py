@@ -53,7 +53,8 @@ FURTHER_RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("hub_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("login_url", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@[A-Za-z0-9.-]+"),
+    # The scheme's length is limited, or each letter of a long run would be tried as its start.
+    Rule("login_url", r"[a-z][a-z0-9+.-]{0,30}://[^\s/:@]+:[^\s/:@]+@[A-Za-z0-9.-]+"),
 )
 
 Query = tuple[frozenset[frozenset[str]], ...]

@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import re
 from collections import Counter
 
@@ -30,7 +31,10 @@ def _texts() -> dict[int, str | None]:
     """Prose of made-up words, with copies, near copies, shared passages and odd texts."""
     rng = random.Random(7)
     words = ["".join(rng.choice(["la", "to", "mi", "ré", "ka"]) for _ in range(rng.randint(1, 4))) for _ in range(300)]
-    prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
+
+    def prose(n: int) -> str:
+        return " ".join(rng.choice(words) for _ in range(n))
+
     texts: dict[int, str | None] = {i: prose(rng.randint(1, 120)) for i in range(40)}
     passage = prose(30)
     for i in range(40, 50):
@@ -244,6 +248,15 @@ def test_secrets_match_plain_patterns(spark):
     assert masked[3] is None and "hunter2" not in masked[1] and "0f0f" not in masked[2]
 
 
+def test_long_runs_of_letters_take_no_square_time():
+    scanner = secret_scan.Scanner(secret_scan.FURTHER_RULES)
+    # A made-up login for this test, after a run that could all be its scheme.
+    text = "a" * 1_000_000 + " :// " + "x" * 1_000_000 + "https://me:word@host.example"
+    started = time.monotonic()
+    assert [end for _, _, end in scanner.spans([text])[0]] == [len(text)]
+    assert time.monotonic() - started < 20
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("[0-9a-f]+") == ()
     assert secret_scan.trigram_query("ab?cd") == ((frozenset({frozenset({"abc", "bcd"}), frozenset({"acd"})})),)
@@ -268,7 +281,10 @@ def test_quality_tells_held_out_documents_apart(spark):
 def test_language_of_held_out_documents(spark):
     rng = random.Random(5)
     syllables = {"aa": ["tha", "ing", "ed", "er"], "bb": ["eau", "que", "ion", "er"]}
-    word = lambda lang: "".join(rng.choice(syllables[lang]) for _ in range(3))
+
+    def word(lang: str) -> str:
+        return "".join(rng.choice(syllables[lang]) for _ in range(3))
+
     rows = [(i, " ".join(word(x) for _ in range(30)), x) for i in range(60) for x in ["aa" if i % 2 else "bb"]]
     rows += [(60, None, None), (61, "12 !", "aa"), (62, "", None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
@@ -290,10 +306,35 @@ def test_all_segmentations_count():
         return ways if word[0] in chances else unknown * brute_force(word[1:])
 
     words = ["a", "abab", "bxa", "éab", "ababababab", "🙂ba"]
-    lattice = language_id.Lattice([*words, "ab" * 16 + "aba"], language_id.Vocabulary(list(chances)))
+    lattice = language_id.Lattice(words, language_id.Vocabulary(list(chances)))
     found = np.exp(lattice.log_chances(np.array([[*chances.values(), unknown]]).T))[:, 0]
-    # A long word is cut after 32 characters.
-    assert found == pytest.approx([*map(brute_force, words), brute_force("ab" * 16) * brute_force("aba")])
+    assert found == pytest.approx([*map(brute_force, words)])
+
+
+def test_pieces_reach_across_the_parts_of_long_words():
+    chances = {"a": 0.2, "b": 0.1, "ab": 0.3, "ba": 0.1, "aba": 0.05, "babab": 0.2}
+    pieces, values = list(chances), np.array([*chances.values(), 1e-7])
+    random.seed(6)
+    words = ["".join(random.choices("abx", [9, 9, 1], k=n)) for n in (5, 31, 32, 33, 64, 65, 200, 3000)]
+    times = np.arange(1.0, len(words) + 1)
+    logs, uses = [], np.zeros(len(values))
+    for word, n in zip(words, times, strict=True):
+        # One piece after the other, forward and backward, in logarithms.
+        arcs = [
+            (i, i + len(p), k) for i in range(len(word)) for k, p in enumerate(pieces) if word.startswith(p, i)
+        ] + [(i, i + 1, len(pieces)) for i, c in enumerate(word) if c not in chances]
+        there, back = np.full(len(word) + 1, -np.inf), np.full(len(word) + 1, -np.inf)
+        there[0] = back[-1] = 0
+        for i, j, k in sorted(arcs):
+            there[j] = np.logaddexp(there[j], there[i] + np.log(values[k]))
+        for i, j, k in sorted(arcs, reverse=True):
+            back[i] = np.logaddexp(back[i], back[j] + np.log(values[k]))
+        logs.append(there[-1])
+        for i, j, k in arcs:
+            uses[k] += n * np.exp(there[i] + np.log(values[k]) + back[j] - there[-1])
+    lattice = language_id.Lattice(words, language_id.Vocabulary(pieces))
+    assert lattice.log_chances(values[:, None])[:, 0] == pytest.approx(logs)
+    assert lattice.expected_uses(values, times) == pytest.approx(uses)
 
 
 def test_context_tree_learns(documents, texts, empty):
@@ -401,3 +442,14 @@ def test_neighbours_match_all_pairs(spark):
         score = (unit @ unit[q]).round(12)
         order = [i for i in np.lexsort((np.arange(300), -score)) if i != q][:5]
         assert [r["vec_id"] for r in found if r["query_id"] == q] == order
+
+
+def test_vectors_of_equal_length_are_compared(spark):
+    rows = [(i, [float(i % 5 + 1), float(i), 1.0]) for i in range(20)] + [(i, [1.0, float(i)]) for i in range(20, 24)] + [(30, [1.0] * 9)]
+    table = spark.createDataFrame([(*r, 0) for r in rows * 2], "vec_id bigint, embedding array<double>, size int")
+    found = neighbours.nearest(table, F.lit(True)).collect()
+    for query, vector in rows:
+        near = [(-np.dot(v, vector) / np.linalg.norm(v) / np.linalg.norm(vector), i) for i, v in rows if len(v) == len(vector) and i != query]
+        mine = sorted((r["rank"], r["vec_id"]) for r in found if r["query_id"] == query)
+        assert [i for _, i in mine] == [i for _, i in sorted((round(s, 12), i) for s, i in near)[:5]]
+    assert neighbours.nearest(table.limit(0), F.lit(True)).isEmpty()

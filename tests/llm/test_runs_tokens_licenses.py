@@ -71,7 +71,10 @@ def test_runs_and_collapsed_texts(documents, texts):
 
 
 def _tokenizers():
-    file = lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+    def file(name: str) -> str:
+        return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
     byte_level = alignment.byte_level_tokenizer(file("byte_bpe_50k.json"), file("byte_bpe_50k.tiktoken"))
     return byte_level, alignment.piece_tokenizer(file("piece_bpe_32k.model"))
 
