@@ -23,6 +23,7 @@ from ledgerlake.llm.words import detach_stops, find_words, mix, sequence_hashes,
 
 TRAINING_DOCUMENTS = 400
 PASSES = 3
+SHARES = 64
 PART = 32
 AT_ONCE = 20_000
 LOW_BITS = np.uint64((1 << 18) - 1)
@@ -180,9 +181,13 @@ def train(documents: DataFrame, pieces: list[str], per_language: int = TRAINING_
     They are picked by a hash of their id.  Rows without text or lang are passed over.
     """
     usable = documents.select("doc_id", "text", "lang").filter("text != '' and lang is not null")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = usable.select("doc_id", "lang").withColumn("place", place).filter(F.col("place") <= per_language)
-    rows = usable.join(F.broadcast(sample.drop("place")), ["doc_id", "lang"]).select("lang", "text").toArrow().to_pylist()
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    sample = usable.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(SHARES)).alias("share"))
+    # A common language is ranked in shares first, so that no task sees all of its documents.
+    for group in (["lang", "share"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        sample = sample.withColumn("place", place).filter(F.col("place") <= per_language).drop("place")
+    rows = usable.join(F.broadcast(sample.drop("share")), ["doc_id", "lang"]).select("lang", "text").toArrow().to_pylist()
     words: dict[str, Counter] = {}
     for row in rows:
         words.setdefault(row["lang"], Counter()).update(row["text"].lower().replace(".", " .").replace(",", " ,").split())
