@@ -23,6 +23,7 @@ import posixpath
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
 from decimal import Decimal
 from collections.abc import Iterator
 
@@ -227,39 +228,63 @@ def _typed_frame(records: list[list], schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame(columns)
 
 
-def _decode_sheet(sheet_name: str, schema: T.StructType, missing_texts: frozenset = frozenset(), batch_rows: int = 50_000):
-    wanted = sheet_name.lower()
+def _sheet_frames(
+    path: str, content: bytes, sheet_name: str, schema: T.StructType, missing_texts: frozenset = frozenset(), batch_rows: int = 50_000
+) -> Iterator[pd.DataFrame]:
+    """The typed rows of one sheet of a workbook; nothing if it has no such sheet."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        sheets, date1904 = _sheets(book)
+        parts = [part for name, part in sheets if name.lower() == sheet_name.lower()]
+        if not parts:
+            return
+        shared = _shared_strings(book)
+        rows = _rows(book, parts[0], shared, _date_styles(book))
+        header_cells = next(rows, {})
+        header = {}
+        for index, (_, text) in sorted(header_cells.items()):
+            header.setdefault(text, index)
+        for index, (_, text) in sorted(header_cells.items()):
+            header.setdefault(snake_case(text), index)
+        missing = [f.name for f in schema.fields if f.name not in header]
+        if missing:
+            raise WorkbookError(f"{path}: sheet {sheet_name} lacks columns {missing}")
+        positions = [header[f.name] for f in schema.fields]
+        records = []
+        for cells in rows:
+            records.append(
+                [_convert(cells.get(p), f.dataType, date1904, missing_texts) for p, f in zip(positions, schema.fields)]
+            )
+            if len(records) >= batch_rows:
+                yield _typed_frame(records, schema)
+                records = []
+        if records:
+            yield _typed_frame(records, schema)
+
+
+def _decode_sheet(sheet_name: str, schema: T.StructType, missing_texts: frozenset = frozenset()):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                yield from _sheet_frames(path, content, sheet_name, schema, missing_texts)
+
+    return decode
+
+
+def _try_sheet(sheet_name: str, schema: T.StructType):
+    """Decode what can be decoded, and end each file with a row that says how it went."""
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as book:
-                    sheets, date1904 = _sheets(book)
-                    parts = [part for name, part in sheets if name.lower() == wanted]
-                    if not parts:
-                        continue
-                    shared = _shared_strings(book)
-                    rows = _rows(book, parts[0], shared, _date_styles(book))
-                    header_cells = next(rows, {})
-                    header = {}
-                    for index, (_, text) in sorted(header_cells.items()):
-                        header.setdefault(text, index)
-                    for index, (_, text) in sorted(header_cells.items()):
-                        header.setdefault(snake_case(text), index)
-                    missing = [f.name for f in schema.fields if f.name not in header]
-                    if missing:
-                        raise WorkbookError(f"{path}: sheet {sheet_name} lacks columns {missing}")
-                    positions = [header[f.name] for f in schema.fields]
-                    records = []
-                    for cells in rows:
-                        records.append(
-                            [_convert(cells.get(p), f.dataType, date1904, missing_texts) for p, f in zip(positions, schema.fields)]
-                        )
-                        if len(records) >= batch_rows:
-                            yield _typed_frame(records, schema)
-                            records = []
-                    if records:
-                        yield _typed_frame(records, schema)
+                file, outcome = path.rpartition("/")[2], "read"
+                try:
+                    for frame in _sheet_frames(path, content, sheet_name, schema):
+                        yield frame.assign(file=file, outcome=None)
+                except WorkbookError:
+                    outcome = "missing_column"
+                except (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError):
+                    outcome = "unreadable"
+                yield _typed_frame([[None] * len(schema.fields)], schema).assign(file=file, outcome=outcome)
 
     return decode
 
@@ -442,6 +467,26 @@ def read_workbook_sheet(
     return decoded.select(*[F.col(f.name) for f in schema.fields])
 
 
+def workbook_names(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Path of each workbook directly in ``folder`` by its file name; no content is read."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    return {r["path"].rpartition("/")[2]: r["path"] for r in files.select("path").collect()}
+
+
+def try_workbook_sheet(spark: SparkSession, paths: list[str], sheet: str, schema: T.StructType) -> DataFrame:
+    """The rows of sheet ``sheet`` of some workbooks, good or bad, each with its ``file``.
+
+    Each file also has one row with an ``outcome`` and no data: ``read``,
+    ``unreadable``, or ``missing_column`` if a declared column or the sheet's
+    header is not there.  A damaged file may have given rows before its damage
+    was met, so rows count only if their file's outcome is ``read``.
+    """
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    files = files.repartition(min(len(paths), 4 * spark.sparkContext.defaultParallelism), "path")
+    both = T.StructType([*schema.fields, T.StructField("file", T.StringType()), T.StructField("outcome", T.StringType())])
+    return files.mapInPandas(_try_sheet(sheet, schema), both)
+
+
 def read_workbook_sheets(spark: SparkSession, folder: str, schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
     """Each named sheet of the workbooks in ``folder`` as a typed DataFrame, keyed by table name."""
     return {table: read_workbook_sheet(spark, folder, table, schema) for table, schema in schemas.items()}
