@@ -195,4 +195,6 @@ def test_levels_add_up_and_effects_explain_the_change(spark, sf_medium):
     split = trends.revenue_change_drivers(sales)
     assert split.where("price_effect + volume_effect + mix_effect + range_effect != revenue_change").count() == 0
     assert split.count() > 50
+    # Spark would go on using these rows for every later plan over the same sheets.
+    sales.unpersist()
 
