@@ -135,6 +135,17 @@ def test_shuffled_anti_join_finds_the_same_orphans(spark):
         assert check_relationships(child, "k", parent, "k", ["row_id", "k"]).count() == expected.count()
 
 
+def test_orphan_keys_are_counted_before_any_row_moves(spark, sf_small):
+    from ledgerlake.plans import folder_reports
+
+    expected = sorted(map(tuple, folder_reports.orphan_key_report(spark, sf_small).collect()))
+    with no_size_based_broadcast(spark):
+        report = folder_reports.orphan_key_report(spark, sf_small)
+        # An anti-join would be made row by row, before the rows of a key are combined.
+        assert "LeftAnti" not in _plan(report)
+        assert sorted(map(tuple, report.collect())) == expected
+
+
 def test_no_report_plans_a_cross_join(spark, sf_small):
     import inspect
 
