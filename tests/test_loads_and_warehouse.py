@@ -270,3 +270,24 @@ def test_nan_amounts_are_staged_as_zero(spark):
     staged = staging.stg_transactions(spark.createDataFrame(rows, TRANSACTIONS))
     assert [str(r[0]) for r in staged.orderBy("transaction_id").select("revenue_ngn").collect()] == ["0.00", "0.00", "2.68"]
     assert staged.first()["unit_price_ngn"] is None
+
+
+def test_partitions_are_written_side_by_side(spark, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    seen, write = [], DataFrameWriter.parquet
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def parquet(self, *args, **kwargs):
+        seen.append(spark.conf.get(setting, None))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    rows = spark.range(100).selectExpr("id", "id % 12 AS year")
+    warehouse = Warehouse(spark, scratch)
+    warehouse.create("mart", "sales", rows, partition_by=["year"])
+    warehouse.append("mart", "sales", rows)
+    assert warehouse.compact("mart", "sales")
+    assert len(seen) == 3 and None not in seen
+    assert spark.conf.get(setting, None) is None
+    assert sorted(map(tuple, warehouse.read("mart", "sales").collect())) == sorted(2 * [tuple(r) for r in rows.collect()])
