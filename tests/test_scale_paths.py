@@ -10,6 +10,7 @@ from ledgerlake.operators import marts, reports
 from ledgerlake.operators.joins import join_dimension
 from ledgerlake.plans import load, pipeline
 from ledgerlake.plans.warehouse import Warehouse
+from ledgerlake.schemas import WORKBOOK_TABLES
 from ledgerlake.sources.tables import SheetFolder, read_sheet
 
 
@@ -175,3 +176,20 @@ def test_command_line_compacts_a_table(spark, scratch, sf_small):
     assert main(["compact", "--warehouse", warehouse, "raw.transactions"]) == 0
     assert len(stored.live_commits("raw", "transactions")) == 1
     assert stored.read("raw", "transactions").count() == before
+
+
+def test_marts_are_published_without_sorting_their_rows_by_year(spark, scratch, sf_small, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    settings, write = {}, DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        settings[path.split("/mart/")[-1].split("/")[0]] = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None)
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    sheets = {n: read_sheet(spark, sf_small, n) for n in WORKBOOK_TABLES}
+    for _ in range(2):
+        pipeline.run_elt(spark, sheets, Warehouse(spark, scratch), incremental=False, fail_on_check=False)
+    assert settings["mart_sales_performance"] is not None
+    assert Warehouse(spark, scratch).read("raw", "transactions").count() == 2 * sheets["transactions"].count()
