@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.quality import quarantine_reasons
 from ledgerlake.operators.staging import stg_date, stg_distributors, stg_products, stg_salespersons
-from ledgerlake.plans.warehouse import LOADS, Warehouse
+from ledgerlake.plans.warehouse import LOADS, Warehouse, scratch_folder
 from ledgerlake.schemas import FACT_TABLE, RAW_SCHEMAS, schema_for
 from ledgerlake.session import reliable_checkpoint
 
@@ -167,6 +167,10 @@ def upsert(warehouse: Warehouse, table: str, sheet: DataFrame, key: str = KEY) -
     repeated = stored.limit(0)
     if not warehouse.live_commits(RAW, table)[-1].unique:
         ids = stored.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__id")).count().where("count > 1")
+        # Once they are stored, Spark sees how few they are and needn't shuffle the table to look them up.
+        path = scratch_folder(warehouse.spark, "repeated-ids")
+        ids.select("__id").write.parquet(path)
+        ids = warehouse.spark.read.parquet(path)
         repeated = stored.join(ids, F.col(key) == F.col("__id"), "left_semi")
     warehouse.merge(RAW, table, upsert_rows(repeated, incoming, key))
     return warehouse.read(RAW, table)

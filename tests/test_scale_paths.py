@@ -193,3 +193,23 @@ def test_marts_are_published_without_sorting_their_rows_by_year(spark, scratch,
         pipeline.run_elt(spark, sheets, Warehouse(spark, scratch), incremental=False, fail_on_check=False)
     assert settings["mart_sales_performance"] is not None
     assert Warehouse(spark, scratch).read("raw", "transactions").count() == 2 * sheets["transactions"].count()
+
+
+def test_merge_looks_up_repeated_ids_without_shuffling_the_table(spark, scratch, sf_small, monkeypatch):
+    looked_up, merged = [], load.upsert_rows
+
+    def upsert_rows(repeated, incoming, key):
+        looked_up.append(_plan(repeated))
+        return merged(repeated, incoming, key)
+
+    monkeypatch.setattr(load, "upsert_rows", upsert_rows)
+    warehouse, sheet = Warehouse(spark, scratch), read_sheet(spark, sf_small, "transactions")
+    load.load_create(warehouse, "transactions", sheet)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")  # far less than the table's ids
+    try:
+        result = load.upsert(warehouse, "transactions", sheet.limit(10))
+        assert result.count() == sheet.where("transaction_id IS NOT NULL").select("transaction_id").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in looked_up[0] and "SortMergeJoin" not in looked_up[0]
