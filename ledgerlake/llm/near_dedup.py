@@ -14,7 +14,8 @@ a list, all classes are first compared with two of them: the one that meets
 most others, and a random one.  That joins a group of near copies with a few
 comparisons for each member.  Only classes of one list that this leaves in
 different components are then compared with each other, so no link is lost.
-Long lists do that inside the join, which puts out similar pairs only.
+Long lists do that by matrix products over their shingles, which put out similar
+pairs only.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SKETCH_SIZE = 64
 RUN = 3
 SPARED = 8
 LONG_LIST = 40
+BLOCK_SHINGLES = 2_000_000
+TILE_ROWS, TILE_COLUMNS = 512, 1 << 13
 CENTRES = 8
 ESTIMATE_SLACK = 0.3
 
@@ -101,12 +104,6 @@ def _runs(hashes: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(hashes)), lambda i: F.xxhash64(F.slice(around, i, RUN)))
 
 
-def _similar(percent: int) -> Column:
-    """Whether the full sets of both sides are similar enough."""
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return 100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)
-
-
 def _side(table: DataFrame, name: str, **columns: str) -> DataFrame:
     """``set_key`` as ``name``, and other columns as ``<new name>_<name>``."""
     return table.select(F.col("set_key").alias(name), *[F.col(c).alias(f"{k}_{name}") for k, c in columns.items()])
@@ -123,32 +120,102 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: i
         .select("a", "b")
     )
     likely = likely.join(_side(sets, "a", set="hashes"), "a").join(_side(sets, "b", set="hashes"), "b")
-    return likely.filter(_similar(percent)).select("a", "b")
+    both = F.size(F.array_intersect("set_a", "set_b"))
+    return likely.filter(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
-def _across(lists: DataFrame, percent: int, condition: Column | None = None, **columns: str) -> DataFrame:
+def _across(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of one list that lie in different components and may be similar by their sizes."""
-    columns = {"run": "run", "c": "component", "n": "n_shingles"} | columns
+    columns = {"run": "run", "c": "component", "n": "n_shingles"}
     joined = F.expr(
         f"run_a = run_b and a > b and c_a != c_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     )
-    if condition is not None:
-        joined = joined & condition
-    pairs = _side(lists, "a", **columns).join(_side(lists, "b", **columns), joined)
-    return pairs.select("a", "b").distinct()
-
+    return _side(lists, "a", **columns).join(_side(lists, "b", **columns), joined).select("a", "b").distinct()
+
+
+def _common_shingles(rows: list[np.ndarray], shingles: list[np.ndarray], counts: list[int], distinct: int) -> np.ndarray:
+    """How many shingles each set of one tile has in common with each of another."""
+    present = [np.zeros(distinct, bool) for _ in shingles]
+    for found, values in zip(present, shingles, strict=True):
+        found[values] = True
+    shared = present[0] & present[1]
+    column, width = np.cumsum(shared) - 1, int(shared.sum())
+    both = np.zeros(counts, np.int64)
+    for at in range(0, width, TILE_COLUMNS):
+        sides = []
+        for row, values, count in zip(rows, shingles, counts, strict=True):
+            place = column[values] - at
+            here = shared[values] & (place >= 0) & (place < TILE_COLUMNS)
+            side = np.zeros((count, min(TILE_COLUMNS, width - at)), np.float32)
+            side[row[here], place[here]] = 1
+            sides.append(side)
+        both += (sides[0] @ sides[1].T).astype(np.int64)
+    return both
+
+
+def similar_sets(hashes: pa.ListArray, components: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of sets that are similar and lie in different components."""
+    sizes = np.diff(np.asarray(hashes.offsets))
+    values, shingles = np.unique(np.asarray(hashes.flatten()), return_inverse=True)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    while True:
+        # Only shingles met in several components count; in a large group of near
+        # copies, each changed in its own places, this leaves out many sets.
+        low, high = np.full(len(values), len(sizes)), np.full(len(values), -1)
+        np.minimum.at(low, shingles, components[rows])
+        np.maximum.at(high, shingles, components[rows])
+        met = low[shingles] < high[shingles]
+        possible = 100 * np.bincount(rows[met], minlength=len(sizes)) >= percent * sizes
+        kept = met & possible[rows]
+        if kept.all():
+            break
+        rows, shingles = rows[kept], shingles[kept]
+    if not len(rows):
+        return rows, rows
+    # Similar sets often have the same least shingle; side by side, they leave other tiles little in common.
+    heads = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    members = rows[heads][np.argsort(np.minimum.reduceat(shingles, heads), kind="stable")]
+    place = np.zeros(len(sizes), np.int64)
+    place[members] = np.arange(len(members))
+    order = np.argsort(place[rows], kind="stable")
+    rows, shingles = place[rows][order], shingles[order]
+    starts = np.arange(0, len(members), TILE_ROWS)
+    bounds = np.append(np.searchsorted(rows, starts), len(rows))
+    tiles = [
+        (members[at : at + TILE_ROWS], rows[a:b] - at, shingles[a:b])
+        for at, a, b in zip(starts, bounds[:-1], bounds[1:], strict=True)
+    ]
+    found = []
+    for i, (left, *one) in enumerate(tiles):
+        for j, (right, *other) in enumerate(tiles[i:], i):
+            both = _common_shingles(*zip(one, other, strict=True), [len(left), len(right)], len(values))
+            similar = 100 * both >= percent * (sizes[left][:, None] + sizes[right] - both)
+            a, b = np.nonzero(similar & (components[left][:, None] != components[right]))
+            once = (a < b) | (i < j)
+            found.append((left[a[once]], right[b[once]]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _similar_across(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of one list that are similar and lie in different components.
+
+    Lists with many shingles are dealt into blocks, and each two blocks are
+    compared by themselves, so no task holds more than two.
+    """
 
-def _shared_shingles(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many shingles of each class in ``lists`` another class there has as well.
+    def link(table: pa.Table) -> pa.Table:
+        keys = table.column("set_key").combine_chunks()
+        components = np.asarray(table.column("component").combine_chunks().dictionary_encode().indices)
+        a, b = similar_sets(pa.concat_arrays(table.column("hashes").chunks), components, percent)
+        return pa.table([keys.take(pa.array(a)), keys.take(pa.array(b))], ["a", "b"])
 
-    Two sets have no more than that in common.  In a large group of near copies,
-    each changed in its own places, this rules out nearly all that are left.
-    """
-    shingles = sets.join(lists.select("set_key").distinct(), "set_key", "left_semi").select(
-        "set_key", F.explode("hashes").alias("shingle")
-    )
-    met = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
-    return shingles.join(met, "shingle").groupBy("set_key").agg(F.count("*").alias("shared"))
+    blocks = lists.groupBy("run").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    own = F.pmod(F.xxhash64("set_key"), "blocks")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != own) | (F.col("blocks") == 1))
+    meetings = F.transform(others, lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
+    dealt = lists.join(blocks, "run").select("run", "set_key", "component", F.explode(meetings).alias("meeting"))
+    dealt = dealt.join(sets, "set_key").select("run", "meeting", "set_key", "component", "hashes")
+    return dealt.groupBy("run", "meeting").applyInArrow(link, "a binary, b binary").distinct()
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -234,11 +301,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     apart = apart.join(mixed.select("run"), "run", "left_semi")
     short = _across(apart.filter(F.col("length") <= LONG_LIST), percent).join(spokes, ["a", "b"], "left_anti")
     long = apart.filter(F.col("length") > LONG_LIST)
-    long = long.join(_shared_shingles(long, sets), "set_key").join(sets, "set_key")
-    bound = F.least("p_a", "p_b")
-    possible = 100 * bound >= percent * (F.col("n_a") + F.col("n_b") - bound)
     further = stored(_confirmed(short, classes, sets, percent), "similar-pairs").unionByName(
-        stored(_across(long, percent, possible & _similar(percent), p="shared", set="hashes"), "similar-pairs")
+        stored(_similar_across(long, sets, percent), "similar-pairs")
     )
     groups = _merged(groups, further)
 

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerlake.llm import language_id, language_model, neighbours, packing, pieces, quality, repeats, secret_scan
+from ledgerlake.llm import language_id, language_model, near_dedup, neighbours, packing, pieces, quality, repeats, secret_scan
 from ledgerlake.llm.exact_dedup import DigestIndex
 from ledgerlake.llm.hilbert import hilbert_keys
 from ledgerlake.llm.near_dedup import near_duplicates
@@ -123,6 +123,29 @@ def test_near_copies_match_all_pairs(documents, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_long_lists_are_compared_whole_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1500)
+    rng = random.Random(3)
+    base = [rng.getrandbits(60) for _ in range(60)]
+    # Made-up near copies of one set, each changed in its own places.
+    sets = [{rng.getrandbits(60) if rng.random() < 0.07 else x for x in base} for _ in range(120)]
+    keys, components = [b"%03d" % i for i in range(120)], [b"%03d" % (i // 2) for i in range(120)]
+    lists = [(1 + i % 2, keys[i], components[i], len(s)) for i, s in enumerate(sets)]
+    links = near_dedup._similar_across(
+        spark.createDataFrame(lists, "run bigint, set_key binary, component binary, n_shingles bigint"),
+        spark.createDataFrame(list(zip(keys, map(sorted, sets))), "set_key binary, hashes array<bigint>"),
+        80,
+    ).collect()
+    expected = {
+        frozenset((keys[a], keys[b]))
+        for a in range(120)
+        for b in range(a % 2, a, 2)
+        if components[a] != components[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    assert 0 < len(expected) < 3000
+    assert {frozenset((bytes(r["a"]), bytes(r["b"]))) for r in links} == expected
+
+
 def test_repeats_match_brute_force(documents, texts, empty):
     seen, found = set(), {r["doc_id"]: r for r in repeats.remove_repeats(documents).collect()}
     for i in sorted(texts):
