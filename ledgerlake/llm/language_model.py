@@ -60,19 +60,21 @@ def context_grams(part: TextSlice, words: Words) -> tuple[np.ndarray, np.ndarray
 def count_words(documents: DataFrame) -> DataFrame:
     """word (lower-case bytes), hash and times of all words in ``documents`` (text)."""
 
+    def count(part: TextSlice) -> pa.RecordBatch:
+        words = find_words(part)
+        hashes, at, times = np.unique(word_hashes(part, words, lower_case=True), return_index=True, return_counts=True)
+        text = _LOWER[part.data].tobytes()
+        spans = zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([text[a:b] for a, b in spans], pa.binary()), pa.array(hashes.view(np.int64)), pa.array(times)],
+            ["word", "hash", "times"],
+        )
+
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column("text"), 1 << 23):
-                words = find_words(part)
-                hashes, at, times = np.unique(
-                    word_hashes(part, words, lower_case=True), return_index=True, return_counts=True
-                )
-                text = _LOWER[part.data].tobytes()
-                spans = zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([text[a:b] for a, b in spans], pa.binary()), pa.array(hashes.view(np.int64)), pa.array(times)],
-                    ["word", "hash", "times"],
-                )
+            # Each slice is counted in a call of its own, so nothing of it is held while the next one is.
+            yield from map(count, text_slices(batch.column("text"), 1 << 23))
+            pa.default_memory_pool().release_unused()
 
     found = documents.select("text").mapInArrow(convert, "word binary, hash bigint, times bigint")
     return found.groupBy("hash").agg(F.first("word").alias("word"), F.sum("times").alias("times"))
