@@ -20,7 +20,7 @@ from ledgerlake.llm import language_id, language_model, near_dedup, neighbours,
 from ledgerlake.llm.exact_dedup import DigestIndex
 from ledgerlake.llm.hilbert import hilbert_keys
 from ledgerlake.llm.near_dedup import near_duplicates
-from ledgerlake.llm.storage import scratch_path
+from ledgerlake.llm.storage import scratch_path, stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -476,3 +476,14 @@ def test_vectors_of_equal_length_are_compared(spark):
         mine = sorted((r["rank"], r["vec_id"]) for r in found if r["query_id"] == query)
         assert [i for _, i in mine] == [i for _, i in sorted((round(s, 12), i) for s, i in near)[:5]]
     assert neighbours.nearest(table.limit(0), F.lit(True)).isEmpty()
+
+
+def test_storing_a_table_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    counts = stored(spark.range(10_000).groupBy(F.col("id") % 5_000).count(), "counts")
+    deadline = time.monotonic() + 20
+    while disk.getAllFiles().size() > before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert disk.getAllFiles().size() <= before
+    assert counts.count() == 5_000
