@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
 from ledgerlake.llm.words import TextSlice, Words, find_words, mix, text_slices, word_hashes
+from ledgerlake.session import shuffles_removed
 
 DEPTH = 6
 TOP_DEPTH = 2
@@ -238,7 +239,9 @@ def score_grams(grams: DataFrame) -> DataFrame:
         return pa.table([pa.array(nodes.view(np.int64)), *map(pa.array, sums)], ["node", "zeros", "ones", "below"])
 
     sums = grams.groupBy("branches").applyInArrow(summarise, "node bigint, zeros double, ones double, below double")
-    top = sums.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow().sort_by("node")
+    top = sums.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")])
+    with shuffles_removed(grams.sparkSession):
+        top = top.toArrow().sort_by("node")
     known, zeros, ones, below = (np.asarray(top.column(c)) for c in ("node", "zeros", "ones", "below"))
     (roots, *_), levels = climb(known.view(_U), zeros, ones, below, TOP_DEPTH + 1)
     start = descend(levels, np.zeros(len(roots)), np.ones(len(roots)), np.full(len(roots), 0.5))
@@ -321,7 +324,8 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double, n_bytes bigint"
     groups = BRANCH_GROUPS * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = stored(_chunks(columns, groups), "text-chunks")
+    # All texts and all grams lie here while both are shuffled, so their size counts.
+    chunks = stored(_chunks(columns, groups), "text-chunks", compression="zstd")
     grams = score_grams(chunks.filter("branches is not null").select("chunk", "branches", "codes", "times"))
     spelled = chunks.filter("branches is null").select("chunk", "doc_id", "held_out", "text")
     scored = spelled.groupBy("chunk").cogroup(grams.groupBy("chunk")).applyInArrow(score, f"{schema}, rare array<bigint>")

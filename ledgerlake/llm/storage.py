@@ -17,15 +17,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and the
-    shuffles that led to them are removed.
+    shuffles that led to them are removed.  ``compression`` is a Parquet codec;
+    without one the session's is used.
     """
     path = scratch_path(df.sparkSession, label)
     with shuffles_removed(df.sparkSession):
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -487,3 +487,17 @@ def test_storing_a_table_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert disk.getAllFiles().size() <= before
     assert counts.count() == 5_000
+
+
+def test_scored_texts_lie_in_well_compressed_files(spark, monkeypatch):
+    written = {}
+
+    def watch(df, label, **options):
+        written[label] = stored(df, label, **options)
+        return written[label]
+
+    monkeypatch.setattr(language_model, "stored", watch)
+    documents = spark.createDataFrame([(1, "to be or not to be"), (2, "to see")], "doc_id bigint, text string")
+    assert language_model.score_documents(documents, F.col("doc_id") == 2).count() == 2
+    files = written["text-chunks"].inputFiles()
+    assert files and all(".zstd." in name for name in files)
