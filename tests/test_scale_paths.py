@@ -213,3 +213,23 @@ def test_merge_looks_up_repeated_ids_without_shuffling_the_table(spark, scratch,
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in looked_up[0] and "SortMergeJoin" not in looked_up[0]
+
+
+def test_marts_are_published_without_sorting_their_rows_by_dimension_key(spark, scratch, sf_small, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    plans, write = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        if "/mart/mart_sales_performance/ledger_commit" in path:
+            self._df.collect()
+            plans.append(_plan(self._df).partition("Initial Plan")[0])
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    warehouse = Warehouse(spark, scratch)
+    for name in WORKBOOK_TABLES:
+        load.load_create(warehouse, name, read_sheet(spark, sf_small, name))
+    with no_size_based_broadcast(spark):
+        pipeline.publish_sales_mart(warehouse, pipeline.publish_staging_views(warehouse))
+    assert "ShuffledHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
